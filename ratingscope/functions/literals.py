@@ -20,12 +20,17 @@ JVM side with ``map_from_entries``.
 from __future__ import annotations
 
 import ast
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's code with the UDFs, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
 _SEQUENCES = (list, tuple)
 

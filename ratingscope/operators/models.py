@@ -35,7 +35,7 @@ def hash_split(df: DataFrame, key: str, validation_share: float = 0.25, seed: in
     )
 
 
-def rmse(predictions: DataFrame, label: str = "overall", prediction: str = "prediction") -> Column:
+def rmse(label: str = "overall", prediction: str = "prediction") -> Column:
     """Root mean squared error as an aggregate; null over no rows."""
     err = F.col(label) - F.col(prediction)
     return F.sqrt(F.avg(err * err))

@@ -47,7 +47,7 @@ def missing_percent(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     return pct.unpivot([], columns, "column_name", "percent_missing")
 
 
-def moments(df: DataFrame, columns: Sequence[str]) -> list:
+def moments(columns: Sequence[str]) -> list:
     """Aggregates ``mean_X``, ``variance_X`` (sample) and ``numNulls_X`` of each column."""
     out = []
     for c in columns:
