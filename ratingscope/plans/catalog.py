@@ -283,3 +283,66 @@ def run_imputation_stats(spark, data_dir):
     report = spark.read.parquet(f"{run}/report")
     write_json_record(report, f"{run}/report.json")
     return report
+
+
+# ---- reference SQL (DuckDB dialect, input tables as views of the same name) -------------
+
+CATALOG_MISSING_PERCENT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, 100.0::DOUBLE * count_if({c} IS NULL{' OR isnan(' + c + ')' if c == 'price' else ''}) "
+    f"/ count(*) AS percent_missing FROM product_feed"
+    for c in ("asin", "title", "price", "brand", "categories", "salesRank", "related")
+)
+
+PRODUCT_CATEGORY_TABLE_SQL = "SELECT asin, nullif(categories[1][1], '') AS category FROM products"
+
+TOP_CATEGORY_COUNTS_SQL = """
+SELECT category, count(*)::BIGINT AS product_count,
+       (row_number() OVER (ORDER BY count(*) DESC, category))::INT AS rank
+FROM (SELECT nullif(categories[1][1], '') AS category FROM products)
+WHERE category IS NOT NULL
+GROUP BY category
+"""
+
+PRODUCTS_MISSING_SALES_RANK_SQL = """
+SELECT asin, CASE WHEN salesRank IS NULL THEN 'null' ELSE 'empty' END AS state
+FROM products WHERE salesRank IS NULL OR cardinality(salesRank) = 0
+"""
+
+CATALOG_COLLECTION_SIZES_SQL = """
+SELECT asin,
+       len(categories)::INT AS n_category_paths,
+       cardinality(salesRank)::INT AS n_rank_entries,
+       cardinality(related)::INT AS n_relations,
+       CASE WHEN related IS NOT NULL THEN
+         coalesce(list_sum(list_transform(map_values(related), lambda x: coalesce(len(x), 0))), 0) END::INT AS n_related_ids
+FROM products
+"""
+
+SALES_RANK_ENTRIES_SQL = """
+SELECT asin, kv.key AS sales_category, kv.value AS sales_rank
+FROM (SELECT asin, unnest(map_entries(salesRank)) AS kv FROM products)
+"""
+
+SALES_RANK_BY_CATEGORY_SQL = f"""
+SELECT sales_category, count(*)::BIGINT AS n_entries, avg(sales_rank) AS mean_rank,
+       min(sales_rank) AS min_rank, max(sales_rank) AS max_rank
+FROM ({SALES_RANK_ENTRIES_SQL}) GROUP BY sales_category
+"""
+
+CATEGORY_RANK_STATS_SQL = f"""
+WITH c AS (SELECT nullif(categories[1][1], '') AS category, salesRank FROM products),
+e AS ({SALES_RANK_ENTRIES_SQL})
+SELECT (SELECT count(*) FROM c)::BIGINT AS count_total,
+       (SELECT avg(sales_rank) FROM e) AS mean_bestSalesRank,
+       (SELECT var_samp(sales_rank) FROM e) AS variance_bestSalesRank,
+       (SELECT count_if(category IS NULL) FROM c)::BIGINT AS numNulls_category,
+       (SELECT count(DISTINCT category) FROM c)::BIGINT AS countDistinct_category,
+       (SELECT count_if(salesRank IS NULL OR cardinality(salesRank) = 0) FROM c)::BIGINT AS numNulls_bestSalesCategory,
+       (SELECT count(DISTINCT sales_category) FROM e)::BIGINT AS countDistinct_bestSalesCategory
+"""
+
+PRICE_SUMMARY_SQL = """
+SELECT count(price)::BIGINT AS n, max(price) AS max, avg(price) AS mean,
+       quantile_cont(price, 0.5) AS median, min(price) AS min, stddev_samp(price) AS std
+FROM (SELECT price FROM products WHERE price IS NOT NULL AND NOT isnan(price))
+"""

@@ -71,3 +71,19 @@ def run_category_encoding_stats(spark, data_dir):
     report = spark.read.parquet(f"{run}/report")
     write_json_record(report, f"{run}/report.json")
     return report
+
+
+# ---- reference SQL (DuckDB dialect, input tables as views of the same name) -------------
+
+CATEGORY_STRING_INDEX_SQL = """
+SELECT category, count(*)::BIGINT AS n_rows,
+       (row_number() OVER (ORDER BY count(*) DESC, category) - 1)::DOUBLE AS categoryIndex
+FROM product_text GROUP BY category
+"""
+
+CATEGORY_ONE_HOT_SQL = f"""
+WITH idx AS ({CATEGORY_STRING_INDEX_SQL}), k AS (SELECT count(*) AS n FROM idx)
+SELECT t.asin, idx.categoryIndex,
+       list_transform(range(k.n), lambda i: CASE WHEN i = idx.categoryIndex THEN 1.0 ELSE 0.0 END::DOUBLE) AS categoryOneHot
+FROM product_text t JOIN idx ON t.category = idx.category, k
+"""

@@ -251,3 +251,123 @@ def run_relation_price_stats(spark, data_dir):
 
 def run_category_rating_summary(spark, data_dir):
     return category_rating_summary(*_inputs(spark, data_dir))
+
+
+# ---- reference SQL (DuckDB dialect, input tables as views of the same name) -------------
+
+REVIEW_PRICE_PAIRS_SQL = """
+SELECT r.reviewerID, r.asin, r.overall, r.unixReviewTime, p.price
+FROM reviews r JOIN products p ON r.asin = p.asin
+"""
+
+PRICE_RATING_CORRELATION_SQL = """
+SELECT count(*)::BIGINT AS n_points,
+       CASE WHEN count(*) >= 2 AND min(price) < max(price) AND min(overall) < max(overall)
+            THEN corr(price, overall) END AS correlation
+FROM reviews r JOIN products p ON r.asin = p.asin
+WHERE r.overall IS NOT NULL AND NOT isnan(r.overall) AND p.price IS NOT NULL AND NOT isnan(p.price)
+"""
+
+DANGLING_REVIEWS_SQL = """
+SELECT * FROM reviews r
+WHERE r.asin IS NULL OR NOT EXISTS (SELECT 1 FROM products p WHERE p.asin = r.asin)
+"""
+
+RELATED_ENTRIES_SQL = """
+SELECT asin, relation, (generate_subscripts(ids, 1) - 1)::INT AS position, unnest(ids) AS related_asin
+FROM (SELECT asin, kv.key AS relation, kv.value AS ids
+      FROM (SELECT asin, unnest(map_entries(related)) AS kv FROM products))
+"""
+
+DANGLING_RELATED_IDS_SQL = f"""
+SELECT * FROM ({RELATED_ENTRIES_SQL}) e
+WHERE e.related_asin IS NULL OR NOT EXISTS (SELECT 1 FROM products p WHERE p.asin = e.related_asin)
+"""
+
+RELATED_LINKS_SQL = f"""
+SELECT e.*, EXISTS (SELECT 1 FROM products p WHERE p.asin = e.related_asin) AS in_catalog
+FROM ({RELATED_ENTRIES_SQL}) e
+"""
+
+DANGLING_COUNTS_SQL = """
+WITH refs AS (
+  SELECT from_c, unnest(ids) AS ref
+  FROM (SELECT categories IS NOT NULL AS from_c, unnest(map_values(related)) AS ids FROM products)
+)
+SELECT
+  (SELECT count(*) FROM reviews r WHERE r.asin IS NULL
+     OR NOT EXISTS (SELECT 1 FROM products p WHERE p.asin = r.asin))::BIGINT AS reviews_vs_all,
+  (SELECT count(*) FROM reviews r WHERE r.asin IS NULL
+     OR NOT EXISTS (SELECT 1 FROM products p WHERE p.asin = r.asin AND p.categories IS NOT NULL))::BIGINT
+     AS reviews_vs_categorised,
+  (SELECT count(*) FROM refs WHERE ref IS NULL
+     OR NOT EXISTS (SELECT 1 FROM products p WHERE p.asin = refs.ref))::BIGINT AS related_vs_all,
+  (SELECT count(*) FROM refs WHERE from_c AND (ref IS NULL
+     OR NOT EXISTS (SELECT 1 FROM products p WHERE p.asin = refs.ref AND p.categories IS NOT NULL)))::BIGINT
+     AS related_vs_categorised
+"""
+
+PRODUCT_RATING_TABLE_SQL = """
+SELECT p.asin, r.meanRating, r.countRating
+FROM products p LEFT JOIN (
+  SELECT asin, avg(v) AS meanRating, count(v)::BIGINT AS countRating
+  FROM (SELECT asin, CASE WHEN isnan(overall) THEN NULL ELSE overall END AS v FROM reviews WHERE asin IS NOT NULL)
+  GROUP BY asin
+) r ON p.asin = r.asin
+"""
+
+
+def _moments_sql(columns) -> str:
+    return ", ".join(
+        f"avg({c}) AS mean_{c}, var_samp({c}) AS variance_{c}, count_if({c} IS NULL)::BIGINT AS numNulls_{c}"
+        for c in columns
+    )
+
+
+PRODUCT_RATING_STATS_SQL = f"""
+SELECT count(*)::BIGINT AS count_total, {_moments_sql(["meanRating", "countRating"])}
+FROM ({PRODUCT_RATING_TABLE_SQL})
+"""
+
+
+def relation_price_table_sql(relation: str) -> str:
+    """Reference SQL of the per-product count and mean referenced price of one relation."""
+    return f"""
+WITH b AS (SELECT asin, related['{relation}'] AS ids FROM products WHERE asin IS NOT NULL),
+pr AS (SELECT asin AS ref, price FROM products WHERE price IS NOT NULL AND NOT isnan(price)),
+refs AS (SELECT asin, unnest(ids) AS ref FROM b),
+m AS (SELECT refs.asin, avg(pr.price) AS mean_price FROM refs JOIN pr ON refs.ref = pr.ref GROUP BY refs.asin)
+SELECT b.asin, nullif(len(list_filter(ids, lambda x: x IS NOT NULL)), 0)::BIGINT AS n, m.mean_price
+FROM b LEFT JOIN m ON b.asin = m.asin
+"""
+
+
+ALSO_VIEWED_PRICE_TABLE_SQL = f"""
+SELECT asin, n AS countAlsoViewed, mean_price AS meanPriceAlsoViewed FROM ({relation_price_table_sql("also_viewed")})
+"""
+
+ALSO_VIEWED_STATS_SQL = f"""
+SELECT count(*)::BIGINT AS count_total, {_moments_sql(["meanPriceAlsoViewed", "countAlsoViewed"])}
+FROM ({ALSO_VIEWED_PRICE_TABLE_SQL})
+"""
+
+RELATION_PRICE_STATS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{r}' AS relation, count(*)::BIGINT AS count_total, avg(mean_price) AS mean_meanPrice,
+       var_samp(mean_price) AS variance_meanPrice, count_if(mean_price IS NULL)::BIGINT AS numNulls_meanPrice,
+       avg(n) AS mean_count, var_samp(n) AS variance_count, count_if(n IS NULL)::BIGINT AS numNulls_count
+FROM ({relation_price_table_sql(r)})"""
+    for r in RELATIONS
+)
+
+CATEGORY_RATING_SUMMARY_SQL = """
+WITH c AS (SELECT asin, nullif(categories[1][1], '') AS category FROM products),
+r AS (SELECT asin, count(*) AS n_rows, count(v) AS n_ratings, sum(v) AS s
+      FROM (SELECT asin, CASE WHEN isnan(overall) THEN NULL ELSE overall END AS v FROM reviews WHERE asin IS NOT NULL)
+      GROUP BY asin)
+SELECT category, count(*)::BIGINT AS n_products, count(r.n_rows)::BIGINT AS n_reviewed_products,
+       coalesce(sum(r.n_ratings), 0)::BIGINT AS n_ratings,
+       CASE WHEN coalesce(sum(r.n_ratings), 0) > 0 THEN sum(r.s) / sum(r.n_ratings) END AS mean_rating
+FROM c LEFT JOIN r ON c.asin = r.asin
+WHERE category IS NOT NULL
+GROUP BY category
+"""

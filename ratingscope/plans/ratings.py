@@ -143,3 +143,11 @@ def run_tree_depth_sweep(spark, data_dir):
 def run_tree_tuning_report(spark, data_dir):
     """Choose a depth by validation error and score it on the test rows; save the report."""
     return _saved(spark, "tree_tuning_report", tree_tuning_report(_examples(spark, data_dir)))
+
+
+# ---- reference SQL (DuckDB dialect, input tables as views of the same name) -------------
+
+REGRESSION_RMSE_SQL = """
+SELECT count(*)::BIGINT AS n_rows, sqrt(avg((overall - features[3]) * (overall - features[3]))) AS rmse
+FROM rating_examples WHERE split = 'test'
+"""

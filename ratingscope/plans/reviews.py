@@ -153,3 +153,80 @@ def run_review_numeric_describe(spark: SparkSession, data_dir: str) -> DataFrame
 
 def run_reviews_missing_percent(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_percent(read_table(spark, data_dir, "reviews"))
+
+
+# ---- reference SQL (DuckDB dialect, input tables as views of the same name) -------------
+
+# Typed review fields: votes split at the first comma after stripping brackets, the
+# year from the last four characters, NaN ratings as null.
+PARSED_REVIEWS_SQL = r"""
+SELECT reviewerID, asin,
+       CASE WHEN isnan(overall) THEN NULL ELSE overall END AS overall,
+       CASE WHEN regexp_full_match(trim(h1, ' '), '[+-]?[0-9]+') THEN TRY_CAST(trim(h1, ' ') AS BIGINT) END AS helpful_votes,
+       CASE WHEN regexp_full_match(trim(h2, ' '), '[+-]?[0-9]+') THEN TRY_CAST(trim(h2, ' ') AS BIGINT) END AS total_votes,
+       CASE WHEN regexp_full_match(right(reviewTime, 4), ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *')
+            THEN TRY_CAST(right(reviewTime, 4) AS DOUBLE) END AS review_year,
+       unixReviewTime,
+       helpful AS raw_helpful, overall AS raw_overall, reviewTime AS raw_reviewTime
+FROM (
+  SELECT *,
+         CASE WHEN strpos(s, ',') > 0 THEN substr(s, 1, strpos(s, ',') - 1) ELSE s END AS h1,
+         CASE WHEN strpos(s, ',') > 0 THEN substr(s, strpos(s, ',') + 1) END AS h2
+  FROM (SELECT *, trim(helpful, '[]') AS s FROM reviews)
+)
+"""
+
+REVIEW_FIELDS_PARSED_SQL = f"""
+SELECT reviewerID, asin, overall, helpful_votes, total_votes, review_year, unixReviewTime
+FROM ({PARSED_REVIEWS_SQL})
+"""
+
+REVIEW_INGEST_VALIDATION_SQL = f"""
+SELECT reviewerID, asin, overall, helpful_votes, total_votes, review_year, unixReviewTime,
+       list_filter([
+         CASE WHEN raw_helpful IS NOT NULL AND (helpful_votes IS NULL OR total_votes IS NULL) THEN 'helpful' END,
+         CASE WHEN isnan(raw_overall) THEN 'overall' END,
+         CASE WHEN raw_reviewTime IS NOT NULL AND review_year IS NULL THEN 'reviewTime' END
+       ], lambda x: x IS NOT NULL) AS problems
+FROM ({PARSED_REVIEWS_SQL})
+"""
+
+REVIEWER_ROLLUP_SQL = f"""
+SELECT reviewerID,
+       count(asin)::BIGINT AS number_products_rated,
+       avg(overall) AS avg_ratings,
+       min(review_year) AS reviewing_since,
+       sum(helpful_votes)::BIGINT AS helpful_votes,
+       sum(total_votes)::BIGINT AS total_votes
+FROM ({PARSED_REVIEWS_SQL})
+WHERE reviewerID IS NOT NULL
+GROUP BY reviewerID
+"""
+
+
+def describe_sql(source: str, measures, rounded: bool) -> str:
+    """Reference SQL of :func:`ratingscope.operators.profiling.describe` over ``source``."""
+    cols = ", ".join(f"{m}::DOUBLE AS {m}" for m in measures)
+    value = "round_even(value * 100, 0) / 100" if rounded else "value"
+    return f"""
+WITH wide AS (SELECT {cols} FROM ({source})),
+long AS (SELECT * FROM wide UNPIVOT INCLUDE NULLS (value FOR measure IN ({", ".join(measures)}))),
+stats AS (
+  SELECT measure, count(value)::DOUBLE AS "count", avg(value) AS mean, stddev_samp(value) AS std,
+         min(value) AS "min", quantile_cont(value, 0.25) AS "25%", quantile_cont(value, 0.5) AS "50%",
+         quantile_cont(value, 0.75) AS "75%", max(value) AS "max"
+  FROM long GROUP BY measure
+)
+SELECT measure, statistic, {value} AS value
+FROM stats UNPIVOT INCLUDE NULLS (value FOR statistic IN ("count", mean, std, "min", "25%", "50%", "75%", "max"))
+"""
+
+
+REVIEWER_SUMMARY_SQL = describe_sql(REVIEWER_ROLLUP_SQL, REVIEWER_MEASURES, rounded=True)
+REVIEW_NUMERIC_DESCRIBE_SQL = describe_sql(REVIEW_FIELDS_PARSED_SQL, REVIEW_NUMERIC_MEASURES, rounded=False)
+
+REVIEWS_MISSING_PERCENT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, 100.0::DOUBLE * count_if({c} IS NULL{' OR isnan(' + c + ')' if c == 'overall' else ''}) "
+    f"/ count(*) AS percent_missing FROM reviews"
+    for c in ("reviewerID", "asin", "reviewerName", "helpful", "reviewText", "overall", "summary", "unixReviewTime", "reviewTime")
+)

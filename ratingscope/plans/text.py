@@ -146,3 +146,8 @@ def document_word_vectors(spark: SparkSession, data_dir: str, min_count: int = 1
 
 def run_document_word_vectors(spark, data_dir):
     return document_word_vectors(spark, data_dir)
+
+
+# ---- reference SQL (DuckDB dialect, input tables as views of the same name) -------------
+
+TITLE_TOKENS_SQL = "SELECT asin, string_split(lower(title), ' ') AS tokens FROM product_text"

@@ -211,3 +211,20 @@ def run_dangling_review_monitor(spark: SparkSession, data_dir: str) -> DataFrame
 def run_catalog_feed_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = StreamPaths(new_run_dir(spark, "catalog_feed_stream_ingest"))
     return stream_catalog_feed(spark, table_source(data_dir, "product_feed"), paths)
+
+
+# ---- reference SQL (DuckDB dialect, input tables as views of the same name) -------------
+
+PRODUCT_RATING_INCREMENTAL_SQL = """
+SELECT asin, count(*)::BIGINT AS n_reviews, count(v)::BIGINT AS countRating, avg(v) AS meanRating
+FROM (SELECT asin, CASE WHEN isnan(overall) THEN NULL ELSE overall END AS v FROM reviews WHERE asin IS NOT NULL)
+GROUP BY asin
+"""
+
+REVIEW_QUALITY_MONITOR_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*)::BIGINT AS rows_seen, "
+    f"count_if({c} IS NULL{' OR isnan(' + c + ')' if c == 'overall' else ''})::BIGINT AS n_missing, "
+    f"100.0::DOUBLE * count_if({c} IS NULL{' OR isnan(' + c + ')' if c == 'overall' else ''}) / count(*) AS percent_missing "
+    f"FROM reviews"
+    for c in ("reviewerID", "asin", "reviewerName", "helpful", "reviewText", "overall", "summary", "unixReviewTime", "reviewTime")
+)
