@@ -51,10 +51,14 @@ def exact_quantiles(
         F.max("v").alias("vmax"),
         F.percentile_approx("v", lo_ps + hi_ps, accuracy).alias("cuts"),
     )
+    # A sketch answer at p -/+ delta is off by at most n/accuracy = delta*n/10 ranks, so for
+    # n > 4/delta it lies more than 2 ranks outside the wanted positions. Smaller groups
+    # bracket their whole range, which holds at most that many values.
+    small = F.col("n") <= F.lit(int(4 / delta))
     bounds = [stats["g"], stats["n"]]
     for i in range(m):
-        lo = F.col("vmin") if lo_ps[i] == 0.0 else F.get("cuts", i)
-        hi = F.col("vmax") if hi_ps[i] == 1.0 else F.get("cuts", m + i)
+        lo = F.when(small | F.lit(lo_ps[i] == 0.0), F.col("vmin")).otherwise(F.get("cuts", i))
+        hi = F.when(small | F.lit(hi_ps[i] == 1.0), F.col("vmax")).otherwise(F.get("cuts", m + i))
         bounds += [lo.alias(f"lo{i}"), hi.alias(f"hi{i}")]
     brackets = stats.select(*bounds)
 
