@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingscope.functions.columns import nan_to_null
+from ratingscope.session import scratch_root
 
 
 def _key_moments(df: DataFrame, key: str, col: str, prefix: str) -> DataFrame:
@@ -41,6 +42,10 @@ def paired_correlation(left: DataFrame, right: DataFrame, key: str, y_col: str,
     """
     per_key = _key_moments(left, key, y_col, "y").join(_key_moments(right, key, x_col, "x"), "k")
     per_key = per_key.withColumn("w", F.col("yn") * F.col("xn"))
+    # The per-key moments (one row per key) feed two passes; storing them once in the
+    # shared checkpoint folder keeps the inputs from being scanned and shuffled twice.
+    scratch_root(left.sparkSession)
+    per_key = per_key.checkpoint(eager=True)
     totals = per_key.agg(
         F.sum("w").alias("n_points"),
         (F.sum(F.col("w") * F.col("xmean")) / F.sum("w")).alias("mx"),

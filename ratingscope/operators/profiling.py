@@ -78,44 +78,58 @@ def describe(
     or are observed values within rank error ``n/accuracy`` otherwise.
     """
     longf = long_measures(df, measures)
-    base = longf.groupBy("measure").agg(
-        F.count("value").cast("double").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-        *(
-            []
-            if exact
-            else [F.percentile_approx("value", list(QUARTILES), accuracy).alias("approx_q")]
-        ),
-    )
+
+    def moments_of(col: str) -> list:
+        return [
+            F.count(col).cast("double").alias("count"),
+            F.avg(col).alias("mean"),
+            F.stddev_samp(col).alias("std"),
+            F.min(col).alias("min"),
+            F.max(col).alias("max"),
+        ]
+
+    names = list(DESCRIBE_STATISTICS)
     if exact:
-        q = exact_quantiles(longf, "measure", "value", QUARTILES, accuracy)
-        wide = q.groupBy("measure").agg(
+        # Moments ride along in the quantile sketch pass; measures without any value
+        # still get a row from the measure list.
+        quant, per = exact_quantiles(
+            longf, "measure", "value", QUARTILES, accuracy,
+            extra_aggregates=moments_of("v"), with_stats=True,
+        )
+        wide = quant.groupBy("measure").agg(
             *[F.max(F.when(F.col("p") == p, F.col("quantile"))).alias(f"{int(p * 100)}%") for p in QUARTILES]
         )
-        base = base.join(wide, "measure", "left")
+        all_measures = df.sparkSession.createDataFrame([(m,) for m in measures], "measure string")
+        base = (
+            all_measures.join(per.select("measure", "count", "mean", "std", "min", "max"), "measure", "left")
+            .join(wide, "measure", "left")
+            .withColumn("count", F.coalesce(F.col("count"), F.lit(0.0)))
+        )
     else:
+        base = longf.groupBy("measure").agg(
+            *moments_of("value"), F.percentile_approx("value", list(QUARTILES), accuracy).alias("approx_q")
+        )
         base = base.select(
             "*", *[F.get("approx_q", i).alias(f"{int(p * 100)}%") for i, p in enumerate(QUARTILES)]
         ).drop("approx_q")
-    stats = base.select("measure", *[F.col(f"`{s}`").cast("double").alias(s) for s in DESCRIBE_STATISTICS])
-    return stats.unpivot(["measure"], list(DESCRIBE_STATISTICS), "statistic", "value")
+    stats = base.select("measure", *[F.col(f"`{s}`").cast("double").alias(s) for s in names])
+    return stats.unpivot(["measure"], names, "statistic", "value")
 
 
 def summary_stats(values: DataFrame, column: str, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """One row ``(n, max, mean, median, min, std)`` over non-missing values; median exact.
 
-    Always one row: every statistic is null when there is no value.
+    Always one row: every statistic is null (and ``n`` 0) when there is no value. The
+    moments ride along in the median's sketch pass.
     """
     v = values.select(nan_to_null(F.col(column).cast("double")).alias("value"), F.lit("v").alias("g"))
-    base = v.agg(
-        F.count("value").alias("n"),
-        F.max("value").alias("max"),
-        F.avg("value").alias("mean"),
-        F.min("value").alias("min"),
-        F.stddev_samp("value").alias("std"),
+    med, per = exact_quantiles(
+        v, "g", "value", [0.5], accuracy,
+        extra_aggregates=[
+            F.max("v").alias("max"), F.avg("v").alias("mean"), F.min("v").alias("min"), F.stddev_samp("v").alias("std")
+        ],
+        with_stats=True,
     )
-    med = exact_quantiles(v, "g", "value", [0.5], accuracy).select(F.col("quantile").alias("median"))
-    return base.join(med, F.lit(True), "left").select("n", "max", "mean", "median", "min", "std")
+    one = values.sparkSession.createDataFrame([("v",)], "g string")
+    out = one.join(per, "g", "left").join(med.select("g", F.col("quantile").alias("median")), "g", "left")
+    return out.select(F.coalesce(F.col("n"), F.lit(0)).alias("n"), "max", "mean", "median", "min", "std")

@@ -29,13 +29,17 @@ def exact_quantiles(
     value_col: str,
     probs: Sequence[float],
     accuracy: int = DEFAULT_ACCURACY,
-) -> DataFrame:
+    extra_aggregates: Sequence = (),
+    with_stats: bool = False,
+):
     """Rows ``(group, p, quantile)`` over the non-null values of each group.
 
     The quantile is the linear interpolation between the sorted values at 0-based
     positions ``floor(p*(n-1))`` and ``ceil(p*(n-1))``, as NumPy's default method.
     Groups are expected to be few (the measures of a report): the per-group bracket
-    table is broadcast.
+    table is broadcast. ``extra_aggregates`` (over column ``v``) ride along in the sketch
+    pass; with ``with_stats`` the per-group pass result is returned too, as
+    ``(quantiles, stats)``, so callers need no further scan for them.
     """
     probs = [float(p) for p in probs]
     m = len(probs)
@@ -50,6 +54,7 @@ def exact_quantiles(
         F.min("v").alias("vmin"),
         F.max("v").alias("vmax"),
         F.percentile_approx("v", lo_ps + hi_ps, accuracy).alias("cuts"),
+        *extra_aggregates,
     )
     # A sketch answer at p -/+ delta is off by at most n/accuracy = delta*n/10 ranks, so for
     # n > 4/delta it lies more than 2 ranks outside the wanted positions. Smaller groups
@@ -99,7 +104,10 @@ def exact_quantiles(
     q = F.when(F.col("v0") == F.col("v1"), F.col("v0")).otherwise(
         F.col("v0") + (F.col("v1") - F.col("v0")) * (F.col("pos") - F.col("k0"))
     )
-    return picked.select(F.col("g").alias(group_col), "p", q.alias("quantile"))
+    result = picked.select(F.col("g").alias(group_col), "p", q.alias("quantile"))
+    if with_stats:
+        return result, stats.withColumnRenamed("g", group_col)
+    return result
 
 
 def approx_quantile_columns(value: str, probs: Sequence[float], accuracy: int = DEFAULT_ACCURACY):
