@@ -76,20 +76,24 @@ def exact_quantiles(
     hist = tagged.groupBy("g", F.when(any_inside, F.col("v")).alias("k")).agg(
         F.count("*").alias("c"), *[F.count_if(F.col("v") < F.col(f"lo{i}")).alias(f"b{i}") for i in range(m)]
     )
-    below = hist.groupBy("g").agg(*[F.sum(f"b{i}").alias(f"below{i}") for i in range(m)])
-
-    per_p = []
-    for i, p in enumerate(probs):
-        per_p.append(
-            hist.where(F.col("k").isNotNull())
-            .join(brackets.select("g", "n", f"lo{i}", f"hi{i}"), "g")
-            .where((F.col("k") >= F.col(f"lo{i}")) & (F.col("k") <= F.col(f"hi{i}")))
-            .join(below.select("g", F.col(f"below{i}").alias("below")), "g")
-            .select("g", "n", "k", "c", "below", F.lit(p).alias("p"))
+    # Long form per (group, probability): bracket bounds and the count below the bracket.
+    per_p = F.explode(
+        F.array(
+            *[
+                F.struct(F.lit(p).alias("p"), F.col(f"lo{i}").alias("lo"), F.col(f"hi{i}").alias("hi"), F.col(f"below{i}").alias("below"))
+                for i, p in enumerate(probs)
+            ]
         )
-    cand = per_p[0]
-    for d in per_p[1:]:
-        cand = cand.unionByName(d)
+    )
+    below = hist.groupBy("g").agg(*[F.sum(f"b{i}").alias(f"below{i}") for i in range(m)])
+    targets = brackets.join(below, "g").select("g", "n", per_p.alias("t")).select("g", "n", "t.*")
+    cand = (
+        hist.where(F.col("k").isNotNull())
+        .select("g", "k", "c")
+        .join(F.broadcast(targets), "g")
+        .where((F.col("k") >= F.col("lo")) & (F.col("k") <= F.col("hi")))
+        .select("g", "n", "k", "c", "below", "p")
+    )
     w = Window.partitionBy("g", "p").orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     pos = F.col("p") * (F.col("n") - 1)
     cand = cand.withColumn("cum", F.col("below") + F.sum("c").over(w)).withColumns(
