@@ -123,18 +123,23 @@ def catalog_collection_sizes(products: DataFrame) -> DataFrame:
     )
 
 
-def title_category_processing(products: DataFrame) -> DataFrame:
+def title_category_processing(products: DataFrame, placeholder: str = "unknown") -> DataFrame:
     """``(asin, title, category)`` inputs of the word-vector and category-encoding jobs.
 
-    Titles are lower-cased, stripped of everything but letters, digits and spaces, with
-    runs of whitespace collapsed to one space; the category is the top-level category.
-    Products without a usable title or category are left out.
+    Titles are lower-cased, every character other than a letter, digit or whitespace
+    becomes a space, and whitespace runs collapse to one space. The category is the
+    top-level category. Products without a usable title (null, empty after cleaning, or
+    exactly the fill ``placeholder`` the imputation job writes) or without a category
+    are left out.
     """
     title = F.trim(
-        F.regexp_replace(F.regexp_replace(F.lower("title"), r"[^\p{L}\p{N}\s]", ""), r"\s+", " ")
+        F.regexp_replace(F.regexp_replace(F.lower("title"), r"[^\p{L}\p{N}\s]", " "), r"\s+", " ")
     )
-    out = products.select("asin", title.alias("title"), first_category(F.col("categories")).alias("category"))
-    return out.where(F.col("title").isNotNull() & (F.col("title") != "") & F.col("category").isNotNull())
+    usable = F.col("title").isNotNull() & (F.col("title") != F.lit(placeholder))
+    out = products.where(usable).select(
+        "asin", title.alias("title"), first_category(F.col("categories")).alias("category")
+    )
+    return out.where((F.col("title") != "") & F.col("category").isNotNull())
 
 
 # ---- sales ranks ------------------------------------------------------------------------

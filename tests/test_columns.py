@@ -29,3 +29,15 @@ def test_first_category_reads_only_the_first_path(spark):
 def test_title_tokens_keep_empty_tokens_and_punctuation(spark):
     df = spark.createDataFrame([(" Red  Piano, X ",)], "t string")
     assert df.select(title_tokens(F.col("t"))).first()[0] == ["", "red", "", "piano,", "x", ""]
+
+
+def test_title_category_processing_matches_processed_table(spark, sf001):
+    from ratingscope.plans.catalog import title_category_processing
+    from ratingscope.sources.tables import read_table
+
+    mine = {r["asin"]: (r["title"], r["category"]) for r in title_category_processing(read_table(spark, sf001, "products")).collect()}
+    given = {r["asin"]: (r["title"], r["category"]) for r in read_table(spark, sf001, "product_text").collect()}
+    assert set(mine) == set(given)
+    assert all(mine[a][1] == given[a][1] for a in given)
+    same = sum(mine[a][0] == given[a][0] for a in given)
+    assert same >= 0.95 * len(given)
