@@ -2,8 +2,8 @@
 
 Products name other products in ``related`` (relation -> list of ids). Lists may be
 empty, repeat an id, or name ids outside the catalog, and many lists name the same hot
-product, so joins on referenced ids rely on adaptive skew-join splitting and, where
-only aggregates are needed, on aggregating before the join.
+product, so joins on referenced ids must not send all references to one task: joins
+of referenced ids to prices salt the hot ids (:func:`ratingscope.operators.joins.skew_join`).
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingscope.functions.columns import nan_to_null
+from ratingscope.operators.joins import skew_join
 
 RELATIONS = ("also_bought", "also_viewed", "bought_together", "buy_after_viewing")
 
@@ -78,7 +79,7 @@ def relation_price_table(
     )
     counts = lists.select("asin", "relation", non_null_count(F.col("ids")).alias("count"))
     refs = lists.select("asin", "relation", F.explode(F.filter("ids", lambda x: x.isNotNull())).alias("ref"))
-    means = refs.join(present_prices(products, key, price), "ref").groupBy("asin", "relation").agg(
+    means = skew_join(refs, present_prices(products, key, price), "ref").groupBy("asin", "relation").agg(
         F.avg("ref_price").alias("meanPrice")
     )
     return counts.join(means, ["asin", "relation"], "left")
@@ -92,7 +93,7 @@ def single_relation_price_table(
         F.col("asin").isNotNull()
     )
     refs = base.select("asin", F.explode(F.filter("ids", lambda x: x.isNotNull())).alias("ref"))
-    means = refs.join(present_prices(products, key, price), "ref").groupBy("asin").agg(
+    means = skew_join(refs, present_prices(products, key, price), "ref").groupBy("asin").agg(
         F.avg("ref_price").alias("meanPrice")
     )
     return base.select("asin", non_null_count(F.col("ids")).alias("count")).join(means, "asin", "left")

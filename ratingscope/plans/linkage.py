@@ -3,7 +3,7 @@
 Reviews are heavily skewed (one product may hold a large share of all rows) and
 related lists often name the same hot product. Wherever a job needs only aggregates,
 rows are aggregated per key before they meet the catalog, so a hot key becomes one
-row; row-level joins rely on adaptive execution to split skewed partitions.
+row; row-level joins salt the hot keys (:func:`ratingscope.operators.joins.skew_join`).
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ratingscope.functions.columns import first_category, nan_to_null
 from ratingscope.operators.correlation import paired_correlation
+from ratingscope.operators.joins import skew_join
 from ratingscope.operators.profiling import moments
 from ratingscope.operators.relations import (
     RELATIONS,
@@ -29,9 +30,12 @@ from ratingscope.sources.tables import read_table
 
 
 def review_price_pairs(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """Every review paired with its catalog product's price (inner join on exact asin)."""
+    """Every review paired with its catalog product's price (inner join on exact asin).
+
+    Hot products are salted so their reviews spread over several join tasks.
+    """
     r = reviews.select("reviewerID", "asin", "overall", "unixReviewTime")
-    return r.join(products.select("asin", "price"), "asin").select(
+    return skew_join(r, products.select("asin", "price"), "asin").select(
         "reviewerID", "asin", "overall", "unixReviewTime", "price"
     )
 
@@ -42,8 +46,11 @@ def price_rating_correlation(reviews: DataFrame, products: DataFrame) -> DataFra
 
 
 def dangling_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """Review rows whose asin is null or names no catalog product, unchanged."""
-    return dangling(reviews, "asin", catalog_keys(products))
+    """Review rows whose asin is null or names no catalog product, unchanged.
+
+    Hot products are salted so their reviews spread over several anti-join tasks.
+    """
+    return skew_join(reviews, products.select("asin"), "asin", "left_anti").select(*reviews.columns)
 
 
 def dangling_related_ids(products: DataFrame) -> DataFrame:

@@ -26,3 +26,22 @@ def test_rollup_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(reviews.reviewer_rollup(read_table(spark, sf001, "reviews")))
     schema = plan.split("ReadSchema: ")[1].split("\n")[0] if "ReadSchema: " in plan else ""
     assert "reviewText" not in plan and "reviewerName" not in plan, schema
+
+
+def test_skew_join_salts_hot_keys_and_keeps_results(spark):
+    import random
+
+    from ratingscope.operators.joins import hot_keys, skew_join
+
+    rnd = random.Random(5)
+    big = spark.createDataFrame(
+        [("hot" if rnd.random() < 0.4 else f"k{rnd.randint(0, 300)}", i) for i in range(6000)] + [(None, -1), ("zz", -2)],
+        "k string, v int",
+    )
+    small = spark.createDataFrame([(f"k{i}", i) for i in range(0, 300, 2)] + [("hot", 999)], "k string, w int")
+    hot = {r["k"]: r["salts"] for r in hot_keys(big, "k", 0.05).collect()}
+    assert set(hot) == {"hot"} and hot["hot"] >= 8
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        got = sorted(map(tuple, skew_join(big, small, "k", how, 0.05).collect()), key=repr)
+        want = sorted(map(tuple, big.join(small, "k", how).collect()), key=repr)
+        assert got == want, how
