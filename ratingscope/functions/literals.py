@@ -15,6 +15,12 @@ Every parser returns a struct ``(value, status)``:
 
 Maps come back as arrays of key/value entries and are turned into Spark maps on the
 JVM side with ``map_from_entries``.
+
+Most cells are plain: quoted strings without quotes, backslashes or control characters
+inside, integers of at most nine digits, and no repeated map key. For those, JSON
+parsing with single quotes allowed gives exactly the Python value, so they are parsed
+by ``from_json`` in the JVM and only the other cells reach Python (plain rows pass a
+null to the UDF, which Spark evaluates on every row of its batch).
 """
 
 from __future__ import annotations
@@ -151,18 +157,47 @@ def _parse_related_lists(texts: pd.Series) -> pd.DataFrame:
     return _batch(related_lists, texts)
 
 
+# Plain literal grammar, as Java regular expressions (W: whitespace both parsers skip).
+_W = r"[ \t\n]*"
+_S = r"""(?:'[^'"\\\x00-\x1f]*'|"[^'"\\\x00-\x1f]*")"""
+_STRINGS = rf"\[{_W}(?:{_S}(?:{_W},{_W}{_S})*)?{_W}\]"
+_INT = r"-?[0-9]{1,9}"
+PLAIN_PATHS = rf"^[ \t]*\[{_W}(?:{_STRINGS}(?:{_W},{_W}{_STRINGS})*)?{_W}\]{_W}$"
+PLAIN_RANKS = rf"^[ \t]*\{{{_W}(?:{_S}{_W}:{_W}{_INT}(?:{_W},{_W}{_S}{_W}:{_W}{_INT})*)?{_W}\}}{_W}$"
+PLAIN_RELATED = rf"^[ \t]*\{{{_W}(?:{_S}{_W}:{_W}{_STRINGS}(?:{_W},{_W}{_S}{_W}:{_W}{_STRINGS})*)?{_W}\}}{_W}$"
+_KEY = r"""(['"][^'"\\\x00-\x1f]*['"])[ \t\n]*:"""
+
+
+def _distinct_keys(c: Column) -> Column:
+    keys = F.regexp_extract_all(c, F.lit(_KEY), 1)
+    return F.size(F.array_distinct(keys)) == F.size(keys)
+
+
+def _with_fast_path(c: Column, plain: Column, schema: str, slow) -> Column:
+    fast = F.when(plain, F.from_json(c, schema, {"allowSingleQuotes": "true", "mode": "PERMISSIVE"}))
+    slow_result = slow(F.when(fast.isNull(), c))
+    return F.struct(
+        F.coalesce(fast, slow_result["value"]).alias("value"),
+        F.when(fast.isNotNull(), F.lit("ok")).otherwise(slow_result["status"]).alias("status"),
+    )
+
+
+def _entries_to_map(p: Column) -> Column:
+    return F.struct(F.map_from_entries(p["value"]).alias("value"), p["status"].alias("status"))
+
+
 def parse_category_paths(c: Column) -> Column:
     """struct<value: array<array<string>>, status: string> of a category-path literal."""
-    return _parse_category_paths(c)
+    return _with_fast_path(c, c.rlike(PLAIN_PATHS), "array<array<string>>", _parse_category_paths)
 
 
 def parse_sales_ranks(c: Column) -> Column:
     """struct<value: map<string,int>, status: string> of a sales-rank literal."""
-    p = _parse_sales_ranks(c)
-    return F.struct(F.map_from_entries(p["value"]).alias("value"), p["status"].alias("status"))
+    plain = c.rlike(PLAIN_RANKS) & _distinct_keys(c)
+    return _with_fast_path(c, plain, "map<string,int>", lambda x: _entries_to_map(_parse_sales_ranks(x)))
 
 
 def parse_related_lists(c: Column) -> Column:
     """struct<value: map<string,array<string>>, status: string> of a related literal."""
-    p = _parse_related_lists(c)
-    return F.struct(F.map_from_entries(p["value"]).alias("value"), p["status"].alias("status"))
+    plain = c.rlike(PLAIN_RELATED) & _distinct_keys(c)
+    return _with_fast_path(c, plain, "map<string,array<string>>", lambda x: _entries_to_map(_parse_related_lists(x)))

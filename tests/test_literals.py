@@ -55,3 +55,33 @@ def test_parser_runs_in_one_python_stage(spark):
     df = feed.select(L.parse_category_paths(F.col("c")), L.parse_sales_ranks(F.col("s")), L.parse_related_lists(F.col("r")))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1
+
+
+# Made-up edge cells: repeated keys, odd spacing, leading zeros, long ints, escapes,
+# trailing commas, a leading newline, a colon inside a list element.
+EDGE_CELLS = [
+    ("[['a', 'b'], []]", "{'a': 1, 'a': 2}", "{'x': ['A'], 'x': ['B']}"),
+    ("  [ [ 'a' ,\n 'b' ] ]\n", "{ 'a' : -0 }", "{}"),
+    ("[['a'],]", "{'a': 007}", "{'x': ['A', 'B',]}"),
+    ("\n[['a']]", "{'a': 1234567890}", "{'x': [\"B's\"]}"),
+    ('[["x\\\\y"]]', "{'a':1}", '{"k":[]}'),
+    ("[['é', \"z\"]]", "{'b': 2, \"a\": 3}", "{'also_viewed': [':x', 'B'], ':x': []}"),
+]
+
+
+def test_jvm_fast_path_equals_python_parsing(spark, odd):
+    from ratingscope.sources.tables import read_table
+
+    feed = read_table(spark, odd, "product_feed").select("categories", "salesRank", "related")
+    feed = feed.unionByName(spark.createDataFrame(EDGE_CELLS, feed.schema))
+    fast = feed.select(
+        L.parse_category_paths(F.col("categories")),
+        L.parse_sales_ranks(F.col("salesRank")),
+        L.parse_related_lists(F.col("related")),
+    ).collect()
+    slow = feed.select(
+        L._parse_category_paths(F.col("categories")),
+        L._entries_to_map(L._parse_sales_ranks(F.col("salesRank"))),
+        L._entries_to_map(L._parse_related_lists(F.col("related"))),
+    ).collect()
+    assert [tuple(r) for r in fast] == [tuple(r) for r in slow]
