@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ratingscope.functions.columns import nan_to_null
 from ratingscope.operators.profiling import is_floating, missing_counts
-from ratingscope.operators.relations import catalog_keys
+from ratingscope.operators.joins import skew_join
 from ratingscope.plans.catalog import LITERAL_COLUMNS, type_catalog_feed
 from ratingscope.plans.reviews import reviewer_rollup
 from ratingscope.session import new_run_dir
@@ -150,14 +150,16 @@ def stream_dangling_reviews(spark, source, products: DataFrame, paths: StreamPat
     Returns the quarantine table.
     """
     stream = read_stream(spark, source, REVIEWS_SCHEMA, max_files_per_trigger)
-    keys = catalog_keys(products)
+    keys = products.select("asin").where(F.col("asin").isNotNull())
 
     def route(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            on_key = batch["asin"] == keys["catalog_key"]
-            write_batch_partition(batch.join(keys, on_key, "left_anti"), paths.table("quarantine"), batch_id)
-            write_batch_partition(batch.join(keys, on_key, "left_semi"), paths.table("linked"), batch_id)
+            columns = batch.columns
+            dangling = skew_join(batch, keys, "asin", "left_anti").select(*columns)
+            linked = skew_join(batch, keys, "asin", "left_semi").select(*columns)
+            write_batch_partition(dangling, paths.table("quarantine"), batch_id)
+            write_batch_partition(linked, paths.table("linked"), batch_id)
         finally:
             batch.unpersist()
 
