@@ -142,21 +142,26 @@ def _parsed(value_type: T.DataType) -> T.StructType:
     return T.StructType([T.StructField("value", value_type), T.StructField("status", _TEXT)])
 
 
-@F.pandas_udf(_parsed(_PATHS))
-def _parse_category_paths(texts: pd.Series) -> pd.DataFrame:
+def _category_paths_batch(texts: pd.Series) -> pd.DataFrame:
     return _batch(category_paths, texts)
 
 
-@F.pandas_udf(_parsed(_RANK_ENTRIES))
-def _parse_sales_ranks(texts: pd.Series) -> pd.DataFrame:
+def _sales_ranks_batch(texts: pd.Series) -> pd.DataFrame:
     return _batch(sales_ranks, texts)
 
 
-@F.pandas_udf(_parsed(_RELATED_ENTRIES))
-def _parse_related_lists(texts: pd.Series) -> pd.DataFrame:
+def _related_lists_batch(texts: pd.Series) -> pd.DataFrame:
     return _batch(related_lists, texts)
 
 
+# The parsers are pure functions, but they are declared non-deterministic: otherwise
+# Catalyst copies the call into every filter it pushes below the projection that holds
+# it, and each copy is a separate pass through Python.
+_parse_category_paths = F.pandas_udf(_category_paths_batch, _parsed(_PATHS)).asNondeterministic()
+_parse_sales_ranks = F.pandas_udf(_sales_ranks_batch, _parsed(_RANK_ENTRIES)).asNondeterministic()
+_parse_related_lists = F.pandas_udf(_related_lists_batch, _parsed(_RELATED_ENTRIES)).asNondeterministic()
+
+
 # Plain literal grammar, as Java regular expressions (W: whitespace both parsers skip).
 _W = r"[ \t\n]*"
 _S = r"""(?:'[^'"\\\x00-\x1f]*'|"[^'"\\\x00-\x1f]*")"""
