@@ -112,8 +112,3 @@ def exact_quantiles(
     if with_stats:
         return result, stats.withColumnRenamed("g", group_col)
     return result
-
-
-def approx_quantile_columns(value: str, probs: Sequence[float], accuracy: int = DEFAULT_ACCURACY):
-    """``percentile_approx`` of several probabilities: observed values within rank error ``n/accuracy``."""
-    return F.percentile_approx(F.col(value), [float(p) for p in probs], accuracy)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingscope.functions.columns import nan_to_null
-from ratingscope.operators.profiling import is_floating, missing_counts
+from ratingscope.operators.profiling import missing_counts
 from ratingscope.operators.joins import skew_join
 from ratingscope.plans.catalog import LITERAL_COLUMNS, type_catalog_feed
 from ratingscope.plans.reviews import reviewer_rollup

@@ -44,3 +44,15 @@ def test_nested_json_keeps_nulls(spark, scratch):
     write_json_document(nested_object(rows, "measure", "statistic", "value"), "object", out)
     text = "".join(open(os.path.join(out, f)).read() for f in os.listdir(out) if f.startswith("part-"))
     assert json.loads(text) == {"m": {"std": None, "mean": 1.5}}
+
+
+def test_command_line_runs_a_job(spark, scratch):
+    from conftest import DATA_ROOT
+
+    from ratingscope.__main__ import available_jobs, main
+
+    assert "reviews.run_reviewer_rollup" in available_jobs()
+    out = os.path.join(scratch, "rollup")
+    assert main(["reviews.run_reviewer_rollup", f"{DATA_ROOT}/sf0.001", out]) == 0
+    assert spark.read.parquet(out).count() > 0
+    assert main(["no.such_job", "x", "y"]) == 2
