@@ -34,23 +34,27 @@ def upsert_by_key(changed: DataFrame, table_path: str, staging_path: str, key: s
 
     The merged contents of the touched buckets are first written to ``staging_path``
     (the table cannot be read and overwritten in one job), then swapped in by dynamic
-    partition overwrite of those buckets only.
+    partition overwrite of those buckets only. The batch is persisted while it is used
+    twice, so the stateful plan behind it runs once.
     """
     spark = changed.sparkSession
-    rows = changed.withColumn("bucket", bucket_of(key, buckets))
-    touched = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    if table_exists(spark, table_path):
-        kept = (
-            spark.read.parquet(table_path)
-            .where(F.col("bucket").isin(touched))
-            .join(rows.select(key), key, "left_anti")
-        )
-        merged = kept.unionByName(rows)
-    else:
-        merged = rows
-    merged.write.mode("overwrite").parquet(staging_path)
+    rows = changed.withColumn("bucket", bucket_of(key, buckets)).persist()
+    try:
+        touched = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        if table_exists(spark, table_path):
+            kept = (
+                spark.read.parquet(table_path)
+                .where(F.col("bucket").isin(touched))
+                .join(rows.select(key), key, "left_anti")
+            )
+            merged = kept.unionByName(rows)
+        else:
+            merged = rows
+        merged.write.mode("overwrite").parquet(staging_path)
+    finally:
+        rows.unpersist()
     (
         spark.read.parquet(staging_path)
         .write.mode("overwrite")
