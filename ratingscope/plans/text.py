@@ -7,6 +7,7 @@ from Spark's distributed Word2Vec and are learned, so only their shape is fixed.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Word2VecModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,9 +86,11 @@ def _title_model(spark, data_dir, min_count, partitions):
     return tokens, model, vocab
 
 
-def word2vec_vocabulary(spark: SparkSession, data_dir: str, min_count: int = 100, partitions: int = 4) -> DataFrame:
-    """Train title word vectors; keep the model beside the vocabulary table."""
-    run = new_run_dir(spark, "word2vec_vocabulary")
+def train_title_vectors(spark: SparkSession, data_dir: str, run: str, min_count: int = 100, partitions: int = 4) -> DataFrame:
+    """Train title word vectors; write the vocabulary table and, if any, the model.
+
+    The model is saved at ``<run>/model`` so that later jobs embed with the same vectors.
+    """
     _, model, vocab = _title_model(spark, data_dir, min_count, partitions)
     if model is not None:
         model.write().save(f"{run}/model")
@@ -95,13 +98,36 @@ def word2vec_vocabulary(spark: SparkSession, data_dir: str, min_count: int = 100
     return spark.read.parquet(f"{run}/vocabulary")
 
 
+def saved_title_model(spark: SparkSession, run: str):
+    """The model :func:`train_title_vectors` saved in ``run``; None for an empty vocabulary."""
+    vocabulary = spark.read.parquet(f"{run}/vocabulary")
+    return None if vocabulary.limit(1).count() == 0 else Word2VecModel.load(f"{run}/model")
+
+
+def word2vec_vocabulary(spark: SparkSession, data_dir: str, min_count: int = 100, partitions: int = 4) -> DataFrame:
+    """Train title word vectors; keep the model beside the vocabulary table."""
+    return train_title_vectors(spark, data_dir, new_run_dir(spark, "word2vec_vocabulary"), min_count, partitions)
+
+
 def run_word2vec_vocabulary(spark, data_dir):
     return word2vec_vocabulary(spark, data_dir)
 
 
+def title_embeddings(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """Embed every processed title with the vectors trained in ``run``.
+
+    Without ``run``, the vectors are trained first (as :func:`word2vec_vocabulary` does)
+    and the saved model is loaded back.
+    """
+    if run is None:
+        run = new_run_dir(spark, "title_embeddings")
+        train_title_vectors(spark, data_dir, run)
+    tokens = tokenize_titles(read_table(spark, data_dir, "product_text"))
+    return embed_tokens(spark, saved_title_model(spark, run), tokens, "asin")
+
+
 def run_title_embeddings(spark, data_dir):
-    tokens, model, _ = _title_model(spark, data_dir, 100, 4)
-    return embed_tokens(spark, model, tokens, "asin")
+    return title_embeddings(spark, data_dir)
 
 
 def title_synonyms(spark: SparkSession, data_dir: str, queries=SYNONYM_QUERIES, min_count: int = 100) -> DataFrame:

@@ -82,3 +82,15 @@ def test_word_vectors_vocabulary_and_embeddings(spark, sf001):
     sims = [r["similarity"] for r in sorted(syn, key=lambda r: r["rank"])]
     assert sims == sorted(sims, reverse=True) and all(-1 <= s <= 1 for s in sims)
     assert table[0]["word"] not in {r["word"] for r in syn}
+
+
+def test_title_embeddings_use_the_saved_vocabulary_model(spark, sf001, scratch):
+    run = f"{scratch}/run"
+    vocabulary = {r["word"]: np.array(r["vector"]) for r in text.train_title_vectors(spark, sf001, run, min_count=5, partitions=1).collect()}
+    assert vocabulary
+    emb = text.title_embeddings(spark, sf001, run)
+    tokens = {r["asin"]: r["tokens"] for r in text.tokenize_titles(read_table(spark, sf001, "product_text")).collect()}
+    for r in emb.limit(40).collect():
+        toks = tokens[r["asin"]]
+        expected = sum((vocabulary.get(t, np.zeros(16)) for t in toks), np.zeros(16)) / len(toks)
+        assert np.allclose(r["vector"], expected, atol=1e-6)
