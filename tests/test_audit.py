@@ -39,3 +39,20 @@ def test_audit_answers(spark, categorised_only):
     q5 = {k[1]: v for k, v in got.items() if k[0] == "q5"}
     assert q5 == {"Music": 1.0, "Food": 1.0}
     assert got[("q6", "any")] == 1.0 and got[("q7", "any")] == 1.0
+
+
+def test_audit_document_shape(spark, scratch):
+    import json
+    import os
+
+    from ratingscope.plans.audit import audit_document
+    from ratingscope.sources.sinks import write_json_document
+
+    rows = catalog_audit(spark.createDataFrame(REVIEWS, REVIEW_SCHEMA), spark.createDataFrame(FEED, FEED_SCHEMA))
+    out = os.path.join(scratch, "audit.json")
+    write_json_document(audit_document(rows), "report", out)
+    doc = json.loads("".join(open(os.path.join(out, f)).read() for f in os.listdir(out) if f.startswith("part-")))
+    assert list(doc) == ["q1", "q2", "q3", "q4", "q5", "q6", "q7"]
+    assert doc["q3"] == -0.87 and doc["q6"] == 1.0 and doc["q7"] == 1.0
+    assert doc["q4"] == {"max": 100.0, "mean": 45.0, "median": 35.0, "min": 10.0, "std": 40.41}
+    assert doc["q5"] == {"Music": 1.0, "Food": 1.0}

@@ -41,3 +41,14 @@ def test_title_category_processing_matches_processed_table(spark, sf001):
     assert all(mine[a][1] == given[a][1] for a in given)
     same = sum(mine[a][0] == given[a][0] for a in given)
     assert same >= 0.95 * len(given)
+
+
+def test_empty_inputs_give_null_statistics(spark):
+    from ratingscope.operators.profiling import missing_percent, summary_stats
+
+    empty = spark.createDataFrame([], "asin string, price double")
+    assert {r["column_name"]: r["percent_missing"] for r in missing_percent(empty).collect()} == {"asin": None, "price": None}
+    row = summary_stats(empty, "price").first()
+    assert row["n"] == 0 and all(row[c] is None for c in ("max", "mean", "median", "min", "std"))
+    only_nan = spark.createDataFrame([("a", float("nan")), ("b", None)], "asin string, price double")
+    assert summary_stats(only_nan, "price").first()["n"] == 0
