@@ -8,8 +8,9 @@ code) inside an Arrow-batched pandas UDF, followed by a shape check.
 Every parser returns a struct ``(value, status)``:
 
 * ``ok``: a valid literal of exactly the required shape;
-* ``loose``: a valid literal of the right nesting whose leaves include ``None`` or a
-  non-text scalar; ``value`` keeps ``None`` as null and other scalars as text;
+* ``loose``: a valid literal of the right nesting whose leaves (or whole lists) include
+  ``None``, or whose leaves include a non-text scalar; ``value`` keeps ``None`` as null
+  and other scalars as text;
 * ``bad``: not a literal (empty, cut off, ``NaN``) or the wrong nesting; ``value`` is null;
 * null status for a null cell.
 
@@ -67,6 +68,10 @@ def category_paths(text: str | None):
         return None, "bad"
     paths, exact = [], True
     for path in v:
+        if path is None:
+            exact = False
+            paths.append(None)
+            continue
         if not isinstance(path, _SEQUENCES):
             return None, "bad"
         row = []
@@ -108,6 +113,10 @@ def related_lists(text: str | None):
         return None, "bad"
     entries, exact = [], True
     for k, ids in v.items():
+        if isinstance(k, str) and ids is None:
+            exact = False
+            entries.append({"key": k, "value": None})
+            continue
         if not isinstance(k, str) or not isinstance(ids, _SEQUENCES):
             return None, "bad"
         row = []

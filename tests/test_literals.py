@@ -13,6 +13,7 @@ def test_category_paths_shapes():
     assert L.category_paths("[['Books', 'Novels'], ('Caf\\xe9',)]") == ([["Books", "Novels"], ["Café"]], "ok")
     assert L.category_paths('[["Kids\' Sets"],]') == ([["Kids' Sets"]], "ok")
     assert L.category_paths("[['a', None]]") == ([["a", None]], "loose")
+    assert L.category_paths("[['a'], None]") == ([["a"], None], "loose")
     assert L.category_paths("[['a'") == (None, "bad")
     assert L.category_paths("NaN") == (None, "bad")
     assert L.category_paths("") == (None, "bad")
@@ -28,6 +29,7 @@ def test_sales_ranks_and_related_shapes():
     assert L.related_lists("{'also_viewed': ('B1', 'B1')}") == ([{"key": "also_viewed", "value": ["B1", "B1"]}], "ok")
     assert L.related_lists("{'also_viewed': ['B1', None]}")[1] == "loose"
     assert L.related_lists("{'x': 'B1'}") == (None, "bad")
+    assert L.related_lists("{'x': None, 'y': ['B']}") == ([{"key": "x", "value": None}, {"key": "y", "value": ["B"]}], "loose")
 
 
 def test_type_catalog_feed_quarantines_bad_cells_and_collapses_copies(spark):
