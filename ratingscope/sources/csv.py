@@ -3,6 +3,10 @@
 Exports quote fields that hold a comma, quote or line break and double inner quotes
 (``""``), so both readers set ``escape='"'`` and ``multiLine``; backslashes stay
 literal text. An empty field reads as null.
+
+A multi-line CSV file cannot be split between tasks, so large exports should be written
+as many files (one task reads each); type inference over all values is a full extra
+pass, which ``sampling_ratio`` shortens.
 """
 
 from __future__ import annotations
