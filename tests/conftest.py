@@ -10,6 +10,14 @@ sys.path.insert(0, os.path.dirname(__file__))
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 
 
+def tables_dir(name: str) -> str:
+    """``<TEST_DATA_DIR>/<name>``; the test is skipped when that folder is absent."""
+    path = f"{DATA_ROOT}/{name}"
+    if not os.path.isdir(path):
+        pytest.skip(f"no {name} tables under TEST_DATA_DIR")
+    return path
+
+
 @pytest.fixture(scope="session")
 def spark():
     builder = (
@@ -28,12 +36,12 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sf001():
-    return f"{DATA_ROOT}/sf0.01"
+    return tables_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def odd():
-    return f"{DATA_ROOT}/odd"
+    return tables_dir("odd")
 
 
 @pytest.fixture

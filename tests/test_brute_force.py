@@ -119,9 +119,9 @@ def test_catalog_feed_typing_matches_python_rules(spark, odd):
 
 
 def test_document_vocabulary_counts_are_exact(spark, tmp_path):
-    from conftest import DATA_ROOT
+    from conftest import tables_dir
 
-    data_dir = f"{DATA_ROOT}/sf0.001"
+    data_dir = tables_dir("sf0.001")
     docs = pd.read_parquet(f"{data_dir}/documents.parquet")
     counts = Counter(t for s in docs["text"].dropna() for t in s.lower().split(" "))
     tokens = text.tokenize_documents(read_table(spark, data_dir, "documents"))

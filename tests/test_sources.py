@@ -47,12 +47,12 @@ def test_nested_json_keeps_nulls(spark, scratch):
 
 
 def test_command_line_runs_a_job(spark, scratch):
-    from conftest import DATA_ROOT
+    from conftest import tables_dir
 
     from ratingscope.__main__ import available_jobs, main
 
     assert "reviews.run_reviewer_rollup" in available_jobs()
     out = os.path.join(scratch, "rollup")
-    assert main(["reviews.run_reviewer_rollup", f"{DATA_ROOT}/sf0.001", out]) == 0
+    assert main(["reviews.run_reviewer_rollup", tables_dir("sf0.001"), out]) == 0
     assert spark.read.parquet(out).count() > 0
     assert main(["no.such_job", "x", "y"]) == 2

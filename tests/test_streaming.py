@@ -42,9 +42,9 @@ def _release(paths, live, upto):
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_reviewer_rollup_stream_restarts(spark, scratch, tables):
-    from conftest import DATA_ROOT
+    from conftest import tables_dir
 
-    data_dir = f"{DATA_ROOT}/{tables}"
+    data_dir = tables_dir(tables)
     paths, live = _stage(f"{data_dir}/reviews.parquet", scratch, 5)
     out = jobs.StreamPaths(os.path.join(scratch, "out"))
     source = jobs.StreamSource(live)
