@@ -232,35 +232,35 @@ def _products(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "products")
 
 
-def run_product_category_table(spark, data_dir):
+def run_product_category_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_category_table(_products(spark, data_dir))
 
 
-def run_top_category_counts(spark, data_dir):
+def run_top_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_category_counts(_products(spark, data_dir))
 
 
-def run_products_missing_sales_rank(spark, data_dir):
+def run_products_missing_sales_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return products_missing_sales_rank(_products(spark, data_dir))
 
 
-def run_catalog_collection_sizes(spark, data_dir):
+def run_catalog_collection_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog_collection_sizes(_products(spark, data_dir))
 
 
-def run_title_category_processing(spark, data_dir):
+def run_title_category_processing(spark: SparkSession, data_dir: str) -> DataFrame:
     return title_category_processing(_products(spark, data_dir))
 
 
-def run_sales_rank_entries(spark, data_dir):
+def run_sales_rank_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_rank_entries(_products(spark, data_dir))
 
 
-def run_sales_rank_by_category(spark, data_dir):
+def run_sales_rank_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_rank_by_category(_products(spark, data_dir))
 
 
-def run_category_rank_stats(spark, data_dir):
+def run_category_rank_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile categories and sales ranks; save the one-row report."""
     run = new_run_dir(spark, "category_rank_stats")
     write_table(category_rank_stats(_products(spark, data_dir)), f"{run}/report")
@@ -269,19 +269,19 @@ def run_category_rank_stats(spark, data_dir):
     return report
 
 
-def run_price_summary(spark, data_dir):
+def run_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_summary(_products(spark, data_dir))
 
 
-def run_price_median_approx(spark, data_dir):
+def run_price_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_median_approx(_products(spark, data_dir))
 
 
-def run_imputed_price_table(spark, data_dir):
+def run_imputed_price_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitted_imputed_price_table(_products(spark, data_dir))
 
 
-def run_imputation_stats(spark, data_dir):
+def run_imputation_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill prices and titles, profile the filled columns; save the one-row report."""
     run = new_run_dir(spark, "imputation_stats")
     write_table(imputation_stats(fitted_imputed_price_table(_products(spark, data_dir))), f"{run}/report")

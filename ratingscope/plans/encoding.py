@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingscope.operators.models import category_index_table, encode_categories, fit_category_encoding
@@ -52,19 +52,19 @@ def category_encoding_stats(product_text: DataFrame, k: int = PCA_COMPONENTS) ->
     return total.select(F.col("count_total").cast("bigint")).crossJoin(shares).crossJoin(mean_pca)
 
 
-def run_category_string_index(spark, data_dir):
+def run_category_string_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_string_index(read_table(spark, data_dir, "product_text"))
 
 
-def run_category_one_hot(spark, data_dir):
+def run_category_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_one_hot(read_table(spark, data_dir, "product_text"))
 
 
-def run_category_pca(spark, data_dir):
+def run_category_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_pca(read_table(spark, data_dir, "product_text"))
 
 
-def run_category_encoding_stats(spark, data_dir):
+def run_category_encoding_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index, encode and project categories; save the one-row report."""
     run = new_run_dir(spark, "category_encoding_stats")
     write_table(category_encoding_stats(read_table(spark, data_dir, "product_text")), f"{run}/report")

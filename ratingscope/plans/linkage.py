@@ -196,38 +196,38 @@ def _inputs(spark: SparkSession, data_dir: str):
     return read_table(spark, data_dir, "reviews"), read_table(spark, data_dir, "products")
 
 
-def run_review_price_pairs(spark, data_dir):
+def run_review_price_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_price_pairs(*_inputs(spark, data_dir))
 
 
-def run_price_rating_correlation(spark, data_dir):
+def run_price_rating_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_rating_correlation(*_inputs(spark, data_dir))
 
 
-def run_dangling_reviews(spark, data_dir):
+def run_dangling_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return dangling_reviews(*_inputs(spark, data_dir))
 
 
-def run_dangling_related_ids(spark, data_dir):
+def run_dangling_related_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return dangling_related_ids(read_table(spark, data_dir, "products"))
 
 
-def run_related_links(spark, data_dir):
+def run_related_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return related_links(read_table(spark, data_dir, "products"))
 
 
-def run_dangling_counts(spark, data_dir):
+def run_dangling_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return dangling_counts(*_inputs(spark, data_dir))
 
 
-def run_product_rating_table(spark, data_dir):
+def run_product_rating_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the per-product rating table."""
     out = new_run_dir(spark, "product_rating_table")
     write_table(product_rating_table(*_inputs(spark, data_dir)), out)
     return spark.read.parquet(out)
 
 
-def run_product_rating_stats(spark, data_dir):
+def run_product_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the per-product rating table, then save its one-row report."""
     run = new_run_dir(spark, "product_rating_stats")
     write_table(product_rating_table(*_inputs(spark, data_dir)), f"{run}/table")
@@ -236,14 +236,14 @@ def run_product_rating_stats(spark, data_dir):
     return report
 
 
-def run_also_viewed_price_table(spark, data_dir):
+def run_also_viewed_price_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the per-product also-viewed table."""
     out = new_run_dir(spark, "also_viewed_price_table")
     write_table(also_viewed_price_table(read_table(spark, data_dir, "products")), out)
     return spark.read.parquet(out)
 
 
-def run_also_viewed_stats(spark, data_dir):
+def run_also_viewed_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the per-product also-viewed table, then save its one-row report."""
     run = new_run_dir(spark, "also_viewed_stats")
     write_table(also_viewed_price_table(read_table(spark, data_dir, "products")), f"{run}/table")
@@ -252,11 +252,11 @@ def run_also_viewed_stats(spark, data_dir):
     return report
 
 
-def run_relation_price_stats(spark, data_dir):
+def run_relation_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return relation_price_stats(spark, read_table(spark, data_dir, "products"))
 
 
-def run_category_rating_summary(spark, data_dir):
+def run_category_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_rating_summary(*_inputs(spark, data_dir))
 
 

@@ -109,19 +109,19 @@ def _examples(spark, data_dir):
     return read_table(spark, data_dir, "rating_examples")
 
 
-def run_regression_rmse(spark, data_dir):
+def run_regression_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression_rmse(_examples(spark, data_dir))
 
 
-def run_train_validation_split(spark, data_dir):
+def run_train_validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_validation_split(_examples(spark, data_dir))
 
 
-def run_decision_tree_predictions(spark, data_dir):
+def run_decision_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return decision_tree_predictions(_examples(spark, data_dir))
 
 
-def run_forest_predictions(spark, data_dir):
+def run_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return forest_predictions(_examples(spark, data_dir))
 
 
@@ -131,16 +131,16 @@ def _saved(spark: SparkSession, label: str, report: DataFrame) -> DataFrame:
     return spark.read.json(f"{run}/report.json", schema=report.schema)
 
 
-def run_forest_test_rmse(spark, data_dir):
+def run_forest_test_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score a depth-5 forest on the test rows; save the one-row report."""
     return _saved(spark, "forest_test_rmse", forest_test_rmse(_examples(spark, data_dir)))
 
 
-def run_tree_depth_sweep(spark, data_dir):
+def run_tree_depth_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return tree_depth_sweep(_examples(spark, data_dir))
 
 
-def run_tree_tuning_report(spark, data_dir):
+def run_tree_tuning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose a depth by validation error and score it on the test rows; save the report."""
     return _saved(spark, "tree_tuning_report", tree_tuning_report(_examples(spark, data_dir)))
 

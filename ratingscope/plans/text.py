@@ -76,7 +76,7 @@ def synonyms(vocabulary: DataFrame, queries=SYNONYM_QUERIES, k: int = 10) -> Dat
     return out
 
 
-def run_title_tokens(spark, data_dir):
+def run_title_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokenize_titles(read_table(spark, data_dir, "product_text"))
 
 
@@ -109,7 +109,7 @@ def word2vec_vocabulary(spark: SparkSession, data_dir: str, min_count: int = 100
     return train_title_vectors(spark, data_dir, new_run_dir(spark, "word2vec_vocabulary"), min_count, partitions)
 
 
-def run_word2vec_vocabulary(spark, data_dir):
+def run_word2vec_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return word2vec_vocabulary(spark, data_dir)
 
 
@@ -126,7 +126,7 @@ def title_embeddings(spark: SparkSession, data_dir: str, run: str | None = None)
     return embed_tokens(spark, saved_title_model(spark, run), tokens, "asin")
 
 
-def run_title_embeddings(spark, data_dir):
+def run_title_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return title_embeddings(spark, data_dir)
 
 
@@ -157,7 +157,7 @@ def title_synonyms(spark: SparkSession, data_dir: str, queries=SYNONYM_QUERIES,
     return stored
 
 
-def run_title_synonyms(spark, data_dir):
+def run_title_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     return title_synonyms(spark, data_dir)
 
 
@@ -170,7 +170,7 @@ def document_word_vectors(spark: SparkSession, data_dir: str, min_count: int = 1
     return spark.read.parquet(f"{run}/vocabulary")
 
 
-def run_document_word_vectors(spark, data_dir):
+def run_document_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return document_word_vectors(spark, data_dir)
 
 
