@@ -133,26 +133,20 @@ def run_title_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_synonyms(spark: SparkSession, data_dir: str, queries=SYNONYM_QUERIES, min_count: int = 100) -> DataFrame:
     """Neighbours of the query words, with row and vocabulary counts; saves one record."""
     run = new_run_dir(spark, "title_synonyms")
-    product_text = read_table(spark, data_dir, "product_text")
-    tokens, model, vocab = _title_model(spark, data_dir, min_count, 4)
-    vocabulary = vocabulary_table(spark, model, vocab)
-    write_table(vocabulary, f"{run}/vocabulary")
-    vocabulary = spark.read.parquet(f"{run}/vocabulary")
-    counts = product_text.agg(F.count("*").alias("count_total")).crossJoin(
+    vocabulary = train_title_vectors(spark, data_dir, run, min_count)
+    counts = read_table(spark, data_dir, "product_text").agg(F.count("*").alias("count_total")).crossJoin(
         vocabulary.agg(F.count("*").alias("size_vocabulary"))
     )
-    out = synonyms(vocabulary, queries).crossJoin(counts)
-    write_table(out, f"{run}/synonyms")
+    write_table(synonyms(vocabulary, queries).crossJoin(counts), f"{run}/synonyms")
     stored = spark.read.parquet(f"{run}/synonyms")
-    record = counts.select("count_total", "size_vocabulary")
-    lists = [
-        stored.where(F.col("query") == q)
-        .agg(F.array_sort(F.collect_list(F.struct("rank", "word", "similarity"))).alias("s"))
-        .select(F.transform("s", lambda e: F.array(e["word"], e["similarity"].cast("string"))).alias(f"word_{i}_synonyms"))
-        for i, q in enumerate(queries)
-    ]
-    for lst in lists:
-        record = record.crossJoin(lst)
+    record = counts
+    for i, q in enumerate(queries):
+        pairs = (
+            stored.where(F.col("query") == q)
+            .agg(F.array_sort(F.collect_list(F.struct("rank", "word", "similarity"))).alias("s"))
+            .select(F.transform("s", lambda e: F.array(e["word"], e["similarity"].cast("string"))).alias(f"word_{i}_synonyms"))
+        )
+        record = record.crossJoin(pairs)
     write_json_document(record.select(F.struct(*record.columns).alias("r")), "r", f"{run}/record.json")
     return stored
 

@@ -84,3 +84,15 @@ def test_feed_stream_collapses_repeats_across_batches(spark, scratch, odd):
     typed = jobs.stream_catalog_feed(spark, source, out, max_files_per_trigger=1)
     expected = type_catalog_feed(read_table(spark, odd, "product_feed"))
     assert_same_rows(typed.select(*expected.columns).collect(), expected.collect())
+
+
+def test_product_rating_stream_restarts(spark, scratch, odd):
+    paths, live = _stage(f"{odd}/reviews.parquet", scratch, 4)
+    out = jobs.StreamPaths(os.path.join(scratch, "ratings"))
+    source = jobs.StreamSource(live)
+    _release(paths, live, 3)
+    jobs.stream_product_ratings(spark, source, out, max_files_per_trigger=1, buckets=3)
+    _release(paths, live, 4)
+    got = jobs.stream_product_ratings(spark, source, out, max_files_per_trigger=1, buckets=3)
+    expected = jobs.product_rating_rollup(read_table(spark, odd, "reviews"))
+    assert_same_rows(got.select(*expected.columns).collect(), expected.collect())
