@@ -56,9 +56,9 @@ def first_category(categories: Column) -> Column:
     return F.nullif(F.get(F.get(categories, 0), 0), F.lit(""))
 
 
-def title_tokens(title: Column) -> Column:
+def space_tokens(text: Column) -> Column:
     """Lower-case the text and split it at every single space, keeping empty tokens."""
-    return F.split(F.lower(title), " ")
+    return F.split(F.lower(text), " ")
 
 
 def safe_size(c: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingscope.functions.columns import title_tokens
+from ratingscope.functions.columns import space_tokens
 from ratingscope.operators.models import fit_word_vectors, token_counts
 from ratingscope.operators.vectors import cosine_top_k
 from ratingscope.session import new_run_dir
@@ -25,12 +25,12 @@ VOCABULARY_SCHEMA = "word string, occurrences bigint, vector array<double>"
 
 def tokenize_titles(product_text: DataFrame) -> DataFrame:
     """``(asin, tokens)``: lower-cased titles split at single spaces."""
-    return product_text.select("asin", title_tokens(F.col("title")).alias("tokens"))
+    return product_text.select("asin", space_tokens(F.col("title")).alias("tokens"))
 
 
 def tokenize_documents(documents: DataFrame) -> DataFrame:
     """``(doc_id, tokens)``; a null text gives no tokens."""
-    return documents.where(F.col("text").isNotNull()).select("doc_id", title_tokens(F.col("text")).alias("tokens"))
+    return documents.where(F.col("text").isNotNull()).select("doc_id", space_tokens(F.col("text")).alias("tokens"))
 
 
 def word_vectors(tokens: DataFrame, min_count: int = 100, partitions: int = 4, **params):

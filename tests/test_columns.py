@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from ratingscope.functions.columns import first_category, title_tokens, vote_pair, year_from_suffix
+from ratingscope.functions.columns import first_category, space_tokens, vote_pair, year_from_suffix
 
 
 def test_vote_pair_parses_only_whole_numbers(spark):
@@ -28,7 +28,7 @@ def test_first_category_reads_only_the_first_path(spark):
 
 def test_title_tokens_keep_empty_tokens_and_punctuation(spark):
     df = spark.createDataFrame([(" Red  Piano, X ",)], "t string")
-    assert df.select(title_tokens(F.col("t"))).first()[0] == ["", "red", "", "piano,", "x", ""]
+    assert df.select(space_tokens(F.col("t"))).first()[0] == ["", "red", "", "piano,", "x", ""]
 
 
 def test_title_category_processing_matches_processed_table(spark, sf001):
