@@ -17,19 +17,25 @@ from ratingscope.functions.columns import nan_to_null
 from ratingscope.session import scratch_root
 
 
-def _key_moments(df: DataFrame, key: str, col: str, prefix: str) -> DataFrame:
+def moment_aggregates(v, prefix: str) -> list:
+    """Count, mean, sum of squared deviations, min and max of a value column (nulls skipped)."""
+    return [
+        F.count(v).alias(f"{prefix}n"),
+        F.avg(v).alias(f"{prefix}mean"),
+        (F.var_pop(v) * F.count(v)).alias(f"{prefix}m2"),
+        F.min(v).alias(f"{prefix}min"),
+        F.max(v).alias(f"{prefix}max"),
+    ]
+
+
+def key_moments(df: DataFrame, key: str, col: str, prefix: str) -> DataFrame:
+    """Per non-null key, the moments of ``col`` over rows where it is present (NaN missing)."""
     v = nan_to_null(F.col(col).cast("double"))
     return (
         df.select(F.col(key).alias("k"), v.alias("v"))
         .where(F.col("k").isNotNull() & F.col("v").isNotNull())
         .groupBy("k")
-        .agg(
-            F.count("*").alias(f"{prefix}n"),
-            F.avg("v").alias(f"{prefix}mean"),
-            (F.var_pop("v") * F.count("*")).alias(f"{prefix}m2"),
-            F.min("v").alias(f"{prefix}min"),
-            F.max("v").alias(f"{prefix}max"),
-        )
+        .agg(*moment_aggregates(F.col("v"), prefix))
     )
 
 
@@ -40,11 +46,19 @@ def paired_correlation(left: DataFrame, right: DataFrame, key: str, y_col: str,
     values are present (not null, not NaN). The correlation is null with fewer than two
     points or when either variable is constant.
     """
-    per_key = _key_moments(left, key, y_col, "y").join(_key_moments(right, key, x_col, "x"), "k")
+    return correlation_from_moments(key_moments(left, key, y_col, "y"), key_moments(right, key, x_col, "x"))
+
+
+def correlation_from_moments(y_moments: DataFrame, x_moments: DataFrame) -> DataFrame:
+    """:func:`paired_correlation` from per-key moments (columns ``k``, ``yn``... and ``k``, ``xn``...).
+
+    Keys with no present value (count 0) are ignored.
+    """
+    per_key = y_moments.where(F.col("yn") > 0).join(x_moments.where(F.col("xn") > 0), "k")
     per_key = per_key.withColumn("w", F.col("yn") * F.col("xn"))
     # The per-key moments (one row per key) feed two passes; storing them once in the
     # shared checkpoint folder keeps the inputs from being scanned and shuffled twice.
-    scratch_root(left.sparkSession)
+    scratch_root(per_key.sparkSession)
     per_key = per_key.checkpoint(eager=True)
     totals = per_key.agg(
         F.sum("w").alias("n_points"),

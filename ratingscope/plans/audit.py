@@ -15,11 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingscope.functions.columns import round_half_even
+from ratingscope.functions.columns import is_missing, nan_to_null, round_half_even
 from ratingscope.functions.literals import parse_category_paths, parse_related_lists
-from ratingscope.operators.correlation import paired_correlation
-from ratingscope.operators.profiling import missing_percent, summary_stats
-from ratingscope.session import new_run_dir
+from ratingscope.operators.correlation import correlation_from_moments, key_moments, moment_aggregates
+from ratingscope.operators.profiling import is_floating, missing_percent, summary_stats
+from ratingscope.session import new_run_dir, scratch_root
 from ratingscope.sources.sinks import write_json_document, write_table
 from ratingscope.sources.tables import read_table
 
@@ -30,11 +30,33 @@ def _rows(question: str, df: DataFrame, item, value) -> DataFrame:
     return df.select(F.lit(question).alias("question"), item.cast("string").alias("item"), value.cast("double").alias("value"))
 
 
+def review_profile_by_asin(reviews: DataFrame) -> DataFrame:
+    """One pass over reviews: per asin (null included) the rows, each column's missing
+    count and the rating moments. The audit's review-side questions all derive from it,
+    so the largest table is scanned once; it is checkpointed (one row per product)."""
+    columns = reviews.columns
+    rating = nan_to_null(F.col("overall").cast("double"))
+    profile = reviews.groupBy(F.col("asin").alias("k")).agg(
+        F.count("*").alias("n_rows"),
+        *[F.count_if(is_missing(F.col(c), is_floating(reviews, c))).alias(f"missing_{c}") for c in columns],
+        *moment_aggregates(rating, "y"),
+    )
+    scratch_root(reviews.sparkSession)
+    return profile.checkpoint(eager=True)
+
+
 def catalog_audit(reviews: DataFrame, feed: DataFrame, categorised_only: bool = True) -> DataFrame:
     """``(question, item, value)`` rows answering the seven audit questions."""
-    q1 = missing_percent(reviews)
+    profile = review_profile_by_asin(reviews)
+    totals = profile.agg(
+        *[
+            F.try_divide(F.sum(f"missing_{c}").cast("double") * F.lit(100.0), F.sum("n_rows")).alias(c)
+            for c in reviews.columns
+        ]
+    )
+    q1 = totals.unpivot([], reviews.columns, "column_name", "percent_missing")
     q2 = missing_percent(feed)
-    q3 = paired_correlation(reviews, feed, "asin", "overall", "price")
+    q3 = correlation_from_moments(profile.where(F.col("k").isNotNull()), key_moments(feed, "asin", "price", "x"))
     q4 = summary_stats(feed, "price").unpivot([], ["max", "mean", "median", "min", "std"], "item", "value")
 
     targets = feed.where(F.col("categories").isNotNull()) if categorised_only else feed
@@ -51,7 +73,7 @@ def catalog_audit(reviews: DataFrame, feed: DataFrame, categorised_only: bool =
         .agg(F.count("*").alias("n"))
     )
 
-    review_ids = reviews.groupBy("asin").agg(F.count("*").alias("n"))
+    review_ids = profile.select(F.col("k").alias("asin"))
     q6 = review_ids.join(target_keys, F.col("asin") == F.col("k"), "left_anti").agg(
         F.least(F.count("*"), F.lit(1)).alias("v")
     )
