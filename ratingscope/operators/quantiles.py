@@ -9,8 +9,10 @@ instead selects the order statistics in two distributed passes:
 2. one aggregation counts, per group and probability, the values below ``lo`` and the
    multiplicity of each distinct value inside the bracket.
 
-Only the bracketed distinct values (a few per ten thousand rows, ties collapsed) reach
-the final small window that walks cumulative counts to the exact positions.
+Only the bracketed distinct values (at most about ``20 * n / accuracy`` per quantile,
+ties collapsed) reach the final window that walks cumulative counts to the exact
+positions; for columns of many billions of distinct values, raise ``accuracy`` so that
+window stays small (the sketches grow in proportion).
 """
 
 from __future__ import annotations
