@@ -4,7 +4,9 @@
   and the share of votes that found them helpful;
 * repeat reviews: reviewer and product pairs with more than one review row, telling
   exact copies of a row from genuinely repeated reviews;
-* related reciprocity: per relation kind, how many links are answered by a link back.
+* related reciprocity: per relation kind, how many links are answered by a link back;
+* reviewer cohorts: reviewers grouped by the year of their first review, and how many of
+  them reviewed (and how often) in each year since.
 
 All are aggregations whose group keys spread the hot product over many groups (years,
 reviewer-product pairs, product pairs), with partial aggregation before each shuffle.
@@ -75,6 +77,23 @@ def related_reciprocity(products: DataFrame) -> DataFrame:
     return out.select("*", (F.col("n_reciprocal") / F.col("n_links")).alias("reciprocal_share"))
 
 
+def reviewer_cohorts(reviews: DataFrame) -> DataFrame:
+    """Per first-review year (cohort) and review year: active reviewers and their reviews.
+
+    A reviewer's cohort is the least readable review year; reviews without a readable
+    year count toward neither. Reviews are first reduced to one row per reviewer and
+    year (at most one per calendar year, however heavy the reviewer), then joined to the
+    reviewer's cohort and counted per (cohort, year).
+    """
+    dated = parse_review_fields(reviews).where(F.col("reviewerID").isNotNull() & F.col("review_year").isNotNull())
+    per_reviewer_year = dated.groupBy("reviewerID", "review_year").agg(F.count("*").alias("n"))
+    cohorts = per_reviewer_year.groupBy("reviewerID").agg(F.min("review_year").alias("cohort_year"))
+    joined = per_reviewer_year.join(cohorts, "reviewerID")
+    return joined.groupBy("cohort_year", "review_year").agg(
+        F.count("*").alias("active_reviewers"), F.sum("n").cast("bigint").alias("n_reviews")
+    )
+
+
 def run_review_helpfulness_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_helpfulness_by_year(read_table(spark, data_dir, "reviews"))
 
@@ -83,6 +102,10 @@ def run_repeat_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeat_reviews(read_table(spark, data_dir, "reviews"))
 
 
+def run_reviewer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reviewer_cohorts(read_table(spark, data_dir, "reviews"))
+
+
 def run_related_reciprocity(spark: SparkSession, data_dir: str) -> DataFrame:
     return related_reciprocity(read_table(spark, data_dir, "products"))
 
@@ -114,3 +137,13 @@ SELECT l.relation, count(*)::BIGINT AS n_links, count(b.source)::BIGINT AS n_rec
 FROM links l LEFT JOIN links b ON b.relation = l.relation AND b.source = l.target AND b.target = l.source
 GROUP BY l.relation
 """
+
+REVIEWER_COHORTS_SQL = f"""
+WITH d AS (SELECT reviewerID, review_year FROM ({PARSED_REVIEWS_SQL})
+           WHERE reviewerID IS NOT NULL AND review_year IS NOT NULL),
+c AS (SELECT reviewerID, min(review_year) AS cohort_year FROM d GROUP BY reviewerID)
+SELECT c.cohort_year, d.review_year, count(DISTINCT d.reviewerID)::BIGINT AS active_reviewers,
+       count(*)::BIGINT AS n_reviews
+FROM d JOIN c USING (reviewerID)
+GROUP BY c.cohort_year, d.review_year
+"""
