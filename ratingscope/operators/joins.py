@@ -43,7 +43,9 @@ def skew_join(
     hash of its own values, so retried tasks route rows the same way.
     """
     hot = F.broadcast(hot_keys(big, key, hot_share))
-    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
+    # Map columns cannot be hashed; every other column takes part in the row's salt.
+    hashable = [c for c, t in big.dtypes if "map<" not in t]
+    row_hash = F.xxhash64(*[F.col(c) for c in hashable])
     salted_big = (
         big.join(hot, key, "left")
         .withColumn("_salt", F.when(F.col("salts").isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col("salts"))))

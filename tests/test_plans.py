@@ -45,3 +45,11 @@ def test_skew_join_salts_hot_keys_and_keeps_results(spark):
         got = sorted(map(tuple, skew_join(big, small, "k", how, 0.05).collect()), key=repr)
         want = sorted(map(tuple, big.join(small, "k", how).collect()), key=repr)
         assert got == want, how
+
+
+def test_skew_join_with_map_columns(spark):
+    from ratingscope.operators.joins import skew_join
+
+    big = spark.createDataFrame([("hot", {"a": 1}, i) for i in range(50)] + [("k1", None, 1)], "k string, m map<string,int>, v int")
+    small = spark.createDataFrame([("hot", 1), ("k1", 2)], "k string, w int")
+    assert skew_join(big, small, "k", "inner", 0.05).count() == 51
