@@ -48,9 +48,12 @@ def repeat_reviews(reviews: DataFrame) -> DataFrame:
     difference is the number of exact copies.
     """
     keyed = reviews.where(F.col("reviewerID").isNotNull() & F.col("asin").isNotNull())
-    row = F.xxhash64(*[F.col(c) for c in reviews.columns])
+    hashable = [c for c, t in reviews.dtypes if "map<" not in t]
+    row = F.xxhash64(*[F.col(c) for c in hashable])
+    # One exchange on (reviewerID, asin) of narrow rows serves both aggregation levels.
+    narrow = keyed.select("reviewerID", "asin", row.alias("row_hash")).repartition("reviewerID", "asin")
     return (
-        keyed.groupBy("reviewerID", "asin", row.alias("row_hash"))
+        narrow.groupBy("reviewerID", "asin", "row_hash")
         .agg(F.count("*").alias("copies"))
         .groupBy("reviewerID", "asin")
         .agg(F.sum("copies").cast("bigint").alias("n_rows"), F.count("*").alias("n_distinct_rows"))
