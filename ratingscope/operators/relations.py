@@ -29,23 +29,6 @@ def related_entries(products: DataFrame, key: str = "asin", related: str = "rela
     )
 
 
-def catalog_keys(catalog: DataFrame, key: str = "asin", unique: bool = True) -> DataFrame:
-    """The catalog's non-null keys, one row each (``unique`` skips the distinct)."""
-    keys = catalog.select(F.col(key).alias("catalog_key")).where(F.col("catalog_key").isNotNull())
-    return keys if unique else keys.distinct()
-
-
-def mark_in_catalog(refs: DataFrame, ref_col: str, keys: DataFrame, flag: str = "in_catalog") -> DataFrame:
-    """Add boolean ``flag``: the reference equals a catalog key exactly (null never does)."""
-    marked = refs.join(keys, refs[ref_col] == keys["catalog_key"], "left")
-    return marked.withColumn(flag, F.col("catalog_key").isNotNull()).drop("catalog_key")
-
-
-def dangling(refs: DataFrame, ref_col: str, keys: DataFrame) -> DataFrame:
-    """Rows of ``refs`` whose reference is null or equals no catalog key."""
-    return refs.join(keys, refs[ref_col] == keys["catalog_key"], "left_anti")
-
-
 def present_prices(products: DataFrame, key: str = "asin", price: str = "price") -> DataFrame:
     """``(ref, ref_price)`` of products with a price that is neither null nor NaN."""
     p = nan_to_null(F.col(price).cast("double"))

@@ -17,9 +17,6 @@ from ratingscope.operators.joins import skew_join
 from ratingscope.operators.profiling import moments
 from ratingscope.operators.relations import (
     RELATIONS,
-    catalog_keys,
-    dangling,
-    mark_in_catalog,
     related_entries,
     relation_price_table,
     single_relation_price_table,
@@ -54,13 +51,26 @@ def dangling_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def dangling_related_ids(products: DataFrame) -> DataFrame:
-    """``(asin, relation, position, related_asin)`` of references to no catalog product."""
-    return dangling(related_entries(products), "related_asin", catalog_keys(products))
+    """``(asin, relation, position, related_asin)`` of references to no catalog product.
+
+    Many lists name the same hot product, so the anti join salts hot referenced ids.
+    """
+    refs = related_entries(products)
+    targets = products.select(F.col("asin").alias("related_asin")).where(F.col("related_asin").isNotNull())
+    return skew_join(refs, targets, "related_asin", "left_anti").select(*refs.columns)
 
 
 def related_links(products: DataFrame) -> DataFrame:
-    """Every related reference with ``in_catalog`` marking an exact catalog match."""
-    return mark_in_catalog(related_entries(products), "related_asin", catalog_keys(products))
+    """Every related reference with ``in_catalog`` marking an exact catalog match.
+
+    Many lists name the same hot product, so the lookup join salts hot referenced ids.
+    """
+    refs = related_entries(products)
+    targets = products.select(F.col("asin").alias("related_asin"), F.lit(True).alias("found")).where(
+        F.col("related_asin").isNotNull()
+    )
+    marked = skew_join(refs, targets, "related_asin", "left")
+    return marked.select(*refs.columns, F.coalesce(F.col("found"), F.lit(False)).alias("in_catalog"))
 
 
 def review_key_counts(reviews: DataFrame) -> DataFrame:
