@@ -53,3 +53,28 @@ def test_skew_join_with_map_columns(spark):
     big = spark.createDataFrame([("hot", {"a": 1}, i) for i in range(50)] + [("k1", None, 1)], "k string, m map<string,int>, v int")
     small = spark.createDataFrame([("hot", 1), ("k1", 2)], "k string, w int")
     assert skew_join(big, small, "k", "inner", 0.05).count() == 51
+
+
+def _scans_of(df, table: str) -> int:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return sum(1 for line in plan.splitlines() if "Scan parquet" in line and f"{table}.parquet" in line)
+
+
+def test_salted_joins_broadcast_only_the_hot_key_list(spark, sf001):
+    r, p = read_table(spark, sf001, "reviews"), read_table(spark, sf001, "products")
+    plan = linkage.review_price_pairs(r, p)._jdf.queryExecution().optimizedPlan().toString()
+    assert "_salt" in plan and "broadcast" in plan.lower()
+
+
+def test_audit_reads_reviews_in_one_pass(spark, sf001):
+    from ratingscope.plans.audit import review_profile_by_asin
+
+    profile = review_profile_by_asin(read_table(spark, sf001, "reviews"))
+    # the profile is stored once; everything downstream reads the stored copy
+    assert _scans_of(profile, "reviews") == 0
+
+
+def test_correlation_reads_inputs_only_while_storing_key_moments(spark, sf001):
+    r, p = read_table(spark, sf001, "reviews"), read_table(spark, sf001, "products")
+    df = linkage.price_rating_correlation(r, p)
+    assert _scans_of(df, "reviews") == 0 and _scans_of(df, "products") == 0
