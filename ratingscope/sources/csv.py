@@ -56,6 +56,14 @@ def read_csv_pinned(
     return spark.read.options(**CSV_OPTIONS).schema(pinned_schema(inferred, pinned)).csv(path)
 
 
+def read_csv_declared(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    """Read CSV with a declared schema: no inference pass, columns typed as declared.
+
+    Cells that do not parse as their declared type become null (permissive mode).
+    """
+    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+
+
 CATALOG_TEXT_COLUMNS = {c: T.StringType() for c in ("asin", "categories", "salesRank", "related")}
 
 

@@ -5,7 +5,8 @@ import os
 
 from pyspark.sql import types as T
 
-from ratingscope.sources.csv import read_catalog_csv, read_csv_inferred
+from ratingscope.sources.csv import read_catalog_csv, read_csv_declared, read_csv_inferred
+from ratingscope.sources.tables import PRODUCT_FEED_SCHEMA
 from ratingscope.sources.sinks import nested_object, write_json_document
 
 # Made-up export: quoted commas, doubled quotes, a line break, backslashes, leading zeros.
@@ -30,6 +31,15 @@ def test_catalog_csv_pins_text_columns(spark, scratch):
     assert rows[1]["title"] == "two\nlines" and rows[1]["brand"] == "acme" and rows[1]["categories"] is None
 
 
+def test_declared_schema_csv(spark, scratch):
+    path = os.path.join(scratch, "feed.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(CSV_TEXT)
+    df = read_csv_declared(spark, path, PRODUCT_FEED_SCHEMA)
+    assert df.dtypes[2] == ("price", "double")
+    assert [r["asin"] for r in df.collect()] == ["0000000147", "B0CGVU2SK5"]
+
+
 def test_inferred_csv_types(spark, scratch):
     path = os.path.join(scratch, "r.csv")
     with open(path, "w", encoding="utf-8") as fh:
