@@ -28,7 +28,13 @@ from ratingscope.plans.catalog import LITERAL_COLUMNS, type_catalog_feed
 from ratingscope.plans.reviews import reviewer_rollup
 from ratingscope.session import new_run_dir
 from ratingscope.sources.tables import PRODUCT_FEED_SCHEMA, REVIEWS_SCHEMA, read_table
-from ratingscope.streaming.tables import DEFAULT_BUCKETS, read_or_empty, upsert_by_key, write_batch_partition
+from ratingscope.streaming.tables import (
+    DEFAULT_BUCKETS,
+    latest_by_key,
+    read_or_empty,
+    upsert_by_key,
+    write_batch_partition,
+)
 
 ROLLUP_SCHEMA = (
     "reviewerID string, number_products_rated bigint, avg_ratings double, reviewing_since double, "
@@ -103,26 +109,42 @@ def product_rating_rollup(reviews: DataFrame) -> DataFrame:
     )
 
 
-def stream_reviewer_rollup(spark, source, paths: StreamPaths, max_files_per_trigger=None, buckets=DEFAULT_BUCKETS) -> DataFrame:
-    """Keep the per-reviewer rollup current; returns the output table."""
-    rollup = reviewer_rollup(read_stream(spark, source, REVIEWS_SCHEMA, max_files_per_trigger))
+WRITE_MODES = ("upsert", "changelog")
+
+
+def _keyed_output(spark, rows: DataFrame, paths: StreamPaths, name: str, key: str, schema: str, buckets: int, write_mode: str) -> DataFrame:
+    """Run a keyed streaming aggregation; each batch's changed rows either replace their
+    keys in a bucketed table (``upsert``) or are appended to a change log (``changelog``).
+    Returns the current table."""
+    if write_mode not in WRITE_MODES:
+        raise ValueError(f"write_mode must be one of {WRITE_MODES}")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch, paths.table("rollup"), paths.staging("rollup"), "reviewerID", buckets)
+        upsert_by_key(batch, paths.table(name), paths.staging(name), key, buckets)
 
-    _run(rollup, paths, upsert, "update")
-    return read_or_empty(spark, paths.table("rollup"), ROLLUP_SCHEMA, ("bucket",))
+    def log(batch: DataFrame, batch_id: int) -> None:
+        write_batch_partition(batch, paths.table(name), batch_id)
 
+    _run(rows, paths, upsert if write_mode == "upsert" else log, "update")
+    if write_mode == "upsert":
+        return read_or_empty(spark, paths.table(name), schema, ("bucket",))
+    return latest_by_key(spark, paths.table(name), key, schema)
 
-def stream_product_ratings(spark, source, paths: StreamPaths, max_files_per_trigger=None, buckets=DEFAULT_BUCKETS) -> DataFrame:
-    """Keep per-product rating counts and means current; returns the output table."""
-    ratings = product_rating_rollup(read_stream(spark, source, REVIEWS_SCHEMA, max_files_per_trigger))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch, paths.table("ratings"), paths.staging("ratings"), "asin", buckets)
+def stream_reviewer_rollup(
+    spark, source, paths: StreamPaths, max_files_per_trigger=None, buckets=DEFAULT_BUCKETS, write_mode: str = "upsert"
+) -> DataFrame:
+    """Keep the per-reviewer rollup current; returns the output table."""
+    rollup = reviewer_rollup(read_stream(spark, source, REVIEWS_SCHEMA, max_files_per_trigger))
+    return _keyed_output(spark, rollup, paths, "rollup", "reviewerID", ROLLUP_SCHEMA, buckets, write_mode)
 
-    _run(ratings, paths, upsert, "update")
-    return read_or_empty(spark, paths.table("ratings"), PRODUCT_RATING_SCHEMA, ("bucket",))
+
+def stream_product_ratings(
+    spark, source, paths: StreamPaths, max_files_per_trigger=None, buckets=DEFAULT_BUCKETS, write_mode: str = "upsert"
+) -> DataFrame:
+    """Keep per-product rating counts and means current; returns the output table."""
+    ratings = product_rating_rollup(read_stream(spark, source, REVIEWS_SCHEMA, max_files_per_trigger))
+    return _keyed_output(spark, ratings, paths, "ratings", "asin", PRODUCT_RATING_SCHEMA, buckets, write_mode)
 
 
 def stream_review_quality(spark, source, paths: StreamPaths, max_files_per_trigger=None) -> DataFrame:

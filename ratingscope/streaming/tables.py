@@ -6,6 +6,10 @@
   values.
 * :func:`write_batch_partition` writes a batch's rows into partition ``batch_id=N``
   with dynamic partition overwrite, so a replayed batch replaces its own output.
+* :func:`latest_by_key` reads a change log written that way (each batch's changed rows
+  with their final values) as the current table: the row of the latest batch per key.
+  Writing a change log costs only the changed rows per batch, where an upsert rewrites
+  whole buckets; reading it costs one aggregation over the log.
 """
 
 from __future__ import annotations
@@ -75,6 +79,16 @@ def write_batch_partition(rows: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+def latest_by_key(spark: SparkSession, path: str, key: str, schema: str) -> DataFrame:
+    """The current rows of a change log: per key, the row of its latest batch."""
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    log = spark.read.parquet(path)
+    columns = [c for c in log.columns if c not in (key, "batch_id")]
+    latest = log.groupBy(key).agg(F.max_by(F.struct(*columns), F.col("batch_id")).alias("row"))
+    return latest.select(key, "row.*")
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: str, drop: tuple[str, ...] = ()) -> DataFrame:
     """The table at ``path`` without helper columns, or an empty frame of ``schema``."""
     if table_exists(spark, path):

@@ -40,8 +40,8 @@ def _release(paths, live, upto):
             os.link(p, target)
 
 
-@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
-def test_reviewer_rollup_stream_restarts(spark, scratch, tables):
+@pytest.mark.parametrize("tables,write_mode", [("sf0.01", "upsert"), ("odd", "upsert"), ("odd", "changelog")])
+def test_reviewer_rollup_stream_restarts(spark, scratch, tables, write_mode):
     from conftest import tables_dir
 
     data_dir = tables_dir(tables)
@@ -49,9 +49,9 @@ def test_reviewer_rollup_stream_restarts(spark, scratch, tables):
     out = jobs.StreamPaths(os.path.join(scratch, "out"))
     source = jobs.StreamSource(live)
     _release(paths, live, 2)
-    jobs.stream_reviewer_rollup(spark, source, out, max_files_per_trigger=1, buckets=4)
+    jobs.stream_reviewer_rollup(spark, source, out, max_files_per_trigger=1, buckets=4, write_mode=write_mode)
     _release(paths, live, 5)
-    result = jobs.stream_reviewer_rollup(spark, source, out, max_files_per_trigger=2, buckets=4)
+    result = jobs.stream_reviewer_rollup(spark, source, out, max_files_per_trigger=2, buckets=4, write_mode=write_mode)
     expected = reviewer_rollup(read_table(spark, data_dir, "reviews"))
     assert_same_rows(result.select(*expected.columns).collect(), expected.collect())
 
