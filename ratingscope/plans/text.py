@@ -7,6 +7,7 @@ from Spark's distributed Word2Vec and are learned, so only their shape is fixed.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import Word2VecModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -80,21 +81,19 @@ def run_title_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokenize_titles(read_table(spark, data_dir, "product_text"))
 
 
-def _title_model(spark, data_dir, min_count, partitions):
-    tokens = tokenize_titles(read_table(spark, data_dir, "product_text"))
-    model, vocab = word_vectors(tokens, min_count=min_count, partitions=partitions)
-    return tokens, model, vocab
-
-
 def train_title_vectors(spark: SparkSession, data_dir: str, run: str, min_count: int = 100, partitions: int = 4) -> DataFrame:
     """Train title word vectors; write the vocabulary table and, if any, the model.
 
     The model is saved at ``<run>/model`` so that later jobs embed with the same vectors.
     """
-    _, model, vocab = _title_model(spark, data_dir, min_count, partitions)
-    if model is not None:
-        model.write().save(f"{run}/model")
-    write_table(vocabulary_table(spark, model, vocab), f"{run}/vocabulary")
+    tokens = tokenize_titles(read_table(spark, data_dir, "product_text")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model, vocab = word_vectors(tokens, min_count=min_count, partitions=partitions)
+        if model is not None:
+            model.write().save(f"{run}/model")
+        write_table(vocabulary_table(spark, model, vocab), f"{run}/vocabulary")
+    finally:
+        tokens.unpersist()
     return spark.read.parquet(f"{run}/vocabulary")
 
 
@@ -158,9 +157,13 @@ def run_title_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_word_vectors(spark: SparkSession, data_dir: str, min_count: int = 100, partitions: int = 8) -> DataFrame:
     """Vocabulary, exact occurrence counts and learned vectors over all documents."""
     run = new_run_dir(spark, "document_word_vectors")
-    tokens = tokenize_documents(read_table(spark, data_dir, "documents"))
-    model, vocab = word_vectors(tokens, min_count=min_count, partitions=partitions)
-    write_table(vocabulary_table(spark, model, vocab), f"{run}/vocabulary")
+    # Tokens feed both the exact counts and the training; keep them for the job's length.
+    tokens = tokenize_documents(read_table(spark, data_dir, "documents")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model, vocab = word_vectors(tokens, min_count=min_count, partitions=partitions)
+        write_table(vocabulary_table(spark, model, vocab), f"{run}/vocabulary")
+    finally:
+        tokens.unpersist()
     return spark.read.parquet(f"{run}/vocabulary")
 
 
