@@ -39,7 +39,8 @@ def present_prices(products: DataFrame, key: str = "asin", price: str = "price")
 
 def non_null_count(ids: Column) -> Column:
     """Non-null elements of a list; null when the list is null or that number is 0."""
-    return F.nullif(F.size(F.filter(ids, lambda x: x.isNotNull())), F.lit(0)).cast("bigint")
+    kept = F.when(ids.isNotNull(), F.size(F.filter(ids, lambda x: x.isNotNull())))
+    return F.nullif(kept, F.lit(0)).cast("bigint")
 
 
 def relation_price_table(

@@ -111,9 +111,7 @@ def products_missing_sales_rank(products: DataFrame) -> DataFrame:
 
 def catalog_collection_sizes(products: DataFrame) -> DataFrame:
     """Entry counts of each product's nested columns; null for a null column."""
-    ids = F.aggregate(
-        F.map_values("related"), F.lit(0), lambda acc, ids: acc + F.coalesce(F.size(ids), F.lit(0))
-    )
+    ids = F.aggregate(F.map_values("related"), F.lit(0), lambda acc, ids: acc + F.coalesce(safe_size(ids), F.lit(0)))
     return products.select(
         "asin",
         safe_size(F.col("categories")).alias("n_category_paths"),
