@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from ratingscope.functions.columns import is_missing, nan_to_null, round_half_even
 from ratingscope.functions.literals import parse_category_paths, parse_related_lists
-from ratingscope.operators.correlation import correlation_from_moments, key_moments, moment_aggregates
-from ratingscope.operators.profiling import is_floating, missing_percent, summary_stats
+from ratingscope.operators.correlation import correlation_from_moments, moment_aggregates
+from ratingscope.operators.profiling import is_floating, summary_stats
 from ratingscope.session import new_run_dir, scratch_root
 from ratingscope.sources.sinks import write_json_document, write_table
 from ratingscope.sources.tables import read_table
@@ -45,22 +45,40 @@ def review_profile_by_asin(reviews: DataFrame) -> DataFrame:
     return profile.checkpoint(eager=True)
 
 
+def feed_profile_by_asin(feed: DataFrame) -> DataFrame:
+    """One pass over the feed: per asin (null included) the rows, each column's missing
+    count, the price moments and whether any row is categorised; checkpointed."""
+    columns = feed.columns
+    price = nan_to_null(F.col("price").cast("double"))
+    profile = feed.groupBy(F.col("asin").alias("k")).agg(
+        F.count("*").alias("n_rows"),
+        *[F.count_if(is_missing(F.col(c), is_floating(feed, c))).alias(f"missing_{c}") for c in columns],
+        *moment_aggregates(price, "x"),
+        F.max(F.col("categories").isNotNull()).alias("categorised"),
+    )
+    scratch_root(feed.sparkSession)
+    return profile.checkpoint(eager=True)
+
+
+def _missing_from_profile(profile: DataFrame, columns) -> DataFrame:
+    totals = profile.agg(
+        *[F.try_divide(F.sum(f"missing_{c}").cast("double") * F.lit(100.0), F.sum("n_rows")).alias(c) for c in columns]
+    )
+    return totals.unpivot([], list(columns), "column_name", "percent_missing")
+
+
 def catalog_audit(reviews: DataFrame, feed: DataFrame, categorised_only: bool = True) -> DataFrame:
     """``(question, item, value)`` rows answering the seven audit questions."""
     profile = review_profile_by_asin(reviews)
-    totals = profile.agg(
-        *[
-            F.try_divide(F.sum(f"missing_{c}").cast("double") * F.lit(100.0), F.sum("n_rows")).alias(c)
-            for c in reviews.columns
-        ]
-    )
-    q1 = totals.unpivot([], reviews.columns, "column_name", "percent_missing")
-    q2 = missing_percent(feed)
-    q3 = correlation_from_moments(profile.where(F.col("k").isNotNull()), key_moments(feed, "asin", "price", "x"))
+    feed_profile = feed_profile_by_asin(feed)
+    q1 = _missing_from_profile(profile, reviews.columns)
+    q2 = _missing_from_profile(feed_profile, feed.columns)
+    q3 = correlation_from_moments(profile.where(F.col("k").isNotNull()), feed_profile.where(F.col("k").isNotNull()))
     q4 = summary_stats(feed, "price").unpivot([], ["max", "mean", "median", "min", "std"], "item", "value")
 
     targets = feed.where(F.col("categories").isNotNull()) if categorised_only else feed
-    target_keys = targets.select(F.col("asin").alias("k")).where(F.col("k").isNotNull()).distinct()
+    keyed = feed_profile.where(F.col("k").isNotNull())
+    target_keys = (keyed.where(F.col("categorised")) if categorised_only else keyed).select("k")
 
     paths = targets.select(parse_category_paths(F.col("categories")).alias("p")).where(
         F.col("p.status").isin(*VALID_LITERAL)
