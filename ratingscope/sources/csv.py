@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {
@@ -26,18 +27,54 @@ CSV_OPTIONS = {
 }
 
 
-def read_csv_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
+# Texts that pandas' CSV reader takes as missing by default, in its documented order.
+NA_TOKENS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
+
+def read_csv_inferred(
+    spark: SparkSession, path: str, sampling_ratio: float = 1.0, na_tokens: tuple[str, ...] | None = None
+) -> DataFrame:
     """Read CSV with a header, inferring each column's type from its values.
 
     Integers take the narrowest type holding every value. ``sampling_ratio`` below 1
-    infers from a sample, for large exports.
+    infers from a sample, for large exports. With ``na_tokens`` (e.g. :data:`NA_TOKENS`),
+    text cells equal to one of them read as null, and a text column whose remaining
+    values are all whole numbers (or all numbers) is retyped to ``bigint`` (or
+    ``double``); one aggregation over the file decides.
     """
-    return (
+    df = (
         spark.read.options(**CSV_OPTIONS)
         .option("inferSchema", "true")
         .option("samplingRatio", str(sampling_ratio))
         .csv(path)
     )
+    return df if not na_tokens else retype_after_na(df, na_tokens)
+
+
+def retype_after_na(df: DataFrame, na_tokens) -> DataFrame:
+    """Null out ``na_tokens`` in text columns, then retype the all-numeric ones."""
+    tokens = list(na_tokens)
+    text = [c for c, t in df.dtypes if t == "string"]
+    cleaned = df.select(
+        *[F.when(~F.col(c).isin(tokens), F.col(c)).alias(c) if c in text else F.col(c) for c in df.columns]
+    )
+    if not text:
+        return cleaned
+    checks = cleaned.agg(
+        *[F.count_if(F.col(c).isNotNull() & F.col(c).try_cast("bigint").isNull()).alias(f"{c}__long") for c in text],
+        *[F.count_if(F.col(c).isNotNull() & F.col(c).try_cast("double").isNull()).alias(f"{c}__double") for c in text],
+    ).first()
+
+    def typed(c):
+        if c in text and checks[f"{c}__long"] == 0:
+            return F.col(c).try_cast("bigint").alias(c)
+        if c in text and checks[f"{c}__double"] == 0:
+            return F.col(c).try_cast("double").alias(c)
+        return F.col(c)
+    return cleaned.select(*[typed(c) for c in cleaned.columns])
 
 
 def pinned_schema(inferred: T.StructType, pinned: Mapping[str, T.DataType]) -> T.StructType:

@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import types as T
 
-from ratingscope.sources.csv import read_catalog_csv, read_csv_declared, read_csv_inferred
+from ratingscope.sources.csv import NA_TOKENS, read_catalog_csv, read_csv_declared, read_csv_inferred
 from ratingscope.sources.tables import PRODUCT_FEED_SCHEMA
 from ratingscope.sources.sinks import nested_object, write_json_document
 
@@ -31,6 +31,19 @@ def test_catalog_csv_pins_text_columns(spark, scratch):
     assert rows[1]["title"] == "two\nlines" and rows[1]["brand"] == "acme" and rows[1]["categories"] is None
 
 
+def test_na_tokens_read_as_null_and_columns_retype(spark, scratch):
+    path = os.path.join(scratch, "na.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("id,score,votes,note\n0012,N/A,3,NA\n0013,4.5,NULL,ok\n0014,2,n/a,\n")
+    plain = read_csv_inferred(spark, path)
+    assert dict(plain.dtypes)["score"] == "string"
+    df = read_csv_inferred(spark, path, na_tokens=NA_TOKENS)
+    assert dict(df.dtypes) == {"id": "int", "score": "double", "votes": "bigint", "note": "string"}
+    rows = df.orderBy("id").collect()
+    assert [r["score"] for r in rows] == [None, 4.5, 2.0] and [r["votes"] for r in rows] == [3, None, None]
+    assert [r["note"] for r in rows] == [None, "ok", None]
+
+
 def test_declared_schema_csv(spark, scratch):
     path = os.path.join(scratch, "feed.csv")
     with open(path, "w", encoding="utf-8") as fh:
