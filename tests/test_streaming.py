@@ -96,3 +96,22 @@ def test_product_rating_stream_restarts(spark, scratch, odd):
     got = jobs.stream_product_ratings(spark, source, out, max_files_per_trigger=1, buckets=3)
     expected = jobs.product_rating_rollup(read_table(spark, odd, "reviews"))
     assert_same_rows(got.select(*expected.columns).collect(), expected.collect())
+
+
+def test_upsert_is_idempotent_and_replaces_by_key(spark, scratch):
+    from ratingscope.streaming.tables import latest_by_key, upsert_by_key, write_batch_partition
+
+    table, staging = os.path.join(scratch, "t"), os.path.join(scratch, "s")
+    first = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "k string, v bigint")
+    upsert_by_key(first, table, staging, "k", buckets=2)
+    upsert_by_key(first, table, staging, "k", buckets=2)
+    upsert_by_key(spark.createDataFrame([("b", 20), ("d", 4)], "k string, v bigint"), table, staging, "k", buckets=2)
+    got = sorted(tuple(r) for r in spark.read.parquet(table).select("k", "v").collect())
+    assert got == [("a", 1), ("b", 20), ("c", 3), ("d", 4)]
+
+    log = os.path.join(scratch, "log")
+    write_batch_partition(first, log, 0)
+    write_batch_partition(spark.createDataFrame([("b", 20)], "k string, v bigint"), log, 1)
+    write_batch_partition(spark.createDataFrame([("b", 20)], "k string, v bigint"), log, 1)
+    current = sorted(tuple(r) for r in latest_by_key(spark, log, "k", "k string, v bigint").collect())
+    assert current == [("a", 1), ("b", 20), ("c", 3)]
