@@ -78,3 +78,13 @@ def test_correlation_reads_inputs_only_while_storing_key_moments(spark, sf001):
     r, p = read_table(spark, sf001, "reviews"), read_table(spark, sf001, "products")
     df = linkage.price_rating_correlation(r, p)
     assert _scans_of(df, "reviews") == 0 and _scans_of(df, "products") == 0
+
+
+def test_exact_quartiles_use_no_whole_column_buffer(spark, sf001):
+    from ratingscope.operators.profiling import describe, summary_stats
+
+    r = read_table(spark, sf001, "reviews")
+    for df in (describe(reviews.parse_review_fields(r), ["overall", "review_year"]), summary_stats(r, "overall")):
+        plan = df._jdf.queryExecution().optimizedPlan().toString().lower()
+        assert "percentile_approx" in plan
+        assert "percentile(" not in plan and "median(" not in plan
