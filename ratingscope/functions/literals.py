@@ -42,10 +42,21 @@ INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
 _SEQUENCES = (list, tuple)
 
 
+def _joined_surrogates(value):
+    """``value`` with escaped surrogate pairs as one character; a lone surrogate is a ValueError."""
+    if isinstance(value, str):
+        return value if value.isascii() else value.encode("utf-16", "surrogatepass").decode("utf-16")
+    if isinstance(value, dict):
+        return {_joined_surrogates(k): _joined_surrogates(v) for k, v in value.items()}
+    if isinstance(value, _SEQUENCES):
+        return [_joined_surrogates(v) for v in value]
+    return value
+
+
 def literal_value(text: str):
-    """``(True, value)`` for a valid Python literal, else ``(False, None)``."""
+    """``(True, value)`` for a valid Python literal, else ``(False, None)``; tuples come as lists."""
     try:
-        return True, ast.literal_eval(text)
+        return True, _joined_surrogates(ast.literal_eval(text))
     except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError):
         return False, None
 
@@ -172,13 +183,14 @@ _parse_related_lists = F.pandas_udf(_related_lists_batch, _parsed(_RELATED_ENTRI
 
 
 # Plain literal grammar, as Java regular expressions (W: whitespace both parsers skip).
+# Repeats are possessive: they never back off, so long lists don't deepen the matcher's stack.
 _W = r"[ \t\n]*"
 _S = r"""(?:'[^'"\\\x00-\x1f]*'|"[^'"\\\x00-\x1f]*")"""
-_STRINGS = rf"\[{_W}(?:{_S}(?:{_W},{_W}{_S})*)?{_W}\]"
+_STRINGS = rf"\[{_W}(?:{_S}(?:{_W},{_W}{_S})*+)?{_W}\]"
 _INT = r"-?[0-9]{1,9}"
-PLAIN_PATHS = rf"^[ \t]*\[{_W}(?:{_STRINGS}(?:{_W},{_W}{_STRINGS})*)?{_W}\]{_W}$"
-PLAIN_RANKS = rf"^[ \t]*\{{{_W}(?:{_S}{_W}:{_W}{_INT}(?:{_W},{_W}{_S}{_W}:{_W}{_INT})*)?{_W}\}}{_W}$"
-PLAIN_RELATED = rf"^[ \t]*\{{{_W}(?:{_S}{_W}:{_W}{_STRINGS}(?:{_W},{_W}{_S}{_W}:{_W}{_STRINGS})*)?{_W}\}}{_W}$"
+PLAIN_PATHS = rf"^[ \t]*\[{_W}(?:{_STRINGS}(?:{_W},{_W}{_STRINGS})*+)?{_W}\]{_W}$"
+PLAIN_RANKS = rf"^[ \t]*\{{{_W}(?:{_S}{_W}:{_W}{_INT}(?:{_W},{_W}{_S}{_W}:{_W}{_INT})*+)?{_W}\}}{_W}$"
+PLAIN_RELATED = rf"^[ \t]*\{{{_W}(?:{_S}{_W}:{_W}{_STRINGS}(?:{_W},{_W}{_S}{_W}:{_W}{_STRINGS})*+)?{_W}\}}{_W}$"
 _KEY = r"""(['"][^'"\\\x00-\x1f]*['"])[ \t\n]*:"""
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_HOT_SHARE = 0.01
+NULL_KEY_SALTS = 1 << 16
 
 
 def hot_keys(df: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
@@ -34,21 +35,30 @@ def skew_join(
     per_key: DataFrame,
     key: str,
     how: str = "inner",
-    hot_share: float = DEFAULT_HOT_SHARE,
+    hot_share: float | None = None,
 ) -> DataFrame:
     """``big.join(per_key, key, how)`` with hot keys of ``big`` salted.
 
     ``per_key`` must hold at most one row per key. ``how`` is one of ``inner``, ``left``,
     ``left_semi`` or ``left_anti`` (the big side is kept whole in each). A row's salt is a
-    hash of its own values, so retried tasks route rows the same way.
+    hash of its own values, so retried tasks route rows the same way. Null keys match
+    nothing and are spread by that hash too. Unless ``hot_share`` is given, a key is hot if it
+    fills a shuffle partition of average size, or holds 1% of the rows.
     """
+    if hot_share is None:
+        hot_share = min(DEFAULT_HOT_SHARE, 1 / int(big.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     hot = F.broadcast(hot_keys(big, key, hot_share))
     # Map columns cannot be hashed; every other column takes part in the row's salt.
     hashable = [c for c, t in big.dtypes if "map<" not in t]
     row_hash = F.xxhash64(*[F.col(c) for c in hashable])
     salted_big = (
         big.join(hot, key, "left")
-        .withColumn("_salt", F.when(F.col("salts").isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col("salts"))))
+        .withColumn(
+            "_salt",
+            F.when(F.col(key).isNull(), F.pmod(row_hash, F.lit(NULL_KEY_SALTS)))
+            .when(F.col("salts").isNull(), F.lit(0))
+            .otherwise(F.pmod(row_hash, F.col("salts"))),
+        )
         .drop("salts")
     )
     replicated = (

@@ -45,9 +45,14 @@ def price_rating_correlation(reviews: DataFrame, products: DataFrame) -> DataFra
 def dangling_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Review rows whose asin is null or names no catalog product, unchanged.
 
-    Hot products are salted so their reviews spread over several anti-join tasks.
+    The dangling ids are found from the key columns first and stored. Few ids dangle as a
+    rule, and the planner then broadcasts them instead of shuffling whole reviews.
     """
-    return skew_join(reviews, products.select("asin"), "asin", "left_anti").select(*reviews.columns)
+    ids = reviews.select("asin").where(F.col("asin").isNotNull()).distinct()
+    path = new_run_dir(reviews.sparkSession, "dangling_review_ids")
+    ids.join(products.select("asin"), "asin", "left_anti").withColumn("_dangles", F.lit(True)).write.parquet(path)
+    dangling = reviews.sparkSession.read.schema("asin string, _dangles boolean").parquet(path)
+    return reviews.join(dangling, "asin", "left").where("asin IS NULL OR _dangles").select(*reviews.columns)
 
 
 def dangling_related_ids(products: DataFrame) -> DataFrame:

@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from ratingscope.functions.columns import space_tokens
 from ratingscope.operators.models import fit_word_vectors, token_counts
 from ratingscope.operators.vectors import cosine_top_k
-from ratingscope.session import new_run_dir
+from ratingscope.session import new_run_dir, scratch_root
 from ratingscope.sources.sinks import write_json_document, write_table
-from ratingscope.sources.tables import read_table
+from ratingscope.sources.tables import read_table, table_path
+from ratingscope.streaming.tables import is_complete
 
+TOKENS_PER_TASK = 1_000_000
 SYNONYM_QUERIES = ("piano", "rice", "laptop")
 VOCABULARY_SCHEMA = "word string, occurrences bigint, vector array<double>"
 
@@ -34,15 +36,18 @@ def tokenize_documents(documents: DataFrame) -> DataFrame:
     return documents.where(F.col("text").isNotNull()).select("doc_id", space_tokens(F.col("text")).alias("tokens"))
 
 
-def word_vectors(tokens: DataFrame, min_count: int = 100, partitions: int = 4, **params):
-    """Fit word vectors unless the vocabulary is empty.
+def word_vectors(tokens: DataFrame, min_count: int = 100, partitions: int | None = None, **params):
+    """Fit word vectors unless the vocabulary is empty, in a task per million tokens by default.
 
     Returns ``(model_or_None, vocabulary)`` where ``vocabulary`` is ``(word, occurrences)``
     of the tokens occurring at least ``min_count`` times.
     """
-    vocab = token_counts(tokens).where(F.col("occurrences") >= min_count)
+    vocab = token_counts(tokens).where(F.col("occurrences") >= min_count).checkpoint()
     if vocab.limit(1).count() == 0:
         return None, vocab
+    if partitions is None:
+        total = tokens.agg(F.sum(F.size("tokens"))).first()[0]
+        partitions = -(-total // TOKENS_PER_TASK)
     model = fit_word_vectors(tokens, min_count=min_count, partitions=partitions, **params)
     return model, vocab
 
@@ -81,7 +86,7 @@ def run_title_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokenize_titles(read_table(spark, data_dir, "product_text"))
 
 
-def train_title_vectors(spark: SparkSession, data_dir: str, run: str, min_count: int = 100, partitions: int = 4) -> DataFrame:
+def train_title_vectors(spark: SparkSession, data_dir: str, run: str, min_count: int = 100, partitions: int | None = None) -> DataFrame:
     """Train title word vectors; write the vocabulary table and, if any, the model.
 
     The model is saved at ``<run>/model`` so that later jobs embed with the same vectors.
@@ -103,24 +108,37 @@ def saved_title_model(spark: SparkSession, run: str):
     return None if vocabulary.limit(1).count() == 0 else Word2VecModel.load(f"{run}/model")
 
 
-def word2vec_vocabulary(spark: SparkSession, data_dir: str, min_count: int = 100, partitions: int = 4) -> DataFrame:
-    """Train title word vectors; keep the model beside the vocabulary table."""
-    return train_title_vectors(spark, data_dir, new_run_dir(spark, "word2vec_vocabulary"), min_count, partitions)
+def shared_title_vectors(spark: SparkSession, data_dir: str, min_count: int = 100, partitions: int | None = None) -> str:
+    """The folder with the title vectors of this table and these settings, trained only once.
+
+    A note under the checkpoint folder, named for the table's files and the settings, leads
+    to the folder of the run that trained them; a changed table has another name.
+    """
+    files = spark.read.format("binaryFile").load(table_path(data_dir, "product_text"))
+    state = files.agg(F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)"))).first()[0]
+    note = f"{scratch_root(spark)}/ratingscope/title-vectors/{state}-{min_count}-{partitions}"
+    if not is_complete(spark, note):
+        run = new_run_dir(spark, "title_vectors")
+        train_title_vectors(spark, data_dir, run, min_count, partitions)
+        spark.range(1).select(F.lit(run).alias("run")).write.mode("append").parquet(note)
+    return spark.read.parquet(note).agg(F.min("run")).first()[0]
+
+
+def word2vec_vocabulary(spark: SparkSession, data_dir: str, min_count: int = 100, partitions: int | None = None) -> DataFrame:
+    """Title word vectors; the model lies beside the vocabulary table."""
+    return spark.read.parquet(f"{shared_title_vectors(spark, data_dir, min_count, partitions)}/vocabulary")
 
 
 def run_word2vec_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return word2vec_vocabulary(spark, data_dir)
 
 
-def title_embeddings(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+def title_embeddings(spark: SparkSession, data_dir: str, run: str | None = None, min_count: int = 100) -> DataFrame:
     """Embed every processed title with the vectors trained in ``run``.
 
-    Without ``run``, the vectors are trained first (as :func:`word2vec_vocabulary` does)
-    and the saved model is loaded back.
+    Without ``run``, these are the vectors that :func:`word2vec_vocabulary` returns.
     """
-    if run is None:
-        run = new_run_dir(spark, "title_embeddings")
-        train_title_vectors(spark, data_dir, run)
+    run = run or shared_title_vectors(spark, data_dir, min_count)
     tokens = tokenize_titles(read_table(spark, data_dir, "product_text"))
     return embed_tokens(spark, saved_title_model(spark, run), tokens, "asin")
 
@@ -143,7 +161,7 @@ def title_synonyms(spark: SparkSession, data_dir: str, queries=SYNONYM_QUERIES,
         pairs = (
             stored.where(F.col("query") == q)
             .agg(F.array_sort(F.collect_list(F.struct("rank", "word", "similarity"))).alias("s"))
-            .select(F.transform("s", lambda e: F.array(e["word"], e["similarity"].cast("string"))).alias(f"word_{i}_synonyms"))
+            .select(F.transform("s", lambda e: F.struct(e["word"], e["similarity"])).alias(f"word_{i}_synonyms"))
         )
         record = record.crossJoin(pairs)
     write_json_document(record.select(F.struct(*record.columns).alias("r")), "r", f"{run}/record.json")
@@ -154,7 +172,7 @@ def run_title_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     return title_synonyms(spark, data_dir)
 
 
-def document_word_vectors(spark: SparkSession, data_dir: str, min_count: int = 100, partitions: int = 8) -> DataFrame:
+def document_word_vectors(spark: SparkSession, data_dir: str, min_count: int = 100, partitions: int | None = None) -> DataFrame:
     """Vocabulary, exact occurrence counts and learned vectors over all documents."""
     run = new_run_dir(spark, "document_word_vectors")
     # Tokens feed both the exact counts and the training; keep them for the job's length.

@@ -67,15 +67,22 @@ class StreamPaths:
 
 @dataclass(frozen=True)
 class StreamSource:
-    """Parquet files of one table: a folder and a file-name pattern within it."""
+    """Parquet files of one table: a folder, or a path with wildcards, and a file-name pattern."""
 
     folder: str
     pattern: str = "*.parquet"
 
 
 def table_source(data_dir: str, name: str) -> StreamSource:
-    """The single Parquet file of table ``name`` in ``data_dir``, as a stream source."""
-    return StreamSource(data_dir.rstrip("/"), f"{name}.parquet")
+    """Table ``name`` of ``data_dir`` as a stream source, be it one file or a folder of part files.
+
+    File streams take a path to a single file only if it has a wildcard, hence the brackets.
+    """
+    return StreamSource(f"{data_dir.rstrip('/')}/[{name[0]}]{name[1:]}.parquet")
+
+
+#: Files that one batch takes unless told otherwise, so that a large backlog comes in pieces.
+DEFAULT_FILES_PER_BATCH = 1_000
 
 
 def read_stream(spark: SparkSession, source: StreamSource, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -84,9 +91,8 @@ def read_stream(spark: SparkSession, source: StreamSource, schema: str, max_file
         spark.readStream.schema(schema)
         .option("latestFirst", "false")
         .option("pathGlobFilter", source.pattern)
+        .option("maxFilesPerTrigger", max_files_per_trigger or DEFAULT_FILES_PER_BATCH)
     )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source.folder)
 
 
@@ -120,7 +126,7 @@ def _keyed_output(spark, rows: DataFrame, paths: StreamPaths, name: str, key: st
         raise ValueError(f"write_mode must be one of {WRITE_MODES}")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch, paths.table(name), paths.staging(name), key, buckets)
+        upsert_by_key(batch, paths.table(name), f"{paths.staging(name)}/{batch_id}", key, buckets)
 
     def log(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(batch, paths.table(name), batch_id)

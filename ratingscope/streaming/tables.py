@@ -14,19 +14,24 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 64
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+    return path_exists(spark, path)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` ended well."""
+    return path_exists(spark, f"{path}/_SUCCESS")
 
 
 def bucket_of(key: str, buckets: int):
@@ -36,17 +41,34 @@ def bucket_of(key: str, buckets: int):
 def upsert_by_key(changed: DataFrame, table_path: str, staging_path: str, key: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Make ``table_path`` hold ``changed``'s rows for their keys, other keys untouched.
 
-    The merged contents of the touched buckets are first written to ``staging_path``
-    (the table cannot be read and overwritten in one job), then swapped in by dynamic
-    partition overwrite of those buckets only. The batch is persisted while it is used
+    The merged contents of the touched buckets are first written to ``staging_path``, which
+    belongs to this batch alone (the table cannot be read and overwritten in one job), then
+    swapped in by dynamic partition overwrite of those buckets only. A swap that was
+    interrupted may have left buckets out of the table, so a replayed batch whose staging
+    copy is complete only swaps it in again. The batch is persisted while it is used
     twice, so the stateful plan behind it runs once.
     """
     spark = changed.sparkSession
+    if not is_complete(spark, staging_path) and not _stage(changed, table_path, staging_path, key, buckets):
+        return
+    (
+        spark.read.parquet(staging_path)
+        .repartition("bucket")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(table_path)
+    )
+
+
+def _stage(changed: DataFrame, table_path: str, staging_path: str, key: str, buckets: int) -> bool:
+    """Write the touched buckets' new contents; false if the batch has no rows."""
+    spark = changed.sparkSession
     rows = changed.withColumn("bucket", bucket_of(key, buckets)).persist()
     try:
         touched = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
         if not touched:
-            return
+            return False
         if table_exists(spark, table_path):
             kept = (
                 spark.read.parquet(table_path)
@@ -57,15 +79,9 @@ def upsert_by_key(changed: DataFrame, table_path: str, staging_path: str, key: s
         else:
             merged = rows
         merged.write.mode("overwrite").parquet(staging_path)
+        return True
     finally:
         rows.unpersist()
-    (
-        spark.read.parquet(staging_path)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table_path)
-    )
 
 
 def write_batch_partition(rows: DataFrame, path: str, batch_id: int) -> None:

@@ -87,3 +87,17 @@ def test_jvm_fast_path_equals_python_parsing(spark, odd):
         L._entries_to_map(L._parse_related_lists(F.col("related"))),
     ).collect()
     assert [tuple(r) for r in fast] == [tuple(r) for r in slow]
+
+
+def test_long_lists_and_surrogates(spark):
+    """Cells are made up for the test."""
+    ids = [f"B{n:09d}" for n in range(50_000)]
+    high, low = "\\u" + "d83d", "\\u" + "de00"
+    cells = [str({"also_viewed": ids}), f"{{'also_viewed': ['{high}{low}']}}", f"{{'also_viewed': ['{high}']}}"]
+    rows = spark.createDataFrame([(n, cell) for n, cell in enumerate(cells)], "n int, cell string")
+    found = rows.select("n", L.parse_related_lists(F.col("cell")).alias("p")).orderBy("n").collect()
+    assert found[0]["p"]["value"] == {"also_viewed": ids}
+    assert found[1]["p"]["value"] == {"also_viewed": ["\U0001f600"]}
+    assert found[2]["p"]["value"] is None and found[2]["p"]["status"] == "bad"
+    path = spark.createDataFrame([(str([["Books"] * 5_000] * 3),)], "cell string")
+    assert len(path.select(L.parse_category_paths(F.col("cell"))["value"].alias("v")).first()["v"][2]) == 5_000

@@ -1,6 +1,7 @@
 """Streaming jobs read several batches, survive a restart, and end equal to the batch jobs."""
 
 import os
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +12,7 @@ from ratingscope.plans.linkage import dangling_reviews
 from ratingscope.plans.reviews import reviewer_rollup
 from ratingscope.sources.tables import read_table
 from ratingscope.streaming import jobs
+from ratingscope.streaming.tables import upsert_by_key
 
 
 def _split(src_file: str, folder: str, parts: int) -> list[str]:
@@ -105,7 +107,7 @@ def test_upsert_is_idempotent_and_replaces_by_key(spark, scratch):
     first = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "k string, v bigint")
     upsert_by_key(first, table, staging, "k", buckets=2)
     upsert_by_key(first, table, staging, "k", buckets=2)
-    upsert_by_key(spark.createDataFrame([("b", 20), ("d", 4)], "k string, v bigint"), table, staging, "k", buckets=2)
+    upsert_by_key(spark.createDataFrame([("b", 20), ("d", 4)], "k string, v bigint"), table, f"{staging}-next", "k", buckets=2)
     got = sorted(tuple(r) for r in spark.read.parquet(table).select("k", "v").collect())
     assert got == [("a", 1), ("b", 20), ("c", 3), ("d", 4)]
 
@@ -115,3 +117,36 @@ def test_upsert_is_idempotent_and_replaces_by_key(spark, scratch):
     write_batch_partition(spark.createDataFrame([("b", 20)], "k string, v bigint"), log, 1)
     current = sorted(tuple(r) for r in latest_by_key(spark, log, "k", "k string, v bigint").collect())
     assert current == [("a", 1), ("b", 20), ("c", 3)]
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_registered_streams_read_files_and_folders(spark, scratch, sf001, parts):
+    for name in ("reviews", "product_feed", "products"):
+        rows = spark.read.parquet(f"{sf001}/{name}.parquet")
+        if parts > 1:
+            rows.repartition(parts).write.parquet(f"{scratch}/{name}.parquet")
+        else:
+            shutil.copyfile(f"{sf001}/{name}.parquet", f"{scratch}/{name}.parquet")
+    reviews = read_table(spark, sf001, "reviews")
+    rollup = reviewer_rollup(reviews)
+    assert_same_rows(jobs.run_reviewer_rollup_incremental(spark, scratch).select(*rollup.columns).collect(), rollup.collect())
+    ratings = jobs.product_rating_rollup(reviews)
+    assert_same_rows(jobs.run_product_rating_incremental(spark, scratch).select(*ratings.columns).collect(), ratings.collect())
+    dangling = dangling_reviews(reviews, read_table(spark, sf001, "products"))
+    assert jobs.run_dangling_review_monitor(spark, scratch).count() == dangling.count() > 0
+    assert jobs.run_review_quality_monitor(spark, scratch).first()["rows_seen"] == reviews.count()
+    feed = read_table(spark, sf001, "product_feed")
+    assert jobs.run_catalog_feed_stream_ingest(spark, scratch).count() == feed.select("asin").distinct().count()
+
+
+def test_upsert_replay_completes_an_interrupted_swap(spark, scratch):
+    """The swap removed a bucket and stopped; the replayed batch brings all its keys back."""
+    table, staging = f"{scratch}/table", f"{scratch}/staging"
+    rows = lambda value, keys: spark.createDataFrame([(key, value) for key in keys], "key string, value int")
+    upsert_by_key(rows(1, "abcdef"), table, f"{staging}/0", "key", 2)
+    upsert_by_key(rows(2, "a"), table, f"{staging}/1", "key", 2)
+    bucket = spark.read.parquet(f"{staging}/1").first()["bucket"]
+    os.rename(f"{table}/bucket={bucket}", f"{scratch}/lost")
+    upsert_by_key(rows(2, "a"), table, f"{staging}/1", "key", 2)
+    found = {row["key"]: row["value"] for row in spark.read.parquet(table).collect()}
+    assert found == {"a": 2, **dict.fromkeys("bcdef", 1)}
