@@ -5,8 +5,8 @@ documents hold them, and a randomised singular value decomposition of weighted p
 computed over the executors, gives each word a short vector. Stretches of every document
 are summed up in that space and compared with the benchmark's passages by cosine.
 Candidates are then checked on the words themselves: enough of the passage's words must
-stand in the document in the same order, and so must enough of its rarest words, which
-carry the answer.
+stand in the document in the same order, and so must enough of the rarer half of its words,
+which carries the answer.
 
 The decomposition is fitted on a bounded sample of documents; word frequencies and the
 search cover every word of every document. The benchmark is taken in blocks, so that what
@@ -15,6 +15,7 @@ each task holds is bounded. Documents are never shuffled.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -37,7 +38,7 @@ STEP = 4
 LEAST_COSINE = 0.6
 LEAST_IN_ORDER = 0.6
 LEAST_ANSWER = 0.6
-ANSWER_WORDS = 5
+ANSWER_PART = 0.5
 BATCH_WORDS = 1 << 16
 
 
@@ -155,7 +156,8 @@ def _searcher(passages: Passages, rarity: np.ndarray, vectors: np.ndarray):
     targets = np.array([vectors[words].sum(axis=0) for words in passages.words], np.float32)
     targets /= np.maximum(np.linalg.norm(targets, axis=1, keepdims=True), 1e-9)
     stretch_of = np.array(STRETCHES)[np.searchsorted(STRETCHES, lengths)]
-    answers = [set(sorted(set(words.tolist()), key=lambda word: (-rarity[word], word))[:ANSWER_WORDS]) for words in passages.words]
+    by_rarity = [sorted(set(words.tolist()), key=lambda word: (-rarity[word], word)) for words in passages.words]
+    answers = [set(words[: math.ceil(len(words) * ANSWER_PART)]) for words in by_rarity]
 
     def candidates(words: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
         """``(begin, end, passage, cosine)`` of stretches near a passage."""
@@ -216,7 +218,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, block_items: int = BL
     """``(doc_id, item_id, in_order, answered, cosine)`` per document and benchmark item found in it.
 
     ``in_order`` is the share of the item's words that stand in the document in order,
-    ``answered`` that of its rarest words. Items of over 64 words are found by any of their
+    ``answered`` that of the rarer half of its words. Items of over 64 words are found by any of their
     parts. Null and empty texts and items match nothing; rows that share an id share their
     findings; an empty table or benchmark gives no rows. Other columns are ignored.
     """

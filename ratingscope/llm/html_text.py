@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ratingscope.llm.storage import read_documents
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN = set("head script style template noscript svg math iframe object audio video canvas datalist textarea".split())
+UNSEEN = set("head title script style template noscript svg math iframe object audio video canvas datalist textarea".split())
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure".split())
 BLOCKS = SPACED | set(
     "html body div section article aside nav header footer main address li dt dd tr td th caption form fieldset "
