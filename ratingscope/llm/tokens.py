@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import struct
 
 from tokenizers import Tokenizer
@@ -18,8 +19,8 @@ END_ID = 0
 KEPT_WORDS = 600_000
 #: Letters up to here are letters in every version of Unicode.
 LAST_PLAIN_LETTER = "\u024f"
-#: Marks that end many words and are pieces of their own after a letter.
-STOPS = (".", ",")
+#: A run of these after a letter is a piece of its own; an apostrophe may begin a contraction.
+MARKS = string.punctuation.replace("'", "")
 #: A space that follows white space belongs to a run that the tokenizer splits by other rules.
 SPACE_RUN = re.compile(r"\s ")
 WORD_BOUNDARY = re.compile(r"(?<=\S)(?= )")
@@ -63,13 +64,15 @@ class TextEncoder:
         if len(self.ids) + 2 * len(new) > self.kept_words:
             self.ids.clear()
             new = list(words)
-        self._any([mark for mark in STOPS if mark not in self.ids])
         others = []
         for word in new:
-            stem = word[:-1] if word[-1:] in STOPS else word
+            stem = word.rstrip(MARKS)
             letters = stem[1:] if stem[:1] == " " else stem
             if letters.isalpha() and max(letters) <= LAST_PLAIN_LETTER:
-                self.ids[word] = self._letters(stem) + (self.ids[word[-1]] if stem != word else b"")
+                marks = word[len(stem) :]
+                if marks and marks not in self.ids:
+                    self._any([marks])
+                self.ids[word] = self._letters(stem) + (self.ids[marks] if marks else b"")
             else:
                 others.append(word)
         self._any(others)
