@@ -2,7 +2,8 @@
 
 ``percentile`` and ``median`` keep every value of a group in one aggregation buffer,
 so on a large table one task receives the whole column. :func:`exact_quantiles`
-instead selects the order statistics in two distributed passes:
+instead selects the order statistics in two distributed passes, each of which stores its
+small result in the shared folder:
 
 1. ``percentile_approx`` (a bounded-size sketch, merged map-side) gives, per group and
    probability, a bracket ``[lo, hi]`` that must contain the wanted order statistics;
@@ -22,9 +23,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratingscope.session import new_run_dir
+from ratingscope.sources.sinks import write_table
+
 DEFAULT_ACCURACY = 10_000
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def exact_quantiles(
     values: DataFrame,
     group_col: str,
@@ -51,6 +60,7 @@ def exact_quantiles(
     )
     lo_ps = [max(p - delta, 0.0) for p in probs]
     hi_ps = [min(p + delta, 1.0) for p in probs]
+    run = new_run_dir(values.sparkSession, "quantiles")
     stats = v.groupBy("g").agg(
         F.count("*").alias("n"),
         F.min("v").alias("vmin"),
@@ -58,6 +68,7 @@ def exact_quantiles(
         F.percentile_approx("v", lo_ps + hi_ps, accuracy).alias("cuts"),
         *extra_aggregates,
     )
+    stats = _stored(stats, f"{run}/stats")
     # A sketch answer at p -/+ delta is off by at most n/accuracy = delta*n/10 ranks, so for
     # n > 4/delta it lies more than 2 ranks outside the wanted positions. Smaller groups
     # bracket their whole range, which holds at most that many values.
@@ -78,6 +89,7 @@ def exact_quantiles(
     hist = tagged.groupBy("g", F.when(any_inside, F.col("v")).alias("k")).agg(
         F.count("*").alias("c"), *[F.count_if(F.col("v") < F.col(f"lo{i}")).alias(f"b{i}") for i in range(m)]
     )
+    hist = _stored(hist, f"{run}/histogram")
     # Long form per (group, probability): bracket bounds and the count below the bracket.
     per_p = F.explode(
         F.array(

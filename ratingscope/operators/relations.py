@@ -37,10 +37,12 @@ def present_prices(products: DataFrame, key: str = "asin", price: str = "price")
     )
 
 
-def non_null_count(ids: Column) -> Column:
-    """Non-null elements of a list; null when the list is null or that number is 0."""
-    kept = F.when(ids.isNotNull(), F.size(F.filter(ids, lambda x: x.isNotNull())))
-    return F.nullif(kept, F.lit(0)).cast("bigint")
+def reference_measures() -> list[Column]:
+    """Of rows ``(ref, ref_price)``: how many ids there are (null if none) and their mean price."""
+    return [
+        F.nullif(F.count("ref"), F.lit(0)).alias("count"),
+        F.avg(nan_to_null(F.col("ref_price"))).alias("meanPrice"),
+    ]
 
 
 def relation_price_table(
@@ -54,30 +56,34 @@ def relation_price_table(
 
     ``count`` counts non-null ids, repeats and uncatalogued ids included (null if 0).
     ``meanPrice`` averages the present prices of referenced catalog products, one term per
-    occurrence. Referenced prices are joined after exploding only non-null ids, and the
-    mean is aggregated per (product, relation) before it meets the product rows again.
+    occurrence. Empty lists keep a row through the outer explode, so one join serves both.
     """
-    lists = (
-        products.select(F.col(key).alias("asin"), F.explode(related).alias("relation", "ids"))
-        .where(F.col("asin").isNotNull() & F.col("relation").isin(list(relations)))
+    lists = products.select(F.col(key).alias("asin"), F.explode(related).alias("relation", "ids")).where(
+        F.col("asin").isNotNull() & F.col("relation").isin(list(relations))
     )
-    counts = lists.select("asin", "relation", non_null_count(F.col("ids")).alias("count"))
-    refs = lists.select("asin", "relation", F.explode(F.filter("ids", lambda x: x.isNotNull())).alias("ref"))
-    means = skew_join(refs, present_prices(products, key, price), "ref").groupBy("asin", "relation").agg(
-        F.avg("ref_price").alias("meanPrice")
+    refs = lists.select("asin", "relation", F.explode_outer("ids").alias("ref"))
+    return skew_join(refs, present_prices(products, key, price), "ref", "left").groupBy("asin", "relation").agg(
+        *reference_measures()
     )
-    return counts.join(means, ["asin", "relation"], "left")
+
+
+def referenced_prices(
+    products: DataFrame, relation: str = "also_viewed", key: str = "asin", related: str = "related", price: str = "price"
+) -> DataFrame:
+    """``(asin, position, ref, ref_price)``: one row per element of the relation's list.
+
+    A product whose list is null or empty keeps one row, with nulls. ``ref_price`` is the
+    referenced product's price as stored, null when the catalog has no such product.
+    """
+    refs = products.select(F.col(key).alias("asin"), F.posexplode_outer(F.col(related)[relation]).alias("position", "ref"))
+    prices = products.select(F.col(key).alias("ref"), F.col(price).cast("double").alias("ref_price"))
+    found = skew_join(refs, prices.where("ref IS NOT NULL AND ref_price IS NOT NULL"), "ref", "left")
+    return found.select("asin", "position", "ref", "ref_price")
 
 
 def single_relation_price_table(
     products: DataFrame, relation: str = "also_viewed", key: str = "asin", related: str = "related", price: str = "price"
 ) -> DataFrame:
     """``(asin, count, meanPrice)`` for one relation, one row per non-null product key."""
-    base = products.select(F.col(key).alias("asin"), F.col(related)[relation].alias("ids")).where(
-        F.col("asin").isNotNull()
-    )
-    refs = base.select("asin", F.explode(F.filter("ids", lambda x: x.isNotNull())).alias("ref"))
-    means = skew_join(refs, present_prices(products, key, price), "ref").groupBy("asin").agg(
-        F.avg("ref_price").alias("meanPrice")
-    )
-    return base.select("asin", non_null_count(F.col("ids")).alias("count")).join(means, "asin", "left")
+    refs = referenced_prices(products, relation, key, related, price).where(F.col("asin").isNotNull())
+    return refs.groupBy("asin").agg(*reference_measures())

@@ -6,7 +6,9 @@
   exact copies of a row from genuinely repeated reviews;
 * related reciprocity: per relation kind, how many links are answered by a link back;
 * reviewer cohorts: reviewers grouped by the year of their first review, and how many of
-  them reviewed (and how often) in each year since.
+  them reviewed (and how often) in each year since;
+* product rating history: each product's ratings month by month, and up to that month;
+* rating words: words of review texts with the mean rating of reviews with and without them.
 
 All are aggregations whose group keys spread the hot product over many groups (years,
 reviewer-product pairs, product pairs), with partial aggregation before each shuffle.
@@ -14,9 +16,10 @@ reviewer-product pairs, product pairs), with partial aggregation before each shu
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratingscope.functions.columns import nan_to_null
 from ratingscope.operators.relations import related_entries
 from ratingscope.plans.reviews import PARSED_REVIEWS_SQL, parse_review_fields
 from ratingscope.sources.tables import read_table
@@ -97,6 +100,53 @@ def reviewer_cohorts(reviews: DataFrame) -> DataFrame:
     )
 
 
+def product_rating_history(reviews: DataFrame) -> DataFrame:
+    """Per product and UTC month with ratings: their count and mean, and both up to the month's end.
+
+    Reviews without a product, time or rating are left out. Ratings are aggregated by month
+    first, so the running totals of a hot product walk over its months, not its reviews.
+    """
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("unixReviewTime") / 86400).cast("int"))
+    rated = reviews.select("asin", F.trunc(day, "month").alias("month"), nan_to_null(F.col("overall")).alias("rating"))
+    monthly = rated.dropna().groupBy("asin", "month").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+    to_date = Window.partitionBy("asin").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    n_to_date = F.sum("n").over(to_date)
+    return monthly.select(
+        "asin",
+        "month",
+        F.col("n").alias("n_ratings"),
+        (F.col("total") / F.col("n")).alias("mean_rating"),
+        n_to_date.alias("n_ratings_to_date"),
+        (F.sum("total").over(to_date) / n_to_date).alias("mean_rating_to_date"),
+    )
+
+
+def rating_words(reviews: DataFrame, min_reviews: int = 100) -> DataFrame:
+    """Words in at least ``min_reviews`` rated reviews, with the mean rating with and without them.
+
+    Words are the lower-cased text split at single spaces; a review counts once per word.
+    ``mean_rating_without`` is null for a word that every review holds.
+    """
+    rated = reviews.select("reviewText", nan_to_null(F.col("overall")).alias("rating")).dropna()
+    words = rated.select("rating", F.explode(F.array_distinct(F.split(F.lower("reviewText"), " "))).alias("word"))
+    per_word = words.groupBy("word").agg(F.count("*").alias("n_reviews"), F.sum("rating").alias("total"))
+    overall = rated.agg(F.count("*").alias("n_all"), F.sum("rating").alias("total_all"))
+    return per_word.where(F.col("n_reviews") >= min_reviews).crossJoin(overall).select(
+        "word",
+        "n_reviews",
+        (F.col("total") / F.col("n_reviews")).alias("mean_rating"),
+        F.try_divide(F.col("total_all") - F.col("total"), F.col("n_all") - F.col("n_reviews")).alias("mean_rating_without"),
+    )
+
+
+def run_product_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return product_rating_history(read_table(spark, data_dir, "reviews"))
+
+
+def run_rating_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rating_words(read_table(spark, data_dir, "reviews"))
+
+
 def run_review_helpfulness_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_helpfulness_by_year(read_table(spark, data_dir, "reviews"))
 
@@ -150,3 +200,25 @@ SELECT c.cohort_year, d.review_year, count(DISTINCT d.reviewerID)::BIGINT AS act
 FROM d JOIN c USING (reviewerID)
 GROUP BY c.cohort_year, d.review_year
 """
+
+PRODUCT_RATING_HISTORY_SQL = """
+WITH rated AS (
+  SELECT asin, date_trunc('month', make_timestamp(unixReviewTime * 1000000))::DATE AS month, overall
+  FROM reviews WHERE asin IS NOT NULL AND unixReviewTime IS NOT NULL AND overall IS NOT NULL AND NOT isnan(overall)
+), months AS (SELECT DISTINCT asin, month FROM rated)
+SELECT m.asin, m.month, count_if(r.month = m.month)::BIGINT AS n_ratings,
+       avg(r.overall) FILTER (r.month = m.month) AS mean_rating,
+       count(*)::BIGINT AS n_ratings_to_date, avg(r.overall) AS mean_rating_to_date
+FROM months m JOIN rated r ON r.asin = m.asin AND r.month <= m.month
+GROUP BY m.asin, m.month
+"""
+
+RATING_WORDS_SQL = """
+WITH rated AS (
+  SELECT row_number() OVER () AS id, string_split(lower(reviewText), ' ') AS words, overall
+  FROM reviews WHERE reviewText IS NOT NULL AND overall IS NOT NULL AND NOT isnan(overall)
+), held AS (SELECT DISTINCT id, unnest(words) AS word, overall FROM rated)
+SELECT word, count(*)::BIGINT AS n_reviews, avg(overall) AS mean_rating,
+       ((SELECT sum(overall) FROM rated) - sum(overall)) / nullif((SELECT count(*) FROM rated) - count(*), 0) AS mean_rating_without
+FROM held GROUP BY word HAVING count(*) >= 100
+"""

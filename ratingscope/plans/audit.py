@@ -20,8 +20,9 @@ from ratingscope.functions.literals import parse_category_paths, parse_related_l
 from ratingscope.operators.correlation import correlation_from_moments, moment_aggregates
 from ratingscope.operators.profiling import is_floating, summary_stats
 from ratingscope.session import new_run_dir, scratch_root
+from ratingscope.sources.csv import NA_TOKENS, read_csv_declared
 from ratingscope.sources.sinks import write_json_document, write_table
-from ratingscope.sources.tables import read_table
+from ratingscope.sources.tables import PRODUCT_FEED_SCHEMA, REVIEWS_SCHEMA, read_table
 
 VALID_LITERAL = ("ok", "loose")
 
@@ -136,15 +137,30 @@ def audit_document(rows: DataFrame) -> DataFrame:
     )
 
 
-def _run(spark: SparkSession, data_dir: str, categorised_only: bool, label: str) -> DataFrame:
-    run = new_run_dir(spark, label)
-    rows = catalog_audit(read_table(spark, data_dir, "reviews"), read_table(spark, data_dir, "product_feed"), categorised_only)
-    write_table(rows, f"{run}/rows")
+def _write_audit(reviews: DataFrame, feed: DataFrame, categorised_only: bool, run: str) -> DataFrame:
+    spark = reviews.sparkSession
+    write_table(catalog_audit(reviews, feed, categorised_only), f"{run}/rows")
     stored = spark.read.parquet(f"{run}/rows")
     write_json_document(audit_document(stored), "report", f"{run}/report.json")
     return stored
 
 
+def _run(spark: SparkSession, data_dir: str, categorised_only: bool, label: str) -> DataFrame:
+    tables = read_table(spark, data_dir, "reviews"), read_table(spark, data_dir, "product_feed")
+    return _write_audit(*tables, categorised_only, new_run_dir(spark, label))
+
+
+def run_catalog_audit_csv(spark: SparkSession, reviews_path: str, feed_path: str) -> DataFrame:
+    """As :func:`run_catalog_audit`, from both tables exported as CSV files.
+
+    The feed is read several times, so its text is parsed once and kept as Parquet.
+    """
+    run = new_run_dir(spark, "catalog_audit_csv")
+    write_table(read_csv_declared(spark, feed_path, PRODUCT_FEED_SCHEMA, NA_TOKENS), f"{run}/feed")
+    reviews = read_csv_declared(spark, reviews_path, REVIEWS_SCHEMA, NA_TOKENS)
+    return _write_audit(reviews, spark.read.parquet(f"{run}/feed"), True, run)
+
+
 def run_catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit with categorised feed rows as the only valid reference targets."""
     return _run(spark, data_dir, True, "catalog_audit")

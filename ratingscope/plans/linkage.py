@@ -17,6 +17,7 @@ from ratingscope.operators.joins import skew_join
 from ratingscope.operators.profiling import moments
 from ratingscope.operators.relations import (
     RELATIONS,
+    referenced_prices,
     related_entries,
     relation_price_table,
     single_relation_price_table,
@@ -153,6 +154,16 @@ def also_viewed_price_table(products: DataFrame) -> DataFrame:
     )
 
 
+def also_viewed_reference_prices(products: DataFrame) -> DataFrame:
+    """``(asin, position, viewed_asin, viewed_price)`` per also-viewed reference.
+
+    Products without such references keep one row, with nulls.
+    """
+    return referenced_prices(products, "also_viewed").select(
+        "asin", "position", F.col("ref").alias("viewed_asin"), F.col("ref_price").alias("viewed_price")
+    )
+
+
 def also_viewed_stats(table: DataFrame) -> DataFrame:
     """One row: product count and moments of the also-viewed price and count."""
     return table.agg(
@@ -251,6 +262,10 @@ def run_product_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+def run_also_viewed_reference_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return also_viewed_reference_prices(read_table(spark, data_dir, "products"))
+
+
 def run_also_viewed_price_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the per-product also-viewed table."""
     out = new_run_dir(spark, "also_viewed_price_table")
@@ -393,3 +408,12 @@ FROM c LEFT JOIN r ON c.asin = r.asin
 WHERE category IS NOT NULL
 GROUP BY category
 """
+
+ALSO_VIEWED_REFERENCE_PRICES_SQL = """
+WITH refs AS (
+  SELECT asin, unnest(range(len(ids)))::INT AS position, unnest(ids) AS viewed_asin
+  FROM (SELECT asin, related['also_viewed'] AS ids FROM products) WHERE len(ids) > 0
+)
+SELECT p.asin, r.position, r.viewed_asin, v.price AS viewed_price
+FROM products p LEFT JOIN refs r ON p.asin = r.asin LEFT JOIN products v ON r.viewed_asin = v.asin
+"""

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from ratingscope.functions.columns import nan_to_null, round_half_even, vote_pair, year_from_suffix
 from ratingscope.operators.profiling import describe, missing_percent
 from ratingscope.session import new_run_dir
+from ratingscope.sources.csv import NA_TOKENS, read_csv_declared
 from ratingscope.sources.sinks import nested_object, write_json_document, write_table
-from ratingscope.sources.tables import read_table
+from ratingscope.sources.tables import REVIEWS_SCHEMA, read_table
 
 REVIEWER_MEASURES = ("number_products_rated", "avg_ratings", "reviewing_since", "helpful_votes", "total_votes")
 REVIEW_NUMERIC_MEASURES = ("overall", "helpful_votes", "total_votes", "review_year", "unixReviewTime")
@@ -127,9 +128,10 @@ def run_reviewer_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def _run_summary(spark: SparkSession, data_dir: str, exact: bool, label: str) -> DataFrame:
+def _write_summary(reviews: DataFrame, exact: bool, label: str) -> DataFrame:
+    spark = reviews.sparkSession
     run = new_run_dir(spark, label)
-    write_table(reviewer_rollup(read_table(spark, data_dir, "reviews")), f"{run}/rollup")
+    write_table(reviewer_rollup(reviews), f"{run}/rollup")
     summary = reviewer_summary(spark.read.parquet(f"{run}/rollup"), exact=exact)
     write_table(summary, f"{run}/summary")
     stored = spark.read.parquet(f"{run}/summary")
@@ -139,12 +141,17 @@ def _run_summary(spark: SparkSession, data_dir: str, exact: bool, label: str) ->
 
 def run_reviewer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the reviewer measures with exact quartiles; write ``{measure: {statistic: value}}``."""
-    return _run_summary(spark, data_dir, True, "reviewer_summary")
+    return _write_summary(read_table(spark, data_dir, "reviews"), True, "reviewer_summary")
+
+
+def run_reviewer_summary_csv(spark: SparkSession, csv_path: str) -> DataFrame:
+    """As :func:`run_reviewer_summary`, from reviews exported as CSV files."""
+    return _write_summary(read_csv_declared(spark, csv_path, REVIEWS_SCHEMA, NA_TOKENS), True, "reviewer_summary_csv")
 
 
 def run_reviewer_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """As :func:`run_reviewer_summary`, with sketch-based quartiles for very many reviewers."""
-    return _run_summary(spark, data_dir, False, "reviewer_summary_approx")
+    return _write_summary(read_table(spark, data_dir, "reviews"), False, "reviewer_summary_approx")
 
 
 def run_review_numeric_describe(spark: SparkSession, data_dir: str) -> DataFrame:

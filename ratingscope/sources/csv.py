@@ -83,22 +83,36 @@ def pinned_schema(inferred: T.StructType, pinned: Mapping[str, T.DataType]) -> T
 
 
 def read_csv_pinned(
-    spark: SparkSession, path: str, pinned: Mapping[str, T.DataType], sampling_ratio: float = 1.0
+    spark: SparkSession,
+    path: str,
+    pinned: Mapping[str, T.DataType],
+    sampling_ratio: float = 1.0,
+    na_tokens: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """Read CSV with some column types pinned and the others inferred.
 
     Pinning ids and literal cells to text keeps leading zeros and exact characters.
+    ``na_tokens`` (e.g. :data:`NA_TOKENS`) read as null in every column.
     """
-    inferred = read_csv_inferred(spark, path, sampling_ratio).schema
-    return spark.read.options(**CSV_OPTIONS).schema(pinned_schema(inferred, pinned)).csv(path)
+    inferred = read_csv_inferred(spark, path, sampling_ratio, na_tokens).schema
+    return read_csv_declared(spark, path, pinned_schema(inferred, pinned), na_tokens)
 
 
-def read_csv_declared(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+def read_csv_declared(
+    spark: SparkSession, path: str, schema: str | T.StructType, na_tokens: tuple[str, ...] | None = None
+) -> DataFrame:
     """Read CSV with a declared schema: no inference pass, columns typed as declared.
 
-    Cells that do not parse as their declared type become null (permissive mode).
+    Cells that do not parse as their declared type become null (permissive mode), and so
+    do cells equal to one of ``na_tokens``, quoted or not.
     """
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    reader = spark.read.options(**CSV_OPTIONS)
+    if not na_tokens:
+        return reader.schema(schema).csv(path)
+    declared = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    cells = reader.schema(T.StructType([T.StructField(f.name, T.StringType()) for f in declared])).csv(path)
+    present = {f.name: F.when(~F.col(f.name).isin(*na_tokens), F.col(f.name)) for f in declared}
+    return cells.select(*[present[f.name].try_cast(f.dataType).alias(f.name) for f in declared])
 
 
 CATALOG_TEXT_COLUMNS = {c: T.StringType() for c in ("asin", "categories", "salesRank", "related")}

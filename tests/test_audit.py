@@ -41,6 +41,27 @@ def test_audit_answers(spark, categorised_only):
     assert got[("q6", "any")] == 1.0 and got[("q7", "any")] == 1.0
 
 
+def test_flags_tell_dangling_ids_from_linked_ones(spark):
+    """Every id is in the feed, but C has no categories: only the categorised mode finds dangling ids."""
+    reviews = spark.createDataFrame([row for row in REVIEWS if row[1] in ("A", "B", "C")], REVIEW_SCHEMA)
+    feed = spark.createDataFrame(
+        [
+            ("A", None, 1.0, None, "[['Music']]", None, "{'also_viewed': ['B', 'C']}"),
+            ("B", None, 2.0, None, "[['Toys']]", None, None),
+            ("C", None, 3.0, None, None, None, None),
+        ],
+        FEED_SCHEMA,
+    )
+
+    def flags(reviews, feed, categorised_only):
+        rows = catalog_audit(reviews, feed, categorised_only).where("question IN ('q6', 'q7')").collect()
+        return {r["question"]: r["value"] for r in rows}
+
+    assert flags(reviews, feed, True) == {"q6": 1.0, "q7": 1.0}
+    assert flags(reviews, feed, False) == {"q6": 0.0, "q7": 0.0}
+    assert flags(reviews.where("asin <> 'C'"), feed, True) == {"q6": 0.0, "q7": 1.0}
+
+
 def test_audit_document_shape(spark, scratch):
     import json
     import os
