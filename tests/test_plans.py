@@ -1,5 +1,7 @@
 """Physical-plan properties that matter at scale."""
 
+import re
+
 from ratingscope.plans import linkage, reviews
 from ratingscope.sources.tables import read_table
 
@@ -80,11 +82,24 @@ def test_correlation_reads_inputs_only_while_storing_key_moments(spark, sf001):
     assert _scans_of(df, "reviews") == 0 and _scans_of(df, "products") == 0
 
 
-def test_exact_quartiles_use_no_whole_column_buffer(spark, sf001):
+def test_exact_quartiles_scan_twice_and_use_no_whole_column_buffer(spark, sf001, monkeypatch):
+    from ratingscope.operators import quantiles
     from ratingscope.operators.profiling import describe, summary_stats
 
+    def plan_of(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().lower()
+
+    def scans(plan):
+        return len(re.findall(r"relation \[[^\n]*overall#", plan))
+
+    stored = []
+    write_table = quantiles.write_table
+    monkeypatch.setattr(quantiles, "write_table", lambda df, path: (stored.append(plan_of(df)), write_table(df, path)))
     r = read_table(spark, sf001, "reviews")
-    for df in (describe(reviews.parse_review_fields(r), ["overall", "review_year"]), summary_stats(r, "overall")):
-        plan = df._jdf.queryExecution().optimizedPlan().toString().lower()
-        assert "percentile_approx" in plan
-        assert "percentile(" not in plan and "median(" not in plan
+    for job in (lambda: describe(reviews.parse_review_fields(r), ["overall", "review_year"]), lambda: summary_stats(r, "overall")):
+        stored.clear()
+        result = plan_of(job())
+        assert "percentile_approx" in stored[0]
+        assert [scans(plan) for plan in (*stored, result)] == [1, 1, 0]
+        for plan in (*stored, result):
+            assert "percentile(" not in plan and "median(" not in plan
