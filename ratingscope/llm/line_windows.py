@@ -6,7 +6,8 @@ cover are removed. Overlapping windows merge, so a passage of any length of thre
 more goes as a whole, and single lines that merely recur stay.
 
 Windows are grouped by their hash with map-side minimums, so a line that stands in a third
-of all documents is one row per task in the shuffle.
+of all documents is one row per task in the shuffle. The list of lines to cut grows with the
+corpus, so it meets the texts in a shuffle at every size and is never broadcast.
 """
 
 from __future__ import annotations
@@ -64,7 +65,7 @@ def remove_repeated_lines(documents: DataFrame, width: int = WINDOW_LINES) -> Da
     split_once = F.element_at(F.transform(F.array(lines), lambda all_lines: F.transform(left, lambda at: F.get(all_lines, at))), 1)
     cut = F.when(F.col("_places").isNull(), F.col("text")).otherwise(F.array_join(split_once, "\n"))
     kept = [name for name in documents.columns if name != "n_removed_lines"]
-    joined = documents.join(removed, same, "left")
+    joined = documents.join(removed.hint("merge"), same, "left")
     return joined.select(
         *(cut.alias(name) if name == "text" else F.col(name) for name in kept),
         F.when(F.col("_places").isNull(), 0).otherwise(F.size("_places")).cast("long").alias("n_removed_lines"),
