@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratingscope.llm.storage import read_documents, store
-from ratingscope.llm.tokens import TextEncoder, tokenizer_path
+from ratingscope.llm.tokens import text_encoder, tokenizer_path
 
 SEQUENCE_TOKENS = 2048
 PIECES = "doc_id long, piece int, start long, length int, ids binary, part int, rank long"
@@ -142,7 +142,7 @@ def tokenized_pieces(documents: DataFrame, tokenizer: str, size: int = SEQUENCE_
     """Pieces with their ids, and their rank among their task's pieces of the same length."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = TextEncoder(tokenizer), TaskContext.get().partitionId()
+        encoder, part = text_encoder(tokenizer), TaskContext.get().partitionId()
         seen = [0] * (size + 1)
         names = [field.split()[0] for field in PIECES.split(", ")]
         for batch in batches:
@@ -185,15 +185,8 @@ def _placing(runs: list[Run]):
     return each
 
 
-def pack_documents(documents: DataFrame, tokenizer: str | None = None, size: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Every piece of ``documents (doc_id, text)`` with its ids and its place in a sequence.
-
-    Returns ``(doc_id, piece, start, length, ids, sequence_id, offset)``; ``ids`` are
-    little-endian unsigned 32-bit numbers. Each document ends with the end id, so null and
-    empty texts are pieces of one token. Repeated rows and ids are packed row by row, other
-    columns are ignored, and an empty table gives no sequences. ``tokenizer`` is a file that
-    all executors can read.
-    """
+def packed_pieces(documents: DataFrame, tokenizer: str | None, size: int) -> tuple[DataFrame, DataFrame]:
+    """The stored pieces and their places, both keyed by ``part``, ``length`` and ``rank``."""
     pieces = store(tokenized_pieces(documents, tokenizer or tokenizer_path(), size), "token-pieces", compression="zstd")
     counts = store(pieces.groupBy("part", "length").agg(F.count("*").alias("n")), "piece-counts")
     histogram = {row["length"]: row["n"] for row in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}  # at most ``size`` rows
@@ -204,13 +197,30 @@ def pack_documents(documents: DataFrame, tokenizer: str | None = None, size: int
     keys = pieces.select("part", "length", "rank").join(offsets, ["part", "length"])
     ranked = keys.select("part", "length", F.col("rank").alias("task_rank"), (F.col("rank") + F.col("earlier")).alias("rank"))
     places = store(ranked.mapInArrow(_placing(runs), "part int, length int, rank long, sequence_id long, offset long"), "piece-places")
-    return pieces.join(places, ["part", "length", "rank"]).select("doc_id", "piece", "start", F.col("length").cast("long").alias("length"), "ids", "sequence_id", "offset")
+    return pieces, places
+
+
+def _placed(pieces: DataFrame, places: DataFrame, content: str) -> DataFrame:
+    joined = pieces.join(places, ["part", "length", "rank"])
+    return joined.select("doc_id", "piece", "start", F.col("length").cast("long").alias("length"), content, "sequence_id", "offset")
+
+
+def pack_documents(documents: DataFrame, tokenizer: str | None = None, size: int = SEQUENCE_TOKENS) -> DataFrame:
+    """Every piece of ``documents (doc_id, text)`` with its ids and its place in a sequence.
+
+    Returns ``(doc_id, piece, start, length, ids, sequence_id, offset)``; ``ids`` are
+    little-endian unsigned 32-bit numbers. Each document ends with the end id, so null and
+    empty texts are pieces of one token. Repeated rows and ids are packed row by row, other
+    columns are ignored, and an empty table gives no sequences. ``tokenizer`` is a file that
+    all executors can read.
+    """
+    return _placed(*packed_pieces(documents, tokenizer, size), "ids")
 
 
 def place_documents(documents: DataFrame, tokenizer: str | None = None, size: int = SEQUENCE_TOKENS) -> DataFrame:
-    """:func:`pack_documents` with a checksum instead of the ids themselves."""
-    packed = pack_documents(documents, tokenizer, size)
-    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    """:func:`pack_documents` with a checksum of the ids, taken before the shuffle, in their stead."""
+    pieces, places = packed_pieces(documents, tokenizer, size)
+    return _placed(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), places, "ids_crc32")
 
 
 def run_pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A byte-level BPE tokenizer never joins a space to the word before it, so a text is the
 sequence of its words' ids, each word taken with the space in front. The same words come
-again and again, so ids are kept by word and the tokenizer sees each word once per task.
+again and again, so ids are kept by word. Spark reuses its Python workers, and each keeps
+its words from one task to the next.
 """
 
 from __future__ import annotations
@@ -11,18 +12,21 @@ import os
 import re
 import string
 import struct
+from functools import lru_cache
 
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
-KEPT_WORDS = 600_000
+KEPT_WORDS = 1_000_000
 #: Letters up to here are letters in every version of Unicode.
 LAST_PLAIN_LETTER = "\u024f"
 #: A run of these after a letter is a piece of its own; an apostrophe may begin a contraction.
 MARKS = string.punctuation.replace("'", "")
 #: A space that follows white space belongs to a run that the tokenizer splits by other rules.
 SPACE_RUN = re.compile(r"\s ")
+#: Without such runs, a line break is a piece of its own.
+BLANK_RUN = re.compile(r"\s\s")
 WORD_BOUNDARY = re.compile(r"(?<=\S)(?= )")
 
 
@@ -47,12 +51,14 @@ class TextEncoder:
         self.ids: dict[str, bytes] = {}
         written = self.tokenizer.pre_tokenizer.pre_tokenize_str
         plain = [" ", *filter(str.isalpha, map(chr, range(ord(LAST_PLAIN_LETTER) + 1)))]
+        self.space = written(" ")[0][0]
         self.alphabet = str.maketrans({char: written(char)[0][0] for char in plain})
 
     def _letters(self, stem: str) -> bytes:
         """The ids of a run of plain letters, which the tokenizer's model takes as one piece."""
         if stem not in self.ids:
-            self.ids[stem] = _as_bytes([token.id for token in self.model.tokenize(stem.translate(self.alphabet))])
+            piece = stem.replace(" ", self.space) if stem.isascii() else stem.translate(self.alphabet)
+            self.ids[stem] = _as_bytes([token.id for token in self.model.tokenize(piece)])
         return self.ids[stem]
 
     def _any(self, words: list[str]) -> None:
@@ -68,7 +74,7 @@ class TextEncoder:
         for word in new:
             stem = word.rstrip(MARKS)
             letters = stem[1:] if stem[:1] == " " else stem
-            if letters.isalpha() and max(letters) <= LAST_PLAIN_LETTER:
+            if letters.isalpha() and (letters.isascii() or max(letters) <= LAST_PLAIN_LETTER):
                 marks = word[len(stem) :]
                 if marks and marks not in self.ids:
                     self._any([marks])
@@ -84,10 +90,17 @@ class TextEncoder:
         if "\0" in text or SPACE_RUN.search(text):
             words = WORD_BOUNDARY.split(text)
         else:
-            words = text.replace(" ", "\0 ").split("\0")
+            lines = text if BLANK_RUN.search(text) else text.replace("\n", "\0\n\0")
+            words = lines.replace(" ", "\0 ").split("\0")
         found = []
         for at in range(0, len(words), self.kept_words // 2):  # a text may hold more words than are kept
             part = words[at : at + self.kept_words // 2]
             self._learn(set(part))
             found.append(b"".join(map(self.ids.__getitem__, part)))
         return b"".join(found) + _as_bytes([END_ID])
+
+
+@lru_cache(maxsize=1)
+def text_encoder(path: str) -> TextEncoder:
+    """The encoder of this process."""
+    return TextEncoder(path)
