@@ -39,6 +39,31 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+class WordIds(dict):
+    """The ids of each word as bytes, found out when a word is first looked up."""
+
+    def __init__(self, tokenizer: Tokenizer, kept_words: int):
+        super().__init__()
+        self.tokenizer, self.model, self.kept_words = tokenizer, tokenizer.model, kept_words
+        written = tokenizer.pre_tokenizer.pre_tokenize_str
+        plain = [" ", *filter(str.isalpha, map(chr, range(ord(LAST_PLAIN_LETTER) + 1)))]
+        self.alphabet = str.maketrans({char: written(char)[0][0] for char in plain})
+
+    def __missing__(self, word: str) -> bytes:
+        stem = word.rstrip(MARKS)
+        letters = stem[1:] if stem[:1] == " " else stem
+        if not (letters.isalpha() and (letters.isascii() or max(letters) <= LAST_PLAIN_LETTER)):
+            found = _as_bytes(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        elif len(stem) < len(word):
+            found = self[stem] + self[word[len(stem) :]]
+        else:  # the model takes a run of letters as one piece
+            found = _as_bytes([token.id for token in self.model.tokenize(word.translate(self.alphabet))])
+        if len(self) >= self.kept_words:
+            self.clear()
+        self[word] = found
+        return found
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, with ``END_ID`` after each."""
 
@@ -46,42 +71,7 @@ class TextEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.model = self.tokenizer.model
-        self.kept_words = kept_words
-        self.ids: dict[str, bytes] = {}
-        written = self.tokenizer.pre_tokenizer.pre_tokenize_str
-        plain = [" ", *filter(str.isalpha, map(chr, range(ord(LAST_PLAIN_LETTER) + 1)))]
-        self.space = written(" ")[0][0]
-        self.alphabet = str.maketrans({char: written(char)[0][0] for char in plain})
-
-    def _letters(self, stem: str) -> bytes:
-        """The ids of a run of plain letters, which the tokenizer's model takes as one piece."""
-        if stem not in self.ids:
-            piece = stem.replace(" ", self.space) if stem.isascii() else stem.translate(self.alphabet)
-            self.ids[stem] = _as_bytes([token.id for token in self.model.tokenize(piece)])
-        return self.ids[stem]
-
-    def _any(self, words: list[str]) -> None:
-        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            self.ids[word] = _as_bytes(found.ids)
-
-    def _learn(self, words: set[str]) -> None:
-        new = [word for word in words if word not in self.ids]
-        if len(self.ids) + 2 * len(new) > self.kept_words:
-            self.ids.clear()
-            new = list(words)
-        others = []
-        for word in new:
-            stem = word.rstrip(MARKS)
-            letters = stem[1:] if stem[:1] == " " else stem
-            if letters.isalpha() and (letters.isascii() or max(letters) <= LAST_PLAIN_LETTER):
-                marks = word[len(stem) :]
-                if marks and marks not in self.ids:
-                    self._any([marks])
-                self.ids[word] = self._letters(stem) + (self.ids[marks] if marks else b"")
-            else:
-                others.append(word)
-        self._any(others)
+        self.ids = WordIds(self.tokenizer, kept_words)
 
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text`` and the end id; null counts as empty."""
@@ -92,12 +82,7 @@ class TextEncoder:
         else:
             lines = text if BLANK_RUN.search(text) else text.replace("\n", "\0\n\0")
             words = lines.replace(" ", "\0 ").split("\0")
-        found = []
-        for at in range(0, len(words), self.kept_words // 2):  # a text may hold more words than are kept
-            part = words[at : at + self.kept_words // 2]
-            self._learn(set(part))
-            found.append(b"".join(map(self.ids.__getitem__, part)))
-        return b"".join(found) + _as_bytes([END_ID])
+        return b"".join(map(self.ids.__getitem__, words)) + _as_bytes([END_ID])
 
 
 @lru_cache(maxsize=1)
