@@ -1,46 +1,80 @@
-"""Removing passages that repeat across documents, by overlapping windows of three lines.
+"""Removing passages that repeat across documents, by overlapping windows of three pieces.
 
-Every three consecutive lines are hashed. A window found more than once in the corpus keeps
-its first occurrence, in order of document id and line; all lines that later occurrences
-cover are removed. Overlapping windows merge, so a passage of any length of three lines or
-more goes as a whole, and single lines that merely recur stay.
+A line of up to 16 words is a piece. Longer lines are cut after each sentence, and longer
+sentences after every 16 words, so a passage of over 50 words is at least four pieces,
+however few lines it fills. Every three consecutive pieces are hashed. A window found more
+than once in the corpus keeps its first occurrence, in order of document id and place; all
+pieces that later occurrences cover are removed. Overlapping windows merge, so a longer
+passage goes as a whole. Single short lines that merely recur stay, and so do a few short
+sentences in a row within longer lines.
 
 Windows are grouped by their hash with map-side minimums, so a line that stands in a third
-of all documents is one row per task in the shuffle. The list of lines to cut grows with the
+of all documents is one row per task in the shuffle. The list of pieces to cut grows with the
 corpus, so it meets the texts in a shuffle at every size and is never broadcast.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import hashlib
+import re
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ratingscope.llm.storage import read_documents, store
 
-WINDOW_LINES = 3
-
-
-def _window_hashes(lines: Column, width: int) -> Column:
-    """Places and 128-bit hashes of the windows that hold a word; white space at line ends doesn't count."""
-    trimmed = F.transform(lines, lambda line: F.btrim(line, F.lit(" \t\r")))
-
-    def windows(found: Column) -> Column:
-        def window(at: Column) -> Column:
-            parts = [F.get(found, at + step) for step in range(width)]
-            hashes = F.xxhash64(*parts).alias("h1"), F.xxhash64(F.lit(1), *reversed(parts)).alias("h2")
-            return F.when(F.length(F.concat(*parts)) > 0, F.struct(at.alias("at"), *hashes))
-
-        return F.transform(F.sequence(F.lit(0), F.size(found) - width), window)
-
-    held = F.element_at(F.transform(F.array(trimmed), lambda found: F.when(F.size(found) >= width, windows(found))), 1)
-    return F.filter(held, lambda row: row.isNotNull())
-
-
-def repeated_line_places(documents: DataFrame, width: int = WINDOW_LINES) -> DataFrame:
-    """``(doc_id, text_hash, places)``: the lines, from 0, that later occurrences cover."""
-    lines = F.split("text", "\n")
-    found = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(_window_hashes(lines, width)).alias("window"))
-    windows = store(found.select("doc_id", "text_hash", "window.*"), "line-windows")
+WINDOW_PIECES = 3
+PIECE_WORDS = 16
+#: Thai to Lao, Burmese, Khmer, kana and Chinese characters: written without blanks, two count as a word.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff"
+PIECE = re.compile(rf"(?:\s*(?:[^\s{UNSPACED}]{{1,24}}|[{UNSPACED}]{{1,2}})){{1,{PIECE_WORDS}}}(?:\s+$)?")
+SENTENCE_END = re.compile(r"""(?<=[.!?\u2026])(?=\s)|(?<=[.!?\u2026]["')\]\u00bb\u201d])(?=\s)|(?<=[\u3002\uff01\uff1f])""")
+
+
+def _is_short(text: str) -> bool:
+    first = PIECE.match(text)
+    return not first or first.end() == len(text)
+
+
+def line_pieces(line: str) -> list[str]:
+    """The pieces of a line, each with the blanks before it; joined they give the line."""
+    if _is_short(line):
+        return [line]
+    return [piece for sentence in SENTENCE_END.split(line) if sentence for piece in PIECE.findall(sentence) or [sentence]]
+
+
+def _windows(width: int):
+    """Places and 128-bit hashes of the windows that hold a word; white space around pieces doesn't count."""
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin in range(0, len(batch), 256):
+                part = batch.slice(begin, 256)
+                rows, places, hashes = [], [], []
+                for row, text in enumerate(part.column(2)):
+                    pieces = [piece.strip(" \t\r") for line in (text.as_py() or "").split("\n") for piece in line_pieces(line)]
+                    for at in range(len(pieces) - width + 1):
+                        window = "\n".join(pieces[at : at + width])
+                        if len(window) >= width:
+                            rows.append(row)
+                            places.append(at)
+                            hashes.append(hashlib.blake2b(window.encode("utf-8", "replace"), digest_size=16).digest())
+                halves = np.frombuffer(b"".join(hashes), "<i8").reshape(-1, 2)
+                own = [part.column(number).take(pa.array(rows, pa.int64())) for number in range(2)]
+                yield pa.RecordBatch.from_arrays([*own, pa.array(places, pa.int64()), *(pa.array(halves[:, half].copy()) for half in range(2))], ["doc_id", "text_hash", "at", "h1", "h2"])
+
+    return each
+
+
+def repeated_places(documents: DataFrame, width: int = WINDOW_PIECES) -> DataFrame:
+    """``(doc_id, text_hash, places)``: the pieces, from 0, that later occurrences cover."""
+    texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("string").alias("text"))
+    shape = StructType([texts.schema["doc_id"], *(StructField(name, LongType()) for name in ("text_hash", "at", "h1", "h2"))])
+    windows = store(texts.mapInArrow(_windows(width), shape), "line-windows")
     own = F.struct("doc_id", "text_hash", "at")
     firsts = windows.groupBy("h1", "h2").agg(F.min(own).alias("first"), F.max(own).alias("last"))
     firsts = store(firsts.where("first != last").drop("last"), "repeated-windows")
@@ -49,26 +83,56 @@ def repeated_line_places(documents: DataFrame, width: int = WINDOW_LINES) -> Dat
     return covered.groupBy("doc_id", "text_hash").agg(F.collect_set("at").alias("places"))
 
 
-def remove_repeated_lines(documents: DataFrame, width: int = WINDOW_LINES) -> DataFrame:
+def without_pieces(text: str, places: list[int]) -> tuple[str, int]:
+    """``text`` without the pieces at ``places``, and the number of lines that lost any.
+
+    A few short sentences of a longer line, 16 words at most in a row, are no passage and stay.
+    """
+    lines = [line_pieces(line) for line in text.split("\n")]
+    pieces = [(piece, len(line) > 1) for line in lines for piece in line]
+    gone, run = set(places), []
+    for at in sorted(gone):
+        run.append(at)
+        if at + 1 not in gone:
+            if any(pieces[place][1] for place in run) and _is_short(" ".join(pieces[place][0] for place in run)):
+                gone.difference_update(run)
+            run = []
+    kept, n_cut, at = [], 0, 0
+    for line in lines:
+        left = [piece for place, piece in enumerate(line, at) if place not in gone]
+        if left:
+            kept.append("".join(left).lstrip() if at in gone else "".join(left))
+        n_cut += len(left) < len(line)
+        at += len(line)
+    return "\n".join(kept), n_cut
+
+
+@F.arrow_udf(StructType([StructField("text", StringType()), StructField("n_lines", LongType())]))
+def _cut(texts: pa.Array, places: pa.Array) -> pa.Array:
+    """Null where there is nothing to cut."""
+    rows = (without_pieces(text.as_py(), gone.as_py()) if gone.is_valid else None for text, gone in zip(texts, places))
+    cut = [dict(zip(("text", "n_lines"), row)) if row else None for row in rows]
+    return pa.array(cut, pa.struct([("text", pa.string()), ("n_lines", pa.int64())]))
+
+
+def remove_repeated_lines(documents: DataFrame, width: int = WINDOW_PIECES) -> DataFrame:
     """``documents`` with repeated passages cut from ``text``, and ``n_removed_lines``.
 
-    Texts of fewer than ``width`` lines, null and empty texts stay as they are. Within one
-    text, too, the first occurrence stays. Rows equal in id and text count as one document
-    and are cut alike; rows that share only the id are documents of their own. Other columns
-    are kept; one named ``n_removed_lines`` is replaced.
+    ``n_removed_lines`` counts the lines removed in whole or in part. Texts of fewer than
+    ``width`` pieces, null and empty texts stay as they are. Within one text, too, the first
+    occurrence stays. Rows equal in id and text count as one document and are cut alike;
+    rows that share only the id are documents of their own. Other columns are kept; one
+    named ``n_removed_lines`` is replaced.
     """
-    removed = store(repeated_line_places(documents, width), "removed-lines")
+    removed = store(repeated_places(documents, width), "removed-lines")
     removed = removed.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("places").alias("_places"))
     same = documents.doc_id.eqNullSafe(F.col("_id")) & (F.xxhash64(documents.text) == F.col("_hash"))
-    lines = F.split("text", "\n")
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_places"))
-    split_once = F.element_at(F.transform(F.array(lines), lambda all_lines: F.transform(left, lambda at: F.get(all_lines, at))), 1)
-    cut = F.when(F.col("_places").isNull(), F.col("text")).otherwise(F.array_join(split_once, "\n"))
     kept = [name for name in documents.columns if name != "n_removed_lines"]
     joined = documents.join(removed.hint("merge"), same, "left")
-    return joined.select(
-        *(cut.alias(name) if name == "text" else F.col(name) for name in kept),
-        F.when(F.col("_places").isNull(), 0).otherwise(F.size("_places")).cast("long").alias("n_removed_lines"),
+    cut = joined.withColumn("_cut", _cut(F.when(F.col("_places").isNotNull(), F.col("text")), "_places"))
+    return cut.select(
+        *(F.coalesce("_cut.text", "text").alias(name) if name == "text" else F.col(name) for name in kept),
+        F.coalesce("_cut.n_lines", F.lit(0)).cast("long").alias("n_removed_lines"),
     )
 
 

@@ -139,6 +139,28 @@ def test_repeated_line_windows_go_after_their_first_occurrence(spark):
     }
 
 
+def test_repeated_passages_on_one_or_two_lines_go(spark):
+    sentences = [prose(seed, 9).capitalize() + "." for seed in range(20, 28)]
+    paragraph, unmarked = " ".join(sentences), prose(30, 60)
+    two_lines = f"{prose(31, 26)}\n{prose(32, 26)}"
+    texts = [
+        (1, f"a\n{paragraph}\nb"), (2, f"c\n{paragraph}\nd"), (3, paragraph), (4, f"New words. {paragraph} More words."),
+        (5, unmarked), (6, f"e\n{unmarked}"), (7, two_lines), (8, two_lines), (9, " ".join(sentences[:2]) + " " + prose(33, 40)),
+        *((number, f"{prose(number, 20)}. Yes. I see. Thank you. {prose(number + 50, 20)}.") for number in (10, 11)),
+    ]
+    found = line_windows.remove_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    left = {row["doc_id"]: (row["text"], row["n_removed_lines"]) for row in found}
+    whole = {number: (text, 0) for number, text in texts if number in (1, 5, 7, 9, 10, 11)}
+    assert left == {**whole, 2: ("c\nd", 1), 3: ("", 1), 4: ("New words. More words.", 1), 6: ("e", 1), 8: ("", 2)}
+
+
+def test_pieces_give_back_their_line():
+    rng = random.Random(12)
+    for _ in range(2_000):
+        line = "".join(rng.choice(["a", "word ", ". ", "? ", '." ', "  ", "\t", "\r", "\u3000", "\u8a9e", "\u3002", "x" * 30]) for _ in range(rng.randint(0, 80)))
+        assert "".join(line_windows.line_pieces(line)) == line
+
+
 def test_encoder_agrees_with_the_tokenizer():
     encoder = tokens.TextEncoder(tokens.tokenizer_path(), kept_words=100)
     rng = random.Random(6)
