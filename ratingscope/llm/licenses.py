@@ -5,7 +5,9 @@ Other notices are found by template. Words that few documents contain tell most,
 index lists, for each template's rarest words, where in the template they stand. A
 document's rarest licence words are looked up there; those that stand as far apart as in
 the template agree on where it would begin. If enough of them do, the template's key
-phrase is looked for as well, and only then is the label given.
+phrases are looked for as well, and only with one of them is the label given. A licence has
+a template for each published notice; notices that differ in the version alone are told
+apart by the version named next to the licence.
 
 Words are runs of letters, digits and non-ASCII characters, in lower case. Everything is
 built-in functions; what is shuffled are the few licence words, never texts.
@@ -23,16 +25,28 @@ PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
-#: label, words of the notice, key phrase that must stand in the document
+
+
+def _gpl(version: int) -> tuple[str, ...]:
+    name = "gnu general public license"
+    return f"{name} * version {version}", f"{name} * v{version}", f"version {version} of the {name}"
+
+
+_GPL_NOTICE = "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license"
+#: label, words of the notice, key phrases of which one must stand in the document; * is up to 12 words that name no version
 TEMPLATES = (
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", "permission is hereby granted free of charge"),
-    ("apache-2", "licensed under the apache license version 2 0 you may not use this file except in compliance with the license", "apache license version 2"),
-    ("gpl-3", "this work is licensed under the gnu general public license version 3", "gnu general public license version 3"),
-    ("gpl-2", "this program is free software you can redistribute it under the terms of the gnu general public license version 2", "gnu general public license version 2"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", "redistribution and use in source and binary forms"),
-    ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2 0"),
-    ("cc-by-nc", "licensed under a creative commons attribution noncommercial 4 0 international license", "creative commons attribution noncommercial"),
-    ("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", ("permission is hereby granted free of charge",)),
+    ("apache-2", "licensed under the apache license version 2 0 you may not use this file except in compliance with the license", ("apache license version 2",)),
+    ("apache-2", "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license", ("apache license version 2",)),
+    ("gpl-3", "this work is licensed under the gnu general public license version 3", _gpl(3)),
+    ("gpl-3", f"{_GPL_NOTICE} as published by the free software foundation either version 3 of the license or at your option any later version", _gpl(3)),
+    ("gpl-2", "this program is free software you can redistribute it under the terms of the gnu general public license version 2", _gpl(2)),
+    ("gpl-2", f"{_GPL_NOTICE} as published by the free software foundation either version 2 of the license or at your option any later version", _gpl(2)),
+    ("gpl-2", f"{_GPL_NOTICE} version 2 as published by the free software foundation", _gpl(2)),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", ("redistribution and use in source and binary forms",)),
+    ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0", ("mozilla public license v 2 0", "mozilla public license version 2 0")),
+    ("cc-by-nc", "licensed under a creative commons attribution noncommercial 4 0 international license", ("creative commons attribution noncommercial",)),
+    ("unlicense", "this is free and unencumbered software released into the public domain", ("free and unencumbered software",)),
 )
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
 GAP = r"[^0-9A-Za-z\x{80}-\x{10FFFF}]+"
@@ -41,8 +55,9 @@ LEAST_SHARE = 0.6
 
 
 def _pattern(*phrases: str) -> str:
-    """The phrases' words in a row, in any case of A to Z."""
-    either = "|".join(GAP.join(f"(?i:{word})" for word in phrase.split()) for phrase in phrases)
+    """The phrases' words in a row, in any case of A to Z; ``*`` stands for up to 12 words that name no version."""
+    between = f"(?:(?!(?i:version|v[0-9])){WORD}++{GAP}){{0,12}}"
+    either = "|".join(GAP.join(f"(?i:{word})" for word in phrase.split()).replace(f"(?i:*){GAP}", between) for phrase in phrases)
     return f"(?<!{WORD})(?:{either})(?!{WORD})"
 
 
@@ -50,9 +65,9 @@ def _words_in(text: Column) -> Column:
     return F.regexp_count(text, F.lit(f"{WORD}+"))
 
 
-def _vocabulary(templates: tuple[tuple[str, str, str], ...], phrases: dict[str, str]) -> list[str]:
-    texts = [*phrases, *(part for _, words, key in templates for part in (words, key))]
-    return sorted({word for text in texts for word in text.split()})
+def _vocabulary(templates: tuple[tuple[str, str, tuple[str, ...]], ...], phrases: dict[str, str]) -> list[str]:
+    texts = [*phrases, *(part for _, words, keys in templates for part in (words, *keys))]
+    return sorted({word for text in texts for word in text.split()} - {"*"})
 
 
 def scan_words(documents: DataFrame, templates=TEMPLATES, phrases: dict[str, str] = PHRASES) -> DataFrame:
@@ -85,14 +100,14 @@ def scan_words(documents: DataFrame, templates=TEMPLATES, phrases: dict[str, str
     )
 
 
-def _template_words(spark: SparkSession, templates: tuple[tuple[str, str, str], ...]) -> DataFrame:
+def _template_words(spark: SparkSession, templates: tuple[tuple[str, str, tuple[str, ...]], ...]) -> DataFrame:
     """``(template, word, at)``, a row per word of every template."""
     texts = F.array(*(F.lit(words) for _, words, _ in templates))
     listed = spark.range(1).select(F.posexplode(texts).alias("template", "words"))
     return listed.select("template", F.posexplode(F.split("words", " ")).alias("at", "word"))
 
 
-def rare_word_index(scanned: DataFrame, templates: tuple[tuple[str, str, str], ...] = TEMPLATES, rare_words: int = RARE_WORDS) -> DataFrame:
+def rare_word_index(scanned: DataFrame, templates: tuple[tuple[str, str, tuple[str, ...]], ...] = TEMPLATES, rare_words: int = RARE_WORDS) -> DataFrame:
     """``(template, word, at, idf)`` for the ``rare_words`` rarest words of each template.
 
     Document frequencies are counted over all rows of ``scanned``. The index is as large as
@@ -108,7 +123,7 @@ def rare_word_index(scanned: DataFrame, templates: tuple[tuple[str, str, str], .
     return store(ranked.select("template", "word", "at", "idf"), "licence-word-index")
 
 
-def template_labels(documents: DataFrame, scanned: DataFrame, templates: tuple[tuple[str, str, str], ...] = TEMPLATES, least_share: float = LEAST_SHARE) -> DataFrame:
+def template_labels(documents: DataFrame, scanned: DataFrame, templates: tuple[tuple[str, str, tuple[str, ...]], ...] = TEMPLATES, least_share: float = LEAST_SHARE) -> DataFrame:
     """``(doc_id, _text, found, score)`` for documents that hold a notice.
 
     ``score`` is the share of a template's rare words, weighted by rarity, found in place.
@@ -119,7 +134,7 @@ def template_labels(documents: DataFrame, scanned: DataFrame, templates: tuple[t
         scanned.where(F.arrays_overlap("present", F.array(*map(F.lit, rare)))).select(F.col("doc_id").alias("_id"), F.col("_text").alias("_held")).distinct(),
         "licence-word-holders",
     )
-    keys = F.array(*(F.when(F.col("text").rlike(_pattern(key)), F.lit(number)) for number, (_, _, key) in enumerate(templates)))
+    keys = F.array(*(F.when(F.col("text").rlike(_pattern(*phrases)), F.lit(number)) for number, (_, _, phrases) in enumerate(templates)))
     lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     same = documents.doc_id.eqNullSafe(F.col("_id")) & (F.xxhash64(documents.text) == F.col("_held"))
     hopeful = documents.join(holders, same, "left_semi").select(

@@ -270,6 +270,17 @@ def test_licences_by_phrase_and_by_template(spark):
     }
 
 
+def test_published_gpl_notices_are_told_apart(spark):
+    notice = "This program is free software{} you can redistribute it and/or modify\n * it under the terms of the GNU General Public License {}"
+    published = "as published by\n * the Free Software Foundation, either version {} of the License, or\n * (at your option) any later version."
+    texts = [
+        (1, notice.format(":", published.format(3))), (2, notice.format(";", published.format(2))),
+        (3, notice.format(";", "version 2 as published by the Free Software Foundation.")), (4, notice.format(";", "of some kind")),
+    ]
+    rows = licenses.scan_licenses(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {row["doc_id"]: row["labels"] for row in rows} == {1: "gpl-3", 2: "gpl-2", 3: "gpl-2", 4: ""}
+
+
 def test_reworded_benchmark_items_are_found(spark):
     items = [(n, prose(100 + n, 20 + n)) for n in range(30)] + [(None, "x"), (99, None), (98, "")]
     rng = random.Random(10)
