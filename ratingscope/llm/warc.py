@@ -28,7 +28,7 @@ END = "\r\n\r\n"
 MAGIC = b"WARC/1.1\r\n"
 SMALLEST_SHARED = 100
 RANGE_BYTES = 8 << 20
-MAX_HEADER = 1 << 16
+HEAD_BYTES = 1 << 16
 READ_BYTES = 1 << 20
 RECORD = "file string, at long, next long, record_type string, page_id long, refers_to long, payload_at long, payload_bytes long, payload_digest string"
 
@@ -91,15 +91,36 @@ def _page_number(urn: str | None) -> int | None:
     return int(found[1]) if found else None
 
 
-def parse_record(file: str, at: int, data: bytes) -> dict | None:
-    """What the record beginning with ``data`` says, or None if that is no record's head."""
-    head, end, rest = data.partition(END.encode())
+def _head_reader(source: pa.NativeFile, begin: int, data: bytes):
+    """A function that gives the bytes from ``at`` up to a blank line, or to ``limit`` if none comes before.
+
+    It looks in ``data``, which was read at ``begin``, and reads on where that ends too early.
+    """
+
+    def read_head(at: int, limit: int) -> bytes:
+        head, size = bytearray(data[at - begin : min(limit - begin, at - begin + HEAD_BYTES)]) if at >= begin else bytearray(), HEAD_BYTES
+        searched = 0
+        while (end := head.find(END.encode(), searched)) < 0 and at + len(head) < limit:
+            searched = max(0, len(head) - len(END) + 1)
+            piece = source.read_at(min(size, limit - at - len(head)), at + len(head))
+            if not piece:
+                break
+            head += piece
+            size = min(size * 2, READ_BYTES)
+        return bytes(head if end < 0 else head[: end + len(END)])
+
+    return read_head
+
+
+def parse_record(file: str, at: int, size: int, read_head) -> dict | None:
+    """What the record at ``at`` of a file of ``size`` bytes says, or None if no record's head stands there."""
+    head, end, _ = read_head(at, size).partition(END.encode())
     fields = _fields(head)
     length = fields.get("content-length", "")
     if not end or not length.isascii() or not length.isdigit() or "warc-type" not in fields:
         return None
     block_at = at + len(head) + len(end)
-    http_head, http_end, _ = rest[: int(length)].partition(END.encode())
+    http_head, http_end, _ = read_head(block_at, min(block_at + int(length), size)).partition(END.encode())
     payload = _fields(http_head).get("content-length", "") if http_end else ""
     return {
         "file": file, "at": at, "next": block_at + int(length) + len(END), "record_type": fields["warc-type"],
@@ -123,9 +144,10 @@ def _candidates(range_bytes: int):
             files, path = open_store(file)
             with files.open_input_file(path) as source:
                 end = min(begin + range_bytes, source.size())
-                data = source.read_at(min(end + MAX_HEADER, source.size()) - begin, begin)
-            places = (found.start() for found in re.finditer(re.escape(MAGIC), data))
-            found = (parse_record(file, begin + at, data[at : at + MAX_HEADER]) for at in places if begin + at < end)
+                data = source.read_at(min(end + HEAD_BYTES, source.size()) - begin, begin)
+                places = (found.start() for found in re.finditer(re.escape(MAGIC), data))
+                read_head = _head_reader(source, begin, data)
+                found = [parse_record(file, begin + at, source.size(), read_head) for at in places if begin + at < end]
             yield _batch([record for record in found if record], RECORD_ARROW)
 
     return each
@@ -152,12 +174,20 @@ def _reachable(candidates: DataFrame) -> DataFrame:
 
 
 def read_index(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """One row per record of the archives in ``folder``, with its place and what its head says."""
+    """One row per record of the archives in ``folder``, with its place and what its head says.
+
+    Fails if the records of a file don't follow one another to its end.
+    """
     files = spark.read.format("binaryFile").load(folder).select("path", "length").where("length > 0")
     ranges = files.select("path", F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(range_bytes).cast("long"))).alias("begin"))
     spread = ranges.repartition(spark.sparkContext.defaultParallelism * 4, "path", "begin")
     candidates = store(spread.mapInArrow(_candidates(range_bytes), RECORD), "record-candidates")
-    return candidates.join(_reachable(candidates), ["file", "at"], "left_semi").select(*candidates.columns)
+    records = store(candidates.join(_reachable(candidates), ["file", "at"], "left_semi").select(*candidates.columns), "records")
+    ends = records.groupBy("file").agg(F.max("next").alias("end"))
+    broken = files.join(ends, F.col("path") == F.col("file"), "left").where(F.coalesce("end", F.lit(0)) != F.col("length")).first()
+    if broken:
+        raise ValueError(f"{broken['path']}: records end at byte {broken['end'] or 0} of {broken['length']}")
+    return records
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -247,6 +247,16 @@ def test_archives_reject_records_inside_payloads(spark):
     }
 
 
+def test_archives_keep_records_after_long_addresses(spark, scratch):
+    rows = [(1, "a", "one"), (2, "data:," + "x" * 200_000, "two"), (3, "b", "three")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    warc.write_archives(pages, f"{scratch}/whole")
+    assert sorted(row["page_id"] for row in warc.read_index(spark, f"{scratch}/whole").collect()) == [1, 2, 3]
+    spark.createDataFrame([("WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 90\r\n\r\ncut off",)], "value string").coalesce(1).write.text(f"{scratch}/broken")
+    with pytest.raises(ValueError, match="records end at byte"):
+        warc.read_index(spark, f"{scratch}/broken")
+
+
 def test_page_text_layout():
     html = """<title>no</title>intro <b>bold</b><p>one<p>two<br>three<ul><li>a<li>b<ol><li>x<li>y</ol></ul>
     <table><tr><th>Name<th>Qty<tr><td>apple<td>3</table><div hidden>no</div><p style="display: none">no</p><pre> a\n   b</pre>R&amp;D<script>no</script>"""
