@@ -44,6 +44,8 @@ IMPLIED_ENDS = {
     "tfoot": ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"}),
     "body": ({"head"}, {"html"}),
 }
+#: Start tags that may stand in head; any other ends it.
+IN_HEAD = set("head html title base basefont bgsound link meta style script noscript noframes template".split())
 CLOSES_PARAGRAPH = BLOCKS - set("li dt dd tr td th caption thead tbody tfoot option html body".split())
 SCOPE_ENDS = {"table", "td", "th", "caption", "html"}
 HIDING_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
@@ -105,6 +107,8 @@ class PageText(HTMLParser):
         self.hidden = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in CLOSES_PARAGRAPH:
             self._close_within({"p"}, SCOPE_ENDS)
         elif tag in IMPLIED_ENDS:
@@ -129,9 +133,16 @@ class PageText(HTMLParser):
         self._close_within({tag}, stops)
 
     def handle_data(self, data: str) -> None:
+        if data.strip(" \t\n\r\f\v"):
+            self._end_head()
         if not self.hidden:
             self.blocks[-1].inline.append(data if data in ("\v", "\n") or self._preformatted() else data.replace("\v", " "))
 
+    def _end_head(self) -> None:
+        """Close head if it is the innermost open element: authors may leave out its end tag."""
+        if self.open and self.open[-1][0] == "head":
+            self._close_last()
+
     def _preformatted(self) -> bool:
         return self.blocks[-1].tag == "pre"
 

@@ -267,6 +267,11 @@ def test_page_text_layout():
     assert html_text.page_text("</p></td>a < b") == "a < b"
 
 
+def test_head_ends_without_its_end_tag():
+    for page in ("<head><title>T</title><p>Hello", "<html><head><meta charset=x>\n<title>T</title>\n Hello", "<head><style>s</style><b>Hello</b>", "<head><title>T</title></head><body>Hello"):
+        assert html_text.page_text(page) == "Hello"
+
+
 def test_licences_by_phrase_and_by_template(spark):
     texts = [
         (1, "Under THE mit-License, cc by nc. Under the MIT license"), (2, "underé the mit license"), (3, None), (None, "x Apache License, Version 2.0"),
