@@ -24,7 +24,14 @@ from pyspark.sql import functions as F
 from ratingscope.llm.storage import read_documents
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN = set("head title script style template noscript svg math iframe object audio video canvas datalist textarea".split())
+UNSEEN = set("head title script style template noscript iframe object audio video canvas datalist".split())
+#: Parts of drawings and formulas that aren't rendered where they stand.
+UNSEEN_WITHIN = {
+    "svg": set("defs desc metadata symbol clippath mask marker pattern lineargradient radialgradient filter".split()),
+    "math": {"annotation", "annotation-xml"},
+}
+#: Their texts are set apart, so that a fraction's numbers or two labels don't read as one.
+SET_APART = {"svg": {"text"}, "math": {"mi", "mn", "mo", "ms", "mtext"}}
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure".split())
 BLOCKS = SPACED | set(
     "html body div section article aside nav header footer main address li dt dd tr td th caption form fieldset "
@@ -121,7 +128,7 @@ class PageText(HTMLParser):
         if tag in VOID:
             return
         given = dict(attrs)
-        hides = tag in UNSEEN or "hidden" in given or bool(HIDING_STYLE.search(given.get("style") or "")) or (tag == "dialog" and "open" not in given)
+        hides = tag in UNSEEN or self._within(UNSEEN_WITHIN, tag) or "hidden" in given or bool(HIDING_STYLE.search(given.get("style") or "")) or (tag == "dialog" and "open" not in given)
         self.open.append((tag, hides))
         self.names[tag] += 1
         self.hidden += hides
@@ -129,13 +136,18 @@ class PageText(HTMLParser):
             self.blocks.append(Block(tag, unseen=self.hidden > 0))
 
     def handle_endtag(self, tag: str) -> None:
+        if self._within(SET_APART, tag):
+            self.handle_data(" ")
         stops = SCOPE_ENDS - {tag} if tag not in ("html", "body", "table") else set()
         self._close_within({tag}, stops)
 
     def handle_data(self, data: str) -> None:
         if data.strip(" \t\n\r\f\v"):
             self._end_head()
-        if not self.hidden:
+        if self.names["textarea"] and data != "\v":
+            data = data.replace("\v", " ")
+            self.blocks[-1].inline += [] if self.hidden else [data if self._preformatted() else data.replace("\n", "\v")]
+        elif not self.hidden:
             self.blocks[-1].inline.append(data if data in ("\v", "\n") or self._preformatted() else data.replace("\v", " "))
 
     def _end_head(self) -> None:
@@ -143,6 +155,9 @@ class PageText(HTMLParser):
         if self.open and self.open[-1][0] == "head":
             self._close_last()
 
+    def _within(self, parts: dict[str, set[str]], tag: str) -> bool:
+        return any(tag in tags and self.names[outer] > 0 for outer, tags in parts.items())
+
     def _preformatted(self) -> bool:
         return self.blocks[-1].tag == "pre"
 

@@ -272,6 +272,12 @@ def test_head_ends_without_its_end_tag():
         assert html_text.page_text(page) == "Hello"
 
 
+def test_drawings_formulas_and_text_areas_are_read():
+    html = """<p>a <svg><title>no</title><desc>no</desc><defs><text>no</text></defs><text>left</text><text>right</text></svg> b</p>
+    <p><math><semantics><mfrac><mn>1</mn><mn>2</mn></mfrac><annotation>no</annotation></semantics></math></p><textarea>one\ntwo</textarea>"""
+    assert html_text.page_text(html) == "a left right b\n\n1 2\n\none\ntwo"
+
+
 def test_licences_by_phrase_and_by_template(spark):
     texts = [
         (1, "Under THE mit-License, cc by nc. Under the MIT license"), (2, "underé the mit license"), (3, None), (None, "x Apache License, Version 2.0"),
