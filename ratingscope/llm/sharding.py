@@ -7,7 +7,8 @@ the slot's owner is its shard. Every shard owns nearly the same number of slots,
 a shard joins or leaves few other slots change hands.
 
 The table's size depends on the number of shards, never on the data, so it is broadcast;
-rows are placed in one pass, without a shuffle.
+rows are placed in one pass, without a shuffle. Writing them shuffles the rows once, so that
+each shard is a few files.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingscope.llm.storage import read_documents
+from ratingscope.session import new_run_dir
 
 TABLE_SLOTS = 65_537
 SHARDS = tuple(f"shard-{number:03d}" for number in range(64))
@@ -71,6 +73,14 @@ def write_shards(placed: DataFrame, path: str) -> None:
     placed.repartition("shard", F.pmod("slot", F.lit(16))).write.partitionBy("shard").parquet(path)
 
 
+def shard_documents(documents: DataFrame, shards: list[str]) -> DataFrame:
+    """Write whole ``documents`` to their shards, by id, and read the shards back."""
+    placed = place(documents, "doc_id", shards)
+    folder = new_run_dir(documents.sparkSession, "shards")
+    write_shards(placed, folder)
+    return documents.sparkSession.read.schema(placed.schema).parquet(folder)
+
+
 def run_shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shard of every document, by its id."""
-    return place(read_documents(spark, data_dir).select("doc_id"), "doc_id", list(SHARDS))
+    """All documents, as read back from their shards."""
+    return shard_documents(read_documents(spark, data_dir), list(SHARDS))

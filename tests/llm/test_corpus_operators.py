@@ -348,3 +348,12 @@ def test_slots_are_shared_evenly_and_mostly_stay(spark):
     assert placed.where("key IS NULL").select("shard").distinct().count() > 5
     with pytest.raises(ValueError):
         sharding.slot_owners(names, 1_000)
+
+
+def test_shards_hold_whole_documents(spark, scratch):
+    rows = [(n or None, f"text {n}", "en", "s", 6) for n in range(40)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    documents.write.parquet(f"{scratch}/documents.parquet")
+    sharded = sharding.run_shard_placement(spark, scratch)
+    assert sharded.columns == [*documents.columns, "slot", "shard"]
+    assert Counter(tuple(row)[:5] for row in sharded.collect()) == Counter(rows)
