@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -37,3 +37,14 @@ def scratch_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A folder name, unique to this call, for the files one job run writes."""
     return f"{scratch_root(spark)}/ratingscope/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def settled(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to the shared folder and read from there.
+
+    For tables that a job uses more than once or builds on round after round: later steps
+    neither repeat the work before them nor lose it with an executor.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
