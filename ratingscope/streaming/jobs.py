@@ -96,7 +96,8 @@ def read_stream(spark: SparkSession, source: StreamSource, schema: str, max_file
     return reader.parquet(source.folder)
 
 
-def _run(df: DataFrame, paths: StreamPaths, handler, output_mode: str) -> None:
+def run_batches(df: DataFrame, paths: StreamPaths, handler, output_mode: str) -> None:
+    """Hand every batch that is there to ``handler``, then stop; a later call goes on from the checkpoint."""
     query = (
         df.writeStream.outputMode(output_mode)
         .foreachBatch(handler)
@@ -131,7 +132,7 @@ def _keyed_output(spark, rows: DataFrame, paths: StreamPaths, name: str, key: st
     def log(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(batch, paths.table(name), batch_id)
 
-    _run(rows, paths, upsert if write_mode == "upsert" else log, "update")
+    run_batches(rows, paths, upsert if write_mode == "upsert" else log, "update")
     if write_mode == "upsert":
         return read_or_empty(spark, paths.table(name), schema, ("bucket",))
     return latest_by_key(spark, paths.table(name), key, schema)
@@ -168,7 +169,7 @@ def stream_review_quality(spark, source, paths: StreamPaths, max_files_per_trigg
         )
         long.write.mode("overwrite").parquet(paths.table("quality"))
 
-    _run(counts, paths, publish, "complete")
+    run_batches(counts, paths, publish, "complete")
     return read_or_empty(spark, paths.table("quality"), QUALITY_SCHEMA)
 
 
@@ -178,20 +179,18 @@ def stream_dangling_reviews(spark, source, products: DataFrame, paths: StreamPat
     Returns the quarantine table.
     """
     stream = read_stream(spark, source, REVIEWS_SCHEMA, max_files_per_trigger)
-    keys = products.select("asin").where(F.col("asin").isNotNull())
+    keys = products.select("asin", F.lit(True).alias("in_catalog")).where(F.col("asin").isNotNull())
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        looked_up = skew_join(batch.persist(), keys, "asin", "left").persist()
         try:
-            columns = batch.columns
-            dangling = skew_join(batch, keys, "asin", "left_anti").select(*columns)
-            linked = skew_join(batch, keys, "asin", "left_semi").select(*columns)
-            write_batch_partition(dangling, paths.table("quarantine"), batch_id)
-            write_batch_partition(linked, paths.table("linked"), batch_id)
+            write_batch_partition(looked_up.where("in_catalog IS NULL").select(*batch.columns), paths.table("quarantine"), batch_id)
+            write_batch_partition(looked_up.where("in_catalog").select(*batch.columns), paths.table("linked"), batch_id)
         finally:
+            looked_up.unpersist()
             batch.unpersist()
 
-    _run(stream, paths, route, "append")
+    run_batches(stream, paths, route, "append")
     return read_or_empty(spark, paths.table("quarantine"), REVIEWS_SCHEMA, ("batch_id",))
 
 
@@ -211,7 +210,7 @@ def stream_catalog_feed(spark, source, paths: StreamPaths, max_files_per_trigger
         finally:
             batch.unpersist()
 
-    _run(typed, paths, store, "append")
+    run_batches(typed, paths, store, "append")
     return read_or_empty(spark, paths.table("typed"), TYPED_FEED_SCHEMA, ("batch_id",))
 
 

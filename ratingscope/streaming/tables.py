@@ -53,7 +53,7 @@ def upsert_by_key(changed: DataFrame, table_path: str, staging_path: str, key: s
         return
     (
         spark.read.parquet(staging_path)
-        .repartition("bucket")
+        .hint("rebalance", "bucket")  # a large bucket is written by several tasks
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
@@ -108,5 +108,5 @@ def latest_by_key(spark: SparkSession, path: str, key: str, schema: str) -> Data
 def read_or_empty(spark: SparkSession, path: str, schema: str, drop: tuple[str, ...] = ()) -> DataFrame:
     """The table at ``path`` without helper columns, or an empty frame of ``schema``."""
     if table_exists(spark, path):
-        return spark.read.parquet(path).drop(*drop)
+        return spark.read.schema(schema).parquet(path).drop(*drop)  # given, as empty batches leave no file to read it from
     return spark.createDataFrame([], schema)
