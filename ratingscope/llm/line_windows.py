@@ -15,7 +15,6 @@ corpus, so it meets the texts in a shuffle at every size and is never broadcast.
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterator
 
@@ -24,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
+from xxhash import xxh3_128_digest
 
 from ratingscope.llm.storage import read_documents, store
 
@@ -32,10 +32,13 @@ PIECE_WORDS = 16
 #: Thai to Lao, Burmese, Khmer, kana and Chinese characters: written without blanks, two count as a word.
 UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff"
 PIECE = re.compile(rf"(?:\s*(?:[^\s{UNSPACED}]{{1,24}}|[{UNSPACED}]{{1,2}})){{1,{PIECE_WORDS}}}(?:\s+$)?")
-SENTENCE_END = re.compile(r"""(?<=[.!?\u2026])(?=\s)|(?<=[.!?\u2026]["')\]\u00bb\u201d])(?=\s)|(?<=[\u3002\uff01\uff1f])""")
+SENTENCE_END = re.compile(r"""[.!?\u2026]["')\]\u00bb\u201d]?(?=\s)|[\u3002\uff01\uff1f]""")
 
 
 def _is_short(text: str) -> bool:
+    """Whether ``text`` is one piece. Mostly its words, and its length for overlong ones, tell; else the pattern does."""
+    if len(text.split()) + len(text) // 24 <= PIECE_WORDS and (text.isascii() or max(text) < UNSPACED[0]):
+        return True
     first = PIECE.match(text)
     return not first or first.end() == len(text)
 
@@ -44,28 +47,34 @@ def line_pieces(line: str) -> list[str]:
     """The pieces of a line, each with the blanks before it; joined they give the line."""
     if _is_short(line):
         return [line]
-    return [piece for sentence in SENTENCE_END.split(line) if sentence for piece in PIECE.findall(sentence) or [sentence]]
+    ends = [0, *(end.end() for end in SENTENCE_END.finditer(line)), len(line)]
+    sentences = [line[begin:end] for begin, end in zip(ends, ends[1:]) if begin < end]
+    return [piece for sentence in sentences for piece in ([sentence] if _is_short(sentence) else PIECE.findall(sentence))]
 
 
 def _windows(width: int):
-    """Places and 128-bit hashes of the windows that hold a word; white space around pieces doesn't count."""
+    """Places and 128-bit hashes of the windows that hold a word; white space around pieces doesn't count.
+
+    Every piece is hashed once, and a window's hash is a sum of its pieces' hashes, each
+    multiplied by a number of its place.
+    """
+    factors = [np.uint64(pow(0x9E3779B97F4A7C15, at + 1, 1 << 64)) for at in range(width)]
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin in range(0, len(batch), 256):
                 part = batch.slice(begin, 256)
-                rows, places, hashes = [], [], []
-                for row, text in enumerate(part.column(2)):
-                    pieces = [piece.strip(" \t\r") for line in (text.as_py() or "").split("\n") for piece in line_pieces(line)]
-                    for at in range(len(pieces) - width + 1):
-                        window = "\n".join(pieces[at : at + width])
-                        if len(window) >= width:
-                            rows.append(row)
-                            places.append(at)
-                            hashes.append(hashlib.blake2b(window.encode("utf-8", "replace"), digest_size=16).digest())
-                halves = np.frombuffer(b"".join(hashes), "<i8").reshape(-1, 2)
-                own = [part.column(number).take(pa.array(rows, pa.int64())) for number in range(2)]
-                yield pa.RecordBatch.from_arrays([*own, pa.array(places, pa.int64()), *(pa.array(halves[:, half].copy()) for half in range(2))], ["doc_id", "text_hash", "at", "h1", "h2"])
+                texts = [[piece.strip(" \t\r") for line in (text or "").split("\n") for piece in line_pieces(line)] for text in part.column(2).to_pylist()]
+                sizes = np.array([len(pieces) for pieces in texts])
+                row, place = np.repeat(np.arange(len(texts)), sizes), np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                found = b"".join(xxh3_128_digest(piece.encode("utf-8", "replace")) for pieces in texts for piece in pieces)
+                hashes, filled = np.frombuffer(found, "<u8").reshape(-1, 2), np.array([piece != "" for pieces in texts for piece in pieces])
+                n = max(0, len(row) - width + 1)
+                steps = [slice(at, at + n) for at in range(width)]
+                kept = np.flatnonzero((row[:n] == row[len(row) - n :]) & np.any([filled[step] for step in steps], axis=0))
+                windows = sum(hashes[step][kept] * factor for step, factor in zip(steps, factors)).view(np.int64)
+                own = [part.column(number).take(pa.array(row[kept])) for number in range(2)]
+                yield pa.RecordBatch.from_arrays([*own, pa.array(place[kept]), *(pa.array(windows[:, half].copy()) for half in range(2))], ["doc_id", "text_hash", "at", "h1", "h2"])
 
     return each
 
@@ -125,14 +134,14 @@ def remove_repeated_lines(documents: DataFrame, width: int = WINDOW_PIECES) -> D
     named ``n_removed_lines`` is replaced.
     """
     removed = store(repeated_places(documents, width), "removed-lines")
-    removed = removed.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("places").alias("_places"))
-    same = documents.doc_id.eqNullSafe(F.col("_id")) & (F.xxhash64(documents.text) == F.col("_hash"))
     kept = [name for name in documents.columns if name != "n_removed_lines"]
-    joined = documents.join(removed.hint("merge"), same, "left")
-    cut = joined.withColumn("_cut", _cut(F.when(F.col("_places").isNotNull(), F.col("text")), "_places"))
+    rows = documents.select(F.struct(*kept).alias("row"))  # so no column name can clash
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("row.text") == F.col("text_hash"))
+    joined = rows.join(removed.hint("merge"), same, "left")
+    cut = joined.select("row", _cut(F.when(F.col("places").isNotNull(), F.col("row.text")), "places").alias("cut"))
     return cut.select(
-        *(F.coalesce("_cut.text", "text").alias(name) if name == "text" else F.col(name) for name in kept),
-        F.coalesce("_cut.n_lines", F.lit(0)).cast("long").alias("n_removed_lines"),
+        *(F.coalesce("cut.text", "row.text").alias(name) if name == "text" else F.col(f"row.`{name}`") for name in kept),
+        F.coalesce("cut.n_lines", F.lit(0)).cast("long").alias("n_removed_lines"),
     )
 
 

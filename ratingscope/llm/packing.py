@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratingscope.llm.storage import read_documents, store
-from ratingscope.llm.tokens import text_encoder, tokenizer_path
+from ratingscope.llm.tokens import TextEncoder, text_encoder, tokenizer_path
 
 SEQUENCE_TOKENS = 2048
 PIECES = "doc_id long, piece int, start long, length int, ids binary, part int, rank long"
@@ -142,7 +142,11 @@ def tokenized_pieces(documents: DataFrame, tokenizer: str, size: int = SEQUENCE_
     """Pieces with their ids, and their rank among their task's pieces of the same length."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = text_encoder(tokenizer), TaskContext.get().partitionId()
+        with text_encoder(tokenizer) as encoder:
+            yield from pieces(encoder, batches)
+
+    def pieces(encoder: TextEncoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId()
         seen = [0] * (size + 1)
         names = [field.split()[0] for field in PIECES.split(", ")]
         for batch in batches:

@@ -101,8 +101,9 @@ def _word_count(text: Column) -> Column:
 
 
 #: A text of under 50 words says too little, one whose words mostly repeat says it again and again.
+ENOUGH_WORDS = Rule("enough words", lambda text: _word_count(text) >= 50)
 BASE_RULES = (
-    Rule("enough words", lambda text: _word_count(text) >= 50),
+    ENOUGH_WORDS,
     Rule("few repeated words", lambda text: _with(words_of(text), lambda words: 100 * repeated_words(words) <= 50 * F.size(words))),
 )
 #: Markup debris, shouting, templates of equal lines, and character soup or unspaced blobs.

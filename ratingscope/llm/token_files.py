@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratingscope.llm.storage import open_store, publish, read_documents, store
-from ratingscope.llm.tokens import text_encoder, tokenizer_path
+from ratingscope.llm.tokens import TextEncoder, text_encoder, tokenizer_path
 from ratingscope.session import new_run_dir
 
 MAGIC = b"TOKDAC1\n"
@@ -121,7 +121,11 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str | None =
     path = tokenizer or tokenizer_path()
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, number = text_encoder(path), TaskContext.get().partitionId(), 0
+        with text_encoder(path) as encoder:
+            yield from files(encoder, batches)
+
+    def files(encoder: TextEncoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, number = TaskContext.get().partitionId(), 0
         doc_ids: list[int | None] = []
         found: list[bytes] = []
         held = 0

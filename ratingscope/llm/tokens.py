@@ -2,8 +2,8 @@
 
 A byte-level BPE tokenizer never joins a space to the word before it, so a text is the
 sequence of its words' ids, each word taken with the space in front. The same words come
-again and again, so ids are kept by word. Spark reuses its Python workers, and each keeps
-its words from one task to the next.
+again and again, so ids are kept by word while a task runs. Spark keeps idle Python workers,
+so the words are dropped at the end of the task.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ import os
 import re
 import string
 import struct
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 from tokenizers import Tokenizer
@@ -48,6 +50,7 @@ class WordIds(dict):
         written = tokenizer.pre_tokenizer.pre_tokenize_str
         plain = [" ", *filter(str.isalpha, map(chr, range(ord(LAST_PLAIN_LETTER) + 1)))]
         self.alphabet = str.maketrans({char: written(char)[0][0] for char in plain})
+        self.blank = " ".translate(self.alphabet)
 
     def __missing__(self, word: str) -> bytes:
         stem = word.rstrip(MARKS)
@@ -57,7 +60,8 @@ class WordIds(dict):
         elif len(stem) < len(word):
             found = self[stem] + self[word[len(stem) :]]
         else:  # the model takes a run of letters as one piece
-            found = _as_bytes([token.id for token in self.model.tokenize(word.translate(self.alphabet))])
+            written = word.replace(" ", self.blank) if word.isascii() else word.translate(self.alphabet)
+            found = _as_bytes([token.id for token in self.model.tokenize(written)])
         if len(self) >= self.kept_words:
             self.clear()
         self[word] = found
@@ -70,7 +74,6 @@ class TextEncoder:
     def __init__(self, path: str, kept_words: int = KEPT_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.ids = WordIds(self.tokenizer, kept_words)
 
     def encode(self, text: str | None) -> bytes:
@@ -86,6 +89,15 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=1)
-def text_encoder(path: str) -> TextEncoder:
-    """The encoder of this process."""
+def _loaded(path: str) -> TextEncoder:
     return TextEncoder(path)
+
+
+@contextmanager
+def text_encoder(path: str) -> Iterator[TextEncoder]:
+    """The encoder for one task; the tokenizer itself stays loaded for the next."""
+    encoder = _loaded(path)
+    try:
+        yield encoder
+    finally:
+        encoder.ids.clear()

@@ -11,6 +11,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ratingscope.llm import (
     components,
@@ -154,6 +155,24 @@ def test_repeated_passages_on_one_or_two_lines_go(spark):
     assert left == {**whole, 2: ("c\nd", 1), 3: ("", 1), 4: ("New words. More words.", 1), 6: ("e", 1), 8: ("", 2)}
 
 
+def test_repeated_windows_match_brute_force(spark):
+    """Every window that an earlier document or place holds is covered, however the columns are named."""
+    rng = random.Random(13)
+    lines = [prose(seed, rng.choice([2, 9, 30])) for seed in range(300, 312)] + ["", "  ", "a"]
+    texts = [(n, "\n".join(rng.choice(lines) for _ in range(rng.randint(0, 9)))) for n in range(60)]
+    first, covered = {}, {}
+    for doc_id, text in texts:
+        pieces = [piece.strip(" \t\r") for line in text.split("\n") for piece in line_windows.line_pieces(line)]
+        for at in range(len(pieces) - 2):
+            window = tuple(pieces[at : at + 3])
+            if any(window) and first.setdefault(window, (doc_id, at)) != (doc_id, at):
+                covered.setdefault(doc_id, set()).update(range(at, at + 3))
+    frame = spark.createDataFrame([(n, text, "i", "r", "c", 1) for n, text in texts], "doc_id long, text string, _id string, row string, cut string, text_hash int")
+    assert {row["doc_id"]: set(row["places"]) for row in line_windows.repeated_places(frame).collect()} == covered
+    kept = line_windows.remove_repeated_lines(frame)
+    assert kept.columns == [*frame.columns, "n_removed_lines"] and {tuple(row)[2:6] for row in kept.collect()} == {("i", "r", "c", 1)}
+
+
 def test_pieces_give_back_their_line():
     rng = random.Random(12)
     for _ in range(2_000):
@@ -162,12 +181,13 @@ def test_pieces_give_back_their_line():
 
 
 def test_encoder_agrees_with_the_tokenizer():
-    encoder = tokens.TextEncoder(tokens.tokenizer_path(), kept_words=100)
+    encoder, tokenizer = tokens.TextEncoder(tokens.tokenizer_path(), kept_words=100), Tokenizer.from_file(tokens.tokenizer_path())
+    assert np.frombuffer(encoder.encode("a<|endoftext|>"), "<u4").tolist() == [64, 50256, 0]
     rng = random.Random(6)
     pieces = [*" \n\t\x00　\x1cab'é1!.ñ,", "'s", " the", "  ", "<|endoftext|>", "\U0001f600", "word ", "Ünd. "]
     for _ in range(3_000):
         text = "".join(rng.choice(pieces) for _ in range(rng.randint(0, 40)))
-        ids = [*encoder.tokenizer.encode(text, add_special_tokens=False).ids, 0]
+        ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids
 
 
