@@ -6,7 +6,7 @@ the documents are written as Parquet to the shared folder and read again, so a l
 executor costs the work of one stage at most.
 
     quality rules             texts that fail a rule go
-    line deduplication        passages that an earlier document holds are cut
+    line deduplication        passages that an earlier document holds are cut, and scraps go
     near-duplicates           one document of each group stays
     benchmark decontamination documents that hold a benchmark item go
     packing                   what is left fills sequences of 2048 tokens
@@ -24,11 +24,10 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents of which nothing is left after the cut go; ``n_chars`` follows the text."""
+    """Documents that the cut leaves with too few words go; ``n_chars`` follows the text."""
     cut = line_windows.remove_repeated_lines(docs)
-    emptied = (F.col("n_removed_lines") > 0) & (F.btrim("text", F.lit(" \t\r\n")) == "")
-    left = cut.where(F.coalesce(~emptied, F.lit(True))).withColumn("n_chars", F.length("text").cast("long"))
-    return left.select(*docs.columns)
+    left = cut.where((F.col("n_removed_lines") == 0) | quality.ENOUGH_WORDS.passes(F.col("text")))
+    return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
