@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ratingscope.operators.joins import skew_join
 from ratingscope.session import new_run_dir
 from ratingscope.sources.tables import PRODUCT_FEED_SCHEMA, REVIEWS_SCHEMA
-from ratingscope.streaming.jobs import StreamPaths, StreamSource, read_stream, run_batches, table_source
+from ratingscope.streaming.jobs import StreamPaths, StreamSource, read_stream, process_batches, table_source
 from ratingscope.streaming.tables import is_complete, read_or_empty, write_batch_partition
 
 REVIEW = "reviewerID string, asin string, overall double, unixReviewTime bigint"
@@ -76,7 +76,7 @@ def _take_batches(spark: SparkSession, reviews: StreamSource, feed: StreamSource
         finally:
             batch.unpersist()
 
-    run_batches(came.unionByName(products, allowMissingColumns=True), paths, attach, "append")
+    process_batches(came.unionByName(products, allowMissingColumns=True), paths, attach, "append")
 
 
 def run_review_product_stream_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ratingscope.functions.columns import nan_to_null
 from ratingscope.session import new_run_dir
 from ratingscope.sources.tables import REVIEWS_SCHEMA
-from ratingscope.streaming.jobs import StreamPaths, StreamSource, read_stream, run_batches, table_source
+from ratingscope.streaming.jobs import StreamPaths, StreamSource, read_stream, process_batches, table_source
 from ratingscope.streaming.tables import DEFAULT_BUCKETS, bucket_of, read_or_empty, upsert_by_key
 
 GAP_SECONDS = 7 * 86_400
@@ -65,7 +65,7 @@ def stream_review_bursts(
         changed = known.where(F.col("bucket").isin(touched)).join(new.select("asin").distinct(), "asin", "left_semi")
         upsert_by_key(review_bursts(changed, gap_seconds), paths.table("bursts"), f"{paths.staging('bursts')}/{batch_id}", "asin", buckets)
 
-    run_batches(stream, paths, update, "append")
+    process_batches(stream, paths, update, "append")
     return read_or_empty(spark, paths.table("bursts"), BURST_SCHEMA, ("bucket",))
 
 

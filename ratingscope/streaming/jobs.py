@@ -96,7 +96,7 @@ def read_stream(spark: SparkSession, source: StreamSource, schema: str, max_file
     return reader.parquet(source.folder)
 
 
-def run_batches(df: DataFrame, paths: StreamPaths, handler, output_mode: str) -> None:
+def process_batches(df: DataFrame, paths: StreamPaths, handler, output_mode: str) -> None:
     """Hand every batch that is there to ``handler``, then stop; a later call goes on from the checkpoint."""
     query = (
         df.writeStream.outputMode(output_mode)
@@ -132,7 +132,7 @@ def _keyed_output(spark, rows: DataFrame, paths: StreamPaths, name: str, key: st
     def log(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(batch, paths.table(name), batch_id)
 
-    run_batches(rows, paths, upsert if write_mode == "upsert" else log, "update")
+    process_batches(rows, paths, upsert if write_mode == "upsert" else log, "update")
     if write_mode == "upsert":
         return read_or_empty(spark, paths.table(name), schema, ("bucket",))
     return latest_by_key(spark, paths.table(name), key, schema)
@@ -169,7 +169,7 @@ def stream_review_quality(spark, source, paths: StreamPaths, max_files_per_trigg
         )
         long.write.mode("overwrite").parquet(paths.table("quality"))
 
-    run_batches(counts, paths, publish, "complete")
+    process_batches(counts, paths, publish, "complete")
     return read_or_empty(spark, paths.table("quality"), QUALITY_SCHEMA)
 
 
@@ -190,7 +190,7 @@ def stream_dangling_reviews(spark, source, products: DataFrame, paths: StreamPat
             looked_up.unpersist()
             batch.unpersist()
 
-    run_batches(stream, paths, route, "append")
+    process_batches(stream, paths, route, "append")
     return read_or_empty(spark, paths.table("quarantine"), REVIEWS_SCHEMA, ("batch_id",))
 
 
@@ -210,7 +210,7 @@ def stream_catalog_feed(spark, source, paths: StreamPaths, max_files_per_trigger
         finally:
             batch.unpersist()
 
-    run_batches(typed, paths, store, "append")
+    process_batches(typed, paths, store, "append")
     return read_or_empty(spark, paths.table("typed"), TYPED_FEED_SCHEMA, ("batch_id",))
 
 
