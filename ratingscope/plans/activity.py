@@ -52,7 +52,8 @@ def repeat_reviews(reviews: DataFrame) -> DataFrame:
     """
     keyed = reviews.where(F.col("reviewerID").isNotNull() & F.col("asin").isNotNull())
     hashable = [c for c, t in reviews.dtypes if "map<" not in t]
-    row = F.xxhash64(*[F.col(c) for c in hashable])
+    # The hash passes over nulls, so which columns are null is hashed, too.
+    row = F.xxhash64(*hashable, *[F.col(c).isNull() for c in hashable])
     # One exchange on (reviewerID, asin) of narrow rows serves both aggregation levels.
     narrow = keyed.select("reviewerID", "asin", row.alias("row_hash")).repartition("reviewerID", "asin")
     return (

@@ -6,8 +6,9 @@ import os
 
 import pytest
 
-from ratingscope.plans import audit, catalog, linkage, reviews
+from ratingscope.plans import activity, audit, catalog, linkage, ratings, reviews
 from ratingscope.session import scratch_root
+from ratingscope.sources.tables import REVIEWS_SCHEMA
 
 
 def _latest_report(spark, label: str, name: str) -> dict:
@@ -41,3 +42,24 @@ def test_job_saves_its_report(spark, sf001, job, label, name, keys):
     if label == "reviewer_summary":
         assert set(doc["avg_ratings"]) == {"count", "mean", "std", "min", "25%", "50%", "75%", "max"}
         assert {(r["measure"], r["statistic"]) for r in result} == {(m, s) for m in doc for s in doc[m]}
+
+
+@pytest.mark.parametrize(
+    "job,label",
+    [
+        (linkage.run_also_viewed_stats, "also_viewed_stats"),
+        (catalog.run_imputation_stats, "imputation_stats"),
+        (ratings.run_forest_test_rmse, "forest_test_rmse"),
+        (ratings.run_tree_tuning_report, "tree_tuning_report"),
+    ],
+    ids=lambda v: v if isinstance(v, str) else None,
+)
+def test_saved_report_is_the_returned_row(spark, sf001, job, label):
+    (row,) = job(spark, sf001).collect()
+    assert _latest_report(spark, label, "report.json") == row.asDict()
+
+
+def test_reviews_with_a_text_in_another_column_are_no_copies(spark):
+    rows = [("r", "p", None, None, "good", 5.0, None, 0, None), ("r", "p", None, None, None, 5.0, "good", 0, None)] + [("r", "q", None, None, "x", 1.0, "x", 0, None)] * 2
+    found = activity.repeat_reviews(spark.createDataFrame(rows, REVIEWS_SCHEMA)).collect()
+    assert {row["asin"]: (row["n_rows"], row["n_distinct_rows"]) for row in found} == {"p": (2, 2), "q": (2, 1)}
