@@ -3,7 +3,8 @@
 The page is parsed into open elements with the end tags that HTML lets authors leave out,
 and elements that no reader sees (scripts, styles, ``hidden``, ``display:none``) are
 skipped. Blocks begin on new lines, paragraphs and headings are set apart by a blank line,
-list items are marked and indented, and the cells of a table's columns are aligned.
+list items are marked and indented, and the cells of a table's columns are aligned, also
+where cells span several columns or rows.
 
 An element is rendered when it closes, into the lines of the block around it, so deeply
 nested pages need no recursion.
@@ -12,10 +13,12 @@ nested pages need no recursion.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -32,14 +35,17 @@ UNSEEN_WITHIN = {
 }
 #: Their texts are set apart, so that a fraction's numbers or two labels don't read as one.
 SET_APART = {"svg": {"text"}, "math": {"mi", "mn", "mo", "ms", "mtext"}}
-SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure".split())
+#: Boxes within a line, whose texts don't touch.
+BOXES = {"button", "select", "textarea"}
+LISTS = {"ul", "ol", "menu"}
+SPACED = LISTS | set("p h1 h2 h3 h4 h5 h6 dl table pre blockquote figure".split())
 BLOCKS = SPACED | set(
     "html body div section article aside nav header footer main address li dt dd tr td th caption form fieldset "
-    "details summary figcaption thead tbody tfoot option hr dialog".split()
+    "details summary figcaption thead tbody tfoot option hr dialog legend center hgroup search".split()
 )
 #: opening tag: (open elements that it closes, elements at which the search stops)
 IMPLIED_ENDS = {
-    "li": ({"li"}, {"ul", "ol"}),
+    "li": ({"li"}, LISTS),
     "dt": ({"dt", "dd"}, {"dl"}),
     "dd": ({"dt", "dd"}, {"dl"}),
     "option": ({"option"}, {"select"}),
@@ -53,12 +59,22 @@ IMPLIED_ENDS = {
 }
 #: Start tags that may stand in head; any other ends it.
 IN_HEAD = set("head html title base basefont bgsound link meta style script noscript noframes template".split())
-CLOSES_PARAGRAPH = BLOCKS - set("li dt dd tr td th caption thead tbody tfoot option html body".split())
+CLOSES_PARAGRAPH = BLOCKS - set("li dt dd tr td th caption thead tbody tfoot option legend html body".split())
 SCOPE_ENDS = {"table", "td", "th", "caption", "html"}
-HIDING_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
+HIDING_STYLE = re.compile(r"(?:^|;)\s*display\s*:\s*none", re.I)
+VISIBILITY = re.compile(r"(?:^|;)\s*visibility\s*:\s*(visible|hidden|collapse)", re.I)
+WHOLE_NUMBER = re.compile(r"\s*([+-]?[0-9]{1,9})")
 SPACES = re.compile(r"[ \t\n\r\f]+")
 #: Cells wider than this stay whole, but narrower ones in their column aren't padded to their width.
 ALIGNED_WIDTH = 80
+#: Cells that begin in later columns than this keep to their own row, which bounds the blank space in a page's text.
+SPANNED_COLUMNS = 100
+
+
+class Cell(NamedTuple):
+    lines: list[str]
+    columns: int = 1
+    rows: int = 1
 
 
 @dataclass
@@ -67,17 +83,20 @@ class Block:
 
     tag: str
     unseen: bool = False
+    preformatted: bool = False
+    span: tuple[int, int] = (1, 1)  # of a cell: columns and rows
+    number: int | None = None  # of a list item that states its own
     inline: list[str] = field(default_factory=list)
     lines: list[str] = field(default_factory=list)
     gap: bool = False
     items: int = 0
-    rows: list[list[list[str]]] = field(default_factory=list)
+    rows: list[list[Cell]] = field(default_factory=list)
 
     def end_line(self) -> None:
         text = "".join(self.inline)
         self.inline.clear()
-        if self.tag == "pre":
-            self.add(text.strip("\n").split("\n") if text.strip("\n") else [])
+        if self.preformatted:
+            self.add(text.strip("\n").split("\n") if text.strip() else [])
         else:
             self.add([line for line in (SPACES.sub(" ", part).strip(" ") for part in text.split("\v")) if line])
 
@@ -89,18 +108,48 @@ class Block:
             self.gap = spaced
 
 
-def aligned(rows: list[list[list[str]]]) -> list[str]:
+def placed(rows: list[list[Cell]]) -> list[list[tuple[int, Cell]]]:
+    """Every cell with its column, which lies right of cells that reach down from rows above."""
+    reach: dict[int, int] = {}  # column: the first row that is free again
+    table = []
+    for number, row in enumerate(rows):
+        column, cells = 0, []
+        for cell in row:
+            while reach.get(column, 0) > number:
+                column += 1
+            cells.append((column, cell))
+            if cell.rows > 1:
+                reach |= dict.fromkeys(range(column, min(column + cell.columns, SPANNED_COLUMNS)), number + cell.rows)
+            column += cell.columns
+        table.append(cells)
+    return table
+
+
+def aligned(rows: list[list[Cell]]) -> list[str]:
     """Lines of a table; cells may have several lines each."""
-    widths: dict[int, int] = {}
-    for row in rows:
-        for column, cell in enumerate(row):
-            widths[column] = max([widths.get(column, 0), *(len(line) for line in cell if len(line) <= ALIGNED_WIDTH)])
-    lines = []
-    for row in rows:
-        for number in range(max(map(len, row), default=0)):
-            cells = [cell[number] if number < len(cell) else "" for cell in row]
-            lines.append("  ".join(text.ljust(widths[column]) for column, text in enumerate(cells)).rstrip())
-    return lines
+    table = placed(rows)
+    begins = sorted({column for row in table for column, _ in row})
+    widths = [0] * len(begins)
+    spans = [[(bisect_left(begins, column), bisect_left(begins, column + cell.columns), cell.lines) for column, cell in row] for row in table]
+    for first, end, lines in sorted((span for row in spans for span in row), key=lambda span: span[1] - span[0]):
+        width = max((len(line) for line in lines if len(line) <= ALIGNED_WIDTH), default=0)
+        widths[end - 1] += max(0, width - sum(widths[first:end]) - 2 * (end - first - 1))
+    text = []
+    for row in spans:
+        for number in range(max((len(lines) for _, _, lines in row), default=0)):
+            parts, at = [], 0
+            for first, end, lines in row:
+                parts += [" " * width for width in widths[at:first]]
+                parts.append((lines[number] if number < len(lines) else "").ljust(sum(widths[first:end]) + 2 * (end - first - 1)))
+                at = end
+            text.append("  ".join(parts).rstrip())
+    return text
+
+
+def whole_number(value: str | None, otherwise: int | None) -> int | None:
+    """The number that an attribute begins with."""
+    found = WHOLE_NUMBER.match(value or "")
+    return int(found[1]) if found else otherwise
 
 
 class PageText(HTMLParser):
@@ -108,7 +157,7 @@ class PageText(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []  # every open element, and whether it is hidden itself
+        self.open: list[tuple[str, bool, bool]] = []  # every open element, whether it takes its content away, and whether its own text is invisible
         self.names: Counter[str] = Counter()  # of open elements
         self.blocks = [Block("html")]
         self.hidden = 0
@@ -127,16 +176,29 @@ class PageText(HTMLParser):
             self.blocks[-1].end_line()
         if tag in VOID:
             return
+        if tag in BOXES:
+            self.handle_data(" ")
         given = dict(attrs)
-        hides = tag in UNSEEN or self._within(UNSEEN_WITHIN, tag) or "hidden" in given or bool(HIDING_STYLE.search(given.get("style") or "")) or (tag == "dialog" and "open" not in given)
-        self.open.append((tag, hides))
+        style = given.get("style") or ""
+        hides = tag in UNSEEN or self._within(UNSEEN_WITHIN, tag) or "hidden" in given or bool(HIDING_STYLE.search(style)) or (tag == "dialog" and "open" not in given)
+        stated = VISIBILITY.findall(style)
+        veiled = stated[-1].lower() != "visible" if stated else bool(self.open) and self.open[-1][2]
+        self.open.append((tag, hides, veiled))
         self.names[tag] += 1
         self.hidden += hides
         if tag in BLOCKS:
-            self.blocks.append(Block(tag, unseen=self.hidden > 0))
+            block = Block(tag, unseen=self.hidden > 0, preformatted=tag == "pre" or self._preformatted())
+            if tag in ("td", "th"):
+                rows = whole_number(given.get("rowspan"), 1)
+                block.span = min(max(whole_number(given.get("colspan"), 1), 1), 1_000), rows if rows > 0 else 65_534 if rows == 0 else 1
+            elif tag == "li":
+                block.number = whole_number(given.get("value"), None)
+            elif tag == "ol":
+                block.items = whole_number(given.get("start"), 1) - 1
+            self.blocks.append(block)
 
     def handle_endtag(self, tag: str) -> None:
-        if self._within(SET_APART, tag):
+        if self._within(SET_APART, tag) or tag in BOXES:
             self.handle_data(" ")
         stops = SCOPE_ENDS - {tag} if tag not in ("html", "body", "table") else set()
         self._close_within({tag}, stops)
@@ -146,8 +208,8 @@ class PageText(HTMLParser):
             self._end_head()
         if self.names["textarea"] and data != "\v":
             data = data.replace("\v", " ")
-            self.blocks[-1].inline += [] if self.hidden else [data if self._preformatted() else data.replace("\n", "\v")]
-        elif not self.hidden:
+            self.blocks[-1].inline += [data if self._preformatted() else data.replace("\n", "\v")] if self._visible() else []
+        elif self._visible():
             self.blocks[-1].inline.append(data if data in ("\v", "\n") or self._preformatted() else data.replace("\v", " "))
 
     def _end_head(self) -> None:
@@ -159,7 +221,10 @@ class PageText(HTMLParser):
         return any(tag in tags and self.names[outer] > 0 for outer, tags in parts.items())
 
     def _preformatted(self) -> bool:
-        return self.blocks[-1].tag == "pre"
+        return self.blocks[-1].preformatted
+
+    def _visible(self) -> bool:
+        return not self.hidden and not (self.open and self.open[-1][2])
 
     def _close_within(self, tags: set[str], stops: set[str]) -> None:
         """Close the outermost open element of ``tags`` that lies inside the innermost of ``stops``."""
@@ -178,7 +243,7 @@ class PageText(HTMLParser):
             self._close_last()
 
     def _close_last(self) -> None:
-        tag, hides = self.open.pop()
+        tag, hides, _ = self.open.pop()
         self.names[tag] -= 1
         self.hidden -= hides
         if tag not in BLOCKS:
@@ -190,20 +255,21 @@ class PageText(HTMLParser):
         around = self.blocks[-1]
         around.end_line()
         if tag in ("td", "th") and around.tag == "tr":
-            around.rows.append([block.lines])
+            around.rows.append([Cell(block.lines, *block.span)])
         elif tag == "tr" and around.tag in ("table", "thead", "tbody", "tfoot"):
             around.rows.append([cell for one in block.rows for cell in one])
             around.add(block.lines)
         elif tag in ("thead", "tbody", "tfoot") and around.tag == "table":
-            around.rows += block.rows
+            left = range(len(block.rows), 0, -1)  # no cell reaches beyond its group of rows
+            around.rows += [[cell._replace(rows=min(cell.rows, most)) for cell in row] for most, row in zip(left, block.rows)]
             around.add(block.lines)
         elif tag == "li":
-            around.items += 1
+            around.items = around.items + 1 if block.number is None else block.number
             mark = f"{around.items}. " if around.tag == "ol" else "- "
             around.add([(mark if number == 0 else " " * len(mark) if line else "") + line for number, line in enumerate(block.lines)])
         else:
             lines = block.lines + aligned([[cell for one in block.rows for cell in one]] if tag == "tr" else block.rows)
-            around.add(lines, spaced=tag in SPACED and not (tag in ("ul", "ol") and around.tag == "li"))
+            around.add(lines, spaced=tag in SPACED and not (tag in LISTS and around.tag == "li"))
 
     def text(self) -> str:
         self.close()

@@ -277,6 +277,28 @@ def test_archives_keep_records_after_long_addresses(spark, scratch):
         warc.read_index(spark, f"{scratch}/broken")
 
 
+def test_page_text_of_cells_that_span():
+    html = """<table><tr><th rowspan=2>name<th colspan=2>price<th>note<tr><th>new<th>used<th>x
+<tr><td>lamp<td>10<td>4<td>ok<tr><td colspan=3>nothing else<td>end</table>"""
+    assert html_text.page_text(html) == "\n".join(["name  price      note", "      new  used  x", "lamp  10   4     ok", "nothing else     end"])
+    groups = "<table><thead><tr><th rowspan=0>a<th>b<tbody><tr><td>c<td>d</table>"
+    assert html_text.page_text(groups) == "a  b\nc  d"
+    stairs = "<table>" + "<tr><td rowspan=65534 colspan=1000>a" * 5_000 + "</table>"
+    assert html_text.page_text(stairs).split() == ["a"] * 5_000
+
+
+def test_page_text_keeps_spacing_in_blocks_of_preformatted_text():
+    assert html_text.page_text("<pre><div>if x:</div><div>    y  =  1</div></pre><p>a  b") == "if x:\n    y  =  1\n\na b"
+
+
+def test_page_text_of_buttons_list_numbers_and_visible_parts():
+    assert html_text.page_text("<button>Buy</button><button>Sell</button>") == "Buy Sell"
+    assert html_text.page_text("<fieldset><legend>Size</legend>large</fieldset>") == "Size\nlarge"
+    assert html_text.page_text("<ol start=3><li>c<li>d<li value=9>i<li>j</ol>") == "3. c\n4. d\n9. i\n10. j"
+    hidden = "<div style='visibility:hidden'>no <b style='visibility: visible'>yes</b> no<p style='visibility:visible'>also</div><div style='display:none'>no<b style='visibility:visible'>no</b></div>"
+    assert html_text.page_text(hidden) == "yes\n\nalso"
+
+
 def test_page_text_layout():
     html = """<title>no</title>intro <b>bold</b><p>one<p>two<br>three<ul><li>a<li>b<ol><li>x<li>y</ol></ul>
     <table><tr><th>Name<th>Qty<tr><td>apple<td>3</table><div hidden>no</div><p style="display: none">no</p><pre> a\n   b</pre>R&amp;D<script>no</script>"""
