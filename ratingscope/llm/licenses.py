@@ -27,11 +27,11 @@ PHRASES = {
 }
 
 
-def _gpl(version: int) -> tuple[str, ...]:
-    name = "gnu general public license"
+def _gpl(version: int | str, name: str = "gnu general public license") -> tuple[str, ...]:
     return f"{name} * version {version}", f"{name} * v{version}", f"version {version} of the {name}"
 
 
+_LESSER, _AFFERO = "gnu lesser general public license", "gnu affero general public license"
 _GPL_NOTICE = "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license"
 #: label, words of the notice, key phrases of which one must stand in the document; * is up to 12 words that name no version
 TEMPLATES = (
@@ -43,9 +43,15 @@ TEMPLATES = (
     ("gpl-2", "this program is free software you can redistribute it under the terms of the gnu general public license version 2", _gpl(2)),
     ("gpl-2", f"{_GPL_NOTICE} as published by the free software foundation either version 2 of the license or at your option any later version", _gpl(2)),
     ("gpl-2", f"{_GPL_NOTICE} version 2 as published by the free software foundation", _gpl(2)),
+    ("lgpl-2.1", f"this library is free software you can redistribute it and or modify it under the terms of the {_LESSER} as published by the free software foundation either version 2 1 of the license or at your option any later version", _gpl("2 1", _LESSER)),
+    ("lgpl-3", f"this program is free software you can redistribute it and or modify it under the terms of the {_LESSER} as published by the free software foundation either version 3 of the license or at your option any later version", _gpl(3, _LESSER)),
+    ("agpl-3", f"this program is free software you can redistribute it and or modify it under the terms of the {_AFFERO} as published by the free software foundation either version 3 of the license or at your option any later version", _gpl(3, _AFFERO)),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies", ("distribute this software for any purpose with or without fee is hereby granted",)),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", ("redistribution and use in source and binary forms",)),
     ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0", ("mozilla public license v 2 0", "mozilla public license version 2 0")),
     ("cc-by-nc", "licensed under a creative commons attribution noncommercial 4 0 international license", ("creative commons attribution noncommercial",)),
+    ("cc-by", "licensed under a creative commons attribution 4 0 international license", tuple(f"creative commons attribution {version} 0" for version in (4, 3, 2))),
+    ("cc-by-sa", "licensed under a creative commons attribution sharealike 4 0 international license", ("creative commons attribution sharealike", "creative commons attribution share alike")),
     ("unlicense", "this is free and unencumbered software released into the public domain", ("free and unencumbered software",)),
 )
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"

@@ -69,8 +69,12 @@ def place(rows: DataFrame, key: str, shards: list[str], slots: int = TABLE_SLOTS
 
 
 def write_shards(placed: DataFrame, path: str) -> None:
-    """Write placed rows as one folder per shard; tasks keep to the few shards they hold."""
-    placed.repartition("shard", F.pmod("slot", F.lit(16))).write.partitionBy("shard").parquet(path)
+    """Write placed rows as one folder per shard.
+
+    Tasks keep to the few shards they hold, and a large shard is written by as many tasks as
+    its size asks for (``spark.sql.adaptive.advisoryPartitionSizeInBytes``).
+    """
+    placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
 
 
 def shard_documents(documents: DataFrame, shards: list[str]) -> DataFrame:

@@ -399,3 +399,16 @@ def test_shards_hold_whole_documents(spark, scratch):
     sharded = sharding.run_shard_placement(spark, scratch)
     assert sharded.columns == [*documents.columns, "slot", "shard"]
     assert Counter(tuple(row)[:5] for row in sharded.collect()) == Counter(rows)
+
+
+def test_notices_of_related_licences_are_told_apart(spark):
+    free = "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} General Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    attribution = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    isc = "Permission to use, copy, modify, and{} distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."
+    texts = {
+        "lgpl-2.1": free.format("library", "Lesser", "2.1"), "lgpl-3": free.format("program", "Lesser", 3), "agpl-3": free.format("program", "Affero", 3),
+        "cc-by": attribution.format(""), "cc-by-nc": attribution.format("-NonCommercial"), "cc-by-sa": attribution.format("-ShareAlike"),
+        "isc": isc.format("/or"), "": "Copying this software for any purpose needs permission; the fee is stated above.",
+    }
+    rows = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")).collect()
+    assert {row["doc_id"]: row["labels"] for row in rows} == dict(enumerate(texts))
