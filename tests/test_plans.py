@@ -2,7 +2,8 @@
 
 import re
 
-from ratingscope.plans import linkage, reviews
+from ratingscope.operators.vectors import mean_vector
+from ratingscope.plans import embeddings, linkage, reviews
 from ratingscope.sources.tables import read_table
 
 
@@ -82,6 +83,14 @@ def test_correlation_reads_inputs_only_while_storing_key_moments(spark, sf001):
     assert _scans_of(df, "reviews") == 0 and _scans_of(df, "products") == 0
 
 
+def test_mean_vector_scans_twice(spark, sf001):
+    df = embeddings.embedding_mean_vector(read_table(spark, sf001, "embeddings"))
+    assert df._jdf.queryExecution().sparkPlan().toString().count("embeddings.parquet") == 2
+    vectors = [(1, [1.0, 3.0]), (2, [3.0, 5.0]), (3, [1.0]), (4, None), (5, [None, 1.0])]
+    mean = lambda rows: tuple(mean_vector(spark.createDataFrame(rows, "id int, v array<double>"), "id", "v").first())
+    assert mean(vectors) == (2, [2.0, 4.0]) and mean([(1, []), (2, [])]) == (2, []) and mean(vectors[3:]) == (0, None)
+
+
 def test_exact_quartiles_scan_twice_and_use_no_whole_column_buffer(spark, sf001, monkeypatch):
     from ratingscope.operators import quantiles
     from ratingscope.operators.profiling import describe, summary_stats

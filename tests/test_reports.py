@@ -5,10 +5,11 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from ratingscope.plans import activity, audit, catalog, linkage, ratings, reviews
+from ratingscope.plans import activity, audit, catalog, encoding, linkage, ratings, reviews, text
 from ratingscope.session import scratch_root
-from ratingscope.sources.tables import REVIEWS_SCHEMA
+from ratingscope.sources.tables import REVIEWS_SCHEMA, read_table
 
 
 def _latest_report(spark, label: str, name: str) -> dict:
@@ -51,6 +52,7 @@ def test_job_saves_its_report(spark, sf001, job, label, name, keys):
         (catalog.run_imputation_stats, "imputation_stats"),
         (ratings.run_forest_test_rmse, "forest_test_rmse"),
         (ratings.run_tree_tuning_report, "tree_tuning_report"),
+        (encoding.run_category_encoding_stats, "category_encoding_stats"),
     ],
     ids=lambda v: v if isinstance(v, str) else None,
 )
@@ -59,6 +61,18 @@ def test_saved_report_is_the_returned_row(spark, sf001, job, label):
     assert _latest_report(spark, label, "report.json") == row.asDict()
 
 
+def test_title_synonyms_saves_what_it_returns(spark, sf001):
+    common = text.run_title_tokens(spark, sf001).selectExpr("explode(tokens) AS word").groupBy("word").count()
+    words = [row["word"] for row in common.where("word <> ''").orderBy(F.desc("count"), "word").limit(2).collect()]
+    rows = text.title_synonyms(spark, sf001, queries=words, min_count=2).collect()
+    record = _latest_report(spark, "title_synonyms", "record.json")
+    assert set(record) == {"count_total", "size_vocabulary", "word_0_synonyms", "word_1_synonyms"}
+    assert {(row["count_total"], row["size_vocabulary"]) for row in rows} == {(record["count_total"], record["size_vocabulary"])}
+    for number, query in enumerate(words):
+        returned = sorted((row["rank"], row["word"], row["similarity"]) for row in rows if row["query"] == query)
+        assert len(returned) == 10 and [tuple(pair.values()) for pair in record[f"word_{number}_synonyms"]] == [pair[1:] for pair in returned]
+
+
 def test_reviews_with_a_text_in_another_column_are_no_copies(spark):
     rows = [("r", "p", None, None, "good", 5.0, None, 0, None), ("r", "p", None, None, None, 5.0, "good", 0, None)] + [("r", "q", None, None, "x", 1.0, "x", 0, None)] * 2
     found = activity.repeat_reviews(spark.createDataFrame(rows, REVIEWS_SCHEMA)).collect()
