@@ -8,16 +8,16 @@ Candidates are then checked on the words themselves: enough of the passage's wor
 stand in the document in the same order, and so must enough of the rarer half of its words,
 which carries the answer.
 
-The decomposition is fitted on a bounded sample of documents; word frequencies and the
-search cover every word of every document. The benchmark is taken in blocks, so that what
-each task holds is bounded. Documents are never shuffled.
+Word frequencies, the decomposition and the search all cover every word of every document.
+Texts are split into words once per block of 10,000 benchmark items; later passes read the
+words' numbers. Blocks bound what each task holds. Documents are never shuffled.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from bisect import bisect_right
 from collections.abc import Iterator
 from itertools import repeat
 
@@ -29,10 +29,11 @@ from pyspark.sql import functions as F
 from ratingscope.llm.storage import read_documents, store
 
 WORDS = re.compile(r"[^\W_]+")
-BLOCK_ITEMS = 1_000
+BLOCK_ITEMS = 10_000
 DIMENSIONS = 64
-FIT_DOCUMENTS = 20_000
-FIT_PARTS = 8
+PASSAGE_WORDS = 32
+SUM_WORDS = 1_024
+TARGETS = 1_000
 STRETCHES = (16, 24, 32, 48, 64)
 STEP = 4
 LEAST_COSINE = 0.6
@@ -91,64 +92,100 @@ def _rarity(encoded: DataFrame, n_words: int) -> np.ndarray:
     return rarity
 
 
-def _weighted(passages: list[np.ndarray], rarity: np.ndarray) -> np.ndarray:
-    """TF-IDF rows of unit length."""
-    rows = np.zeros((len(passages), len(rarity)), np.float32)
-    for row, words in zip(rows, passages):
-        np.add.at(row, words, rarity[words])
-    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+def gram_product(passage: np.ndarray, words: np.ndarray, rarity: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``A'(A right)``, with A the passages' TF-IDF rows of unit length.
 
+    ``words[i]`` stands in the passage numbered ``passage[i]``.
+    """
+    total = np.zeros(right.shape, np.float32)
+    known = words > 0
+    cells, counts = np.unique(passage[known].astype(np.int64) * len(rarity) + words[known], return_counts=True)
+    if not len(cells):
+        return total
+    row, word = np.divmod(cells, len(rarity))
+    value = counts * rarity[word]
+    value = (value / np.sqrt(np.bincount(row, value * value))[row]).astype(np.float32)[:, None]
+    begins = np.flatnonzero(np.diff(row, prepend=-1))
+    seen = np.add.reduceat(right[word] * value, begins)
+    spread = seen[np.cumsum(np.diff(row, prepend=row[0]) > 0)] * value
+    by_word = np.argsort(word, kind="stable")
+    begins = np.flatnonzero(np.diff(word[by_word], prepend=-1))
+    total[word[by_word][begins]] = np.add.reduceat(spread[by_word], begins)
+    return total
+
+
+def _corpus_product(encoded: DataFrame, rarity: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``gram_product`` over the passages of all documents.
+
+    Each task adds up its own passages. The tasks' sums are cut into ranges of words and
+    added per range on the executors, so the driver receives one sum in all.
+    """
+    width = right.shape[1]
 
-def _products(sample: DataFrame, rarity: np.ndarray, right: np.ndarray, gram: bool) -> np.ndarray:
-    """With A the sampled passages, (A R)'(A R) if ``gram``, else A'(A R), summed over the executors."""
-
-    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((right.shape[1] if gram else right.shape[0], right.shape[1]))
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(right.shape)
         for batch in batches:
-            texts = (np.frombuffer(words.as_py(), "<u4") for words in batch.column(0))
-            cut = [words[at : at + 32] for words in texts for at in range(0, len(words), 32)]
-            for at in range(0, len(cut), 512):
-                rows = _weighted(cut[at : at + 512], rarity)
-                seen = rows @ right
-                total += seen.T @ seen if gram else rows.T @ seen
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
+            texts, size = [], 0
+            for at, text in enumerate(batch.column(0), 1):
+                texts.append(np.frombuffer(text.as_py(), "<u4"))
+                size += len(texts[-1])
+                if size >= BATCH_WORDS or at == len(batch):
+                    passages = np.cumsum([0, *(-(-len(words) // PASSAGE_WORDS) for words in texts)])
+                    passage = np.concatenate([first + np.arange(len(words)) // PASSAGE_WORDS for first, words in zip(passages, texts)])
+                    total += gram_product(passage, np.concatenate(texts), rarity, right)
+                    texts, size = [], 0
+        parts = [total[at : at + SUM_WORDS].astype(np.float32).tobytes() for at in range(0, len(total), SUM_WORDS)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int64()), pa.array(parts, pa.binary())], ["part", "total"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, total in zip(batch.column(0).to_pylist(), batch.column(1)):
+                sums[part] = sums.get(part, 0) + np.frombuffer(total.as_py(), np.float32).astype(np.float64)
+        yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int64()), pa.array([total.tobytes() for total in sums.values()], pa.binary())], ["part", "total"])
 
-    parts = sample.select("words").mapInArrow(each, "total binary").collect()  # at most FIT_PARTS rows
-    return sum((np.frombuffer(part["total"]).reshape(-1, right.shape[1]) for part in parts), np.zeros((1, 1)))
+    shape = "part long, total binary"
+    summed = encoded.select("words").mapInArrow(multiply, shape).repartition("part").mapInArrow(add, shape)
+    total = np.zeros(right.shape)
+    for row in summed.collect():  # one row per SUM_WORDS words of the block
+        total[row["part"] * SUM_WORDS :][:SUM_WORDS] = np.frombuffer(row["total"]).reshape(-1, width)
+    return total
 
 
 def latent_words(encoded: DataFrame, passages: Passages, rarity: np.ndarray, dimensions: int = DIMENSIONS) -> np.ndarray:
     """A vector per word: its rarity times its place in the passages' leading directions.
 
-    The range is found by one multiplication of random vectors with the passages' Gram
-    matrix, the directions by decomposing the passages within that range. The benchmark's
-    own passages count as much as all sampled ones together.
+    The passages' Gram matrix is multiplied once with random vectors; the directions come
+    from the product alone (the Nyström form of the randomised decomposition), so the
+    documents are passed once. The benchmark's own passages count as much as all of theirs.
     """
-    n = encoded.count()
-    sample = store(encoded.sample(min(1.0, FIT_DOCUMENTS / max(n, 1)), seed=11).coalesce(FIT_PARTS), "fitted-passages")
-    own = _weighted(passages.words, rarity)
     size = min(dimensions + 8, len(rarity))
-    start = np.random.default_rng(5).standard_normal((len(rarity), size)).astype(np.float32)
-    found, own_part = _products(sample, rarity, start, gram=False), own.T @ (own @ start)
-    balance = np.linalg.norm(found) / max(np.linalg.norm(own_part), 1e-9) or 1.0
-    basis = np.linalg.qr(found + balance * own_part)[0].astype(np.float32)
-    inner = _products(sample, rarity, basis, gram=True) + balance * (own @ basis).T @ (own @ basis)
-    directions = basis @ np.linalg.eigh(inner)[1][:, ::-1][:, :dimensions]
+    start = np.linalg.qr(np.random.default_rng(5).standard_normal((len(rarity), size)))[0].astype(np.float32)
+    found = _corpus_product(encoded, rarity, start)
+    own = gram_product(np.repeat(np.arange(len(passages.words)), [len(words) for words in passages.words]), np.concatenate(passages.words), rarity, start)
+    found = found + (np.linalg.norm(found) / max(np.linalg.norm(own), 1e-9) or 1.0) * own
+    inner = start.T @ found
+    strengths, axes = np.linalg.eigh((inner + inner.T) / 2)
+    held = strengths > strengths[-1] * 1e-6
+    directions = np.linalg.svd(found @ (axes[:, held] / np.sqrt(strengths[held])), full_matrices=False)[0][:, :dimensions]
     return (directions * rarity[:, None]).astype(np.float32)
 
 
-def in_order(words: np.ndarray, passage: np.ndarray) -> int:
-    """The length of the longest common subsequence, a bit per word of ``passage``."""
+def word_places(passage: np.ndarray) -> dict[int, int]:
+    """Where each word stands in ``passage``, as bits."""
     places: dict[int, int] = {}
     for at, word in enumerate(passage.tolist()):
         places[word] = places.get(word, 0) | 1 << at
-    full = (1 << len(passage)) - 1
-    row = full
-    for word in words.tolist():
-        if met := places.get(word):
-            matched = row & met
-            row = (row + matched | row - matched) & full
-    return len(passage) - row.bit_count()
+    return places
+
+
+def in_order(words: list[int], places: dict[int, int], length: int) -> int:
+    """The length of the longest common subsequence of ``words`` and a passage of ``length`` words at ``places``."""
+    row = full = (1 << length) - 1
+    for met in filter(None, map(places.get, words)):
+        matched = row & met
+        row = (row + matched | row - matched) & full
+    return length - row.bit_count()
 
 
 def _searcher(passages: Passages, rarity: np.ndarray, vectors: np.ndarray):
@@ -158,13 +195,15 @@ def _searcher(passages: Passages, rarity: np.ndarray, vectors: np.ndarray):
     stretch_of = np.array(STRETCHES)[np.searchsorted(STRETCHES, lengths)]
     by_rarity = [sorted(set(words.tolist()), key=lambda word: (-rarity[word], word)) for words in passages.words]
     answers = [set(words[: math.ceil(len(words) * ANSWER_PART)]) for words in by_rarity]
+    places = [word_places(words) for words in passages.words]
+    groups = [own[at : at + TARGETS] for stretch in STRETCHES for own in [np.flatnonzero(stretch_of == stretch)] for at in range(0, len(own), TARGETS)]
 
     def candidates(words: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
         """``(begin, end, passage, cosine)`` of stretches near a passage."""
-        sums = vectors[words].reshape(-1, STEP, vectors.shape[1]).sum(axis=1, dtype=np.float64).cumsum(axis=0)
+        sums = sum(vectors[words[at::STEP]] for at in range(STEP)).astype(np.float64).cumsum(axis=0)
         known = (words > 0).reshape(-1, STEP).sum(axis=1).cumsum()
-        for stretch in np.unique(stretch_of):
-            own = np.flatnonzero(stretch_of == stretch)
+        for own in groups:
+            stretch = stretch_of[own[0]]
             long, step = stretch // STEP, max(1, stretch // STEP // 4)
             ends = np.arange(long, len(sums), step)
             ends = ends[known[ends] - known[ends - long] >= LEAST_IN_ORDER * lengths[own].min()]
@@ -183,16 +222,16 @@ def _searcher(passages: Passages, rarity: np.ndarray, vectors: np.ndarray):
             words = np.zeros(-(-(int(starts[-1]) + pad) // STEP) * STEP, np.int64)
             for start, text in zip(starts, texts):
                 words[start : start + len(text)] = text
+            begins, ends = starts.tolist(), [start + len(text) for start, text in zip(starts.tolist(), texts)]
             best: dict[tuple[int, int], tuple[float, float, float]] = {}
             for begin, end, passage, cosine in candidates(words):
-                target = passages.words[passage]
-                doc = max(0, int(np.searchsorted(starts, (begin + end) // 2, "right")) - 1)
-                around = words[max(begin - STEP * 4, int(starts[doc])) : min(end + STEP * 4, int(starts[doc]) + len(texts[doc]) if doc < len(texts) else 0)]
-                ordered = in_order(around, target) / len(target)
-                if ordered < LEAST_IN_ORDER:
+                doc = min(max(0, bisect_right(begins, (begin + end) // 2) - 1), len(texts) - 1)
+                around = words[max(begin - STEP * 4, begins[doc]) : min(end + STEP * 4, ends[doc])].tolist()
+                answered = len(answers[passage].intersection(around)) / len(answers[passage])
+                if answered < LEAST_ANSWER:
                     continue
-                answered = len(answers[passage].intersection(around.tolist())) / len(answers[passage])
-                if answered >= LEAST_ANSWER:
+                ordered = in_order(around, places[passage], int(lengths[passage])) / int(lengths[passage])
+                if ordered >= LEAST_IN_ORDER:
                     key = doc, passages.item_ids[passage]
                     best[key] = max(best.get(key, (0.0, 0.0, 0.0)), (ordered, answered, cosine))
             columns = [[doc_ids[doc] for doc, _ in best], [item for _, item in best], *([value[k] for value in best.values()] for k in range(3))]

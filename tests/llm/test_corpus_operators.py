@@ -361,6 +361,26 @@ def test_reworded_benchmark_items_are_found(spark):
     assert len(found & leaked) >= 0.95 * len(leaked) and not found - leaked
 
 
+def test_passage_products_match_dense_matrices():
+    rng = np.random.default_rng(12)
+    rarity, right = np.array([0, *rng.random(19)]), rng.standard_normal((20, 5)).astype(np.float32)
+    passage, words = np.sort(rng.integers(0, 9, 200)), rng.integers(0, 20, 200)
+    words[passage == 4] = 0  # a passage without any known word
+    rows = np.zeros((9, 20))
+    np.add.at(rows, (passage, words), rarity[words])
+    rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+    assert np.allclose(decontamination.gram_product(passage, words, rarity, right), rows.T @ (rows @ right), atol=1e-4)
+
+
+def test_benchmark_blocks_find_the_same_items(spark):
+    items = spark.createDataFrame([(n, prose(200 + n, 30)) for n in range(12)], "item_id long, text string")
+    texts = [(n, f"{prose(2_000 + n, 90)} {prose(200 + n % 12, 30)} {prose(3_000 + n, 90)}") for n in range(24)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    for block_items in (4, 1_000):
+        found = decontamination.find_leaks(documents, items, block_items).collect()
+        assert sorted((row["doc_id"], row["item_id"]) for row in found) == [(n, n % 12) for n in range(24)]
+
+
 def test_longest_common_subsequence_matches_brute_force():
     rng = random.Random(11)
     for _ in range(200):
@@ -368,7 +388,7 @@ def test_longest_common_subsequence_matches_brute_force():
         row = [0] * (len(b) + 1)
         for x in a:
             row = [0, *_next_row(row, x, b)]
-        assert decontamination.in_order(np.array(a), np.array(b)) == row[-1]
+        assert decontamination.in_order(a, decontamination.word_places(np.array(b)), len(b)) == row[-1]
 
 
 def _next_row(before, x, b):
