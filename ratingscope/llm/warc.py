@@ -4,9 +4,10 @@ Writing keeps one response record per distinct payload and lets the others revis
 Records are plain rows of text, which Spark's text writer ends with the format's blank
 line, so files appear through Spark's own commit.
 
-Reading splits files into byte ranges. A task can't know whether ``WARC/1.1`` in its range
-begins a record or stands in a page's text, so it emits every candidate with the offset at
-which the next record would begin. Records form a chain from the start of their file:
+Reading takes versions 1.0 and 1.1 of the format, also in ``.gz`` files that compress each
+record by itself, as public crawls are published. Files are split into byte ranges. A task
+can't know whether ``WARC/1.1`` (or a gzip mark) in its range begins a record or stands in a
+page's text, so it emits every candidate with the offset at which the next record would begin. Records form a chain from the start of their file:
 pointer jumping doubles the stretch that each candidate knows to be chained, and keeps the
 candidates that the chain from offset 0 reaches.
 """
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -25,12 +27,13 @@ from ratingscope.llm.storage import open_store, read_documents, store
 from ratingscope.session import new_run_dir
 
 END = "\r\n\r\n"
-MAGIC = b"WARC/1.1\r\n"
+MAGIC = re.compile(rb"WARC/1\.[01]\r\n")
+GZIP_MAGIC = re.compile(rb"\x1f\x8b\x08[\x00-\x1f]")
 SMALLEST_SHARED = 100
 RANGE_BYTES = 8 << 20
 HEAD_BYTES = 1 << 16
 READ_BYTES = 1 << 20
-RECORD = "file string, at long, next long, record_type string, page_id long, refers_to long, payload_at long, payload_bytes long, payload_digest string"
+RECORD = "file string, at long, next long, record_type string, page_id long, refers_to long, record_id string, url string, payload_at long, payload_end long, payload_bytes long, payload_digest string"
 
 
 def _revisits(pages: DataFrame, smallest_shared: int) -> DataFrame:
@@ -117,20 +120,61 @@ def parse_record(file: str, at: int, size: int, read_head) -> dict | None:
     head, end, _ = read_head(at, size).partition(END.encode())
     fields = _fields(head)
     length = fields.get("content-length", "")
-    if not end or not length.isascii() or not length.isdigit() or "warc-type" not in fields:
+    if not MAGIC.match(head + b"\r\n") or not end or not length.isascii() or not length.isdigit() or "warc-type" not in fields:
         return None
     block_at = at + len(head) + len(end)
-    http_head, http_end, _ = read_head(block_at, min(block_at + int(length), size)).partition(END.encode())
-    payload = _fields(http_head).get("content-length", "") if http_end else ""
+    block_end, payload_at, declared = block_at + int(length), block_at, length
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        http_head, http_end, _ = read_head(block_at, min(block_end, size)).partition(END.encode())
+        payload_at += len(http_head) + len(http_end)
+        declared = _fields(http_head).get("content-length", "") if http_end else ""
     return {
-        "file": file, "at": at, "next": block_at + int(length) + len(END), "record_type": fields["warc-type"],
+        "file": file, "at": at, "next": block_end + len(END), "record_type": fields["warc-type"],
         "page_id": _page_number(fields.get("warc-record-id")), "refers_to": _page_number(fields.get("warc-refers-to")),
-        "payload_at": block_at + len(http_head) + len(http_end),
-        "payload_bytes": int(payload) if payload.isascii() and payload.isdigit() else None,
+        "record_id": fields.get("warc-record-id"), "url": fields.get("warc-target-uri"),
+        "payload_at": payload_at, "payload_end": block_end,
+        "payload_bytes": int(declared) if declared.isascii() and declared.isdigit() else None,
         "payload_digest": fields.get("warc-payload-digest", "").removeprefix("sha256:"),
     }
 
 
+def inflate(source: pa.NativeFile, at: int) -> Iterator[tuple[bytes, int]]:
+    """Pieces of the gzip member at ``at``, each with the offset in the file up to which it was read.
+
+    The last offset is the member's end. Raises ``zlib.error`` if no whole member stands there.
+    """
+    member, size = zlib.decompressobj(31), HEAD_BYTES
+    while not member.eof:
+        data = member.unconsumed_tail
+        if not data:
+            data = source.read_at(size, at)
+            at, size = at + len(data), min(size * 2, READ_BYTES)
+        piece = member.decompress(data, READ_BYTES)
+        if not data and not piece and not member.eof:
+            raise zlib.error("the member is cut off")
+        yield piece, at - len(member.unused_data)
+
+
+def parse_compressed(file: str, at: int, source: pa.NativeFile) -> dict | None:
+    """As ``parse_record``, for a record that fills the gzip member at ``at``; its payload's place counts inflated bytes."""
+    start, size, end, record = bytearray(), 0, at, None
+    try:
+        for piece, end in inflate(source, at):
+            size += len(piece)
+            if record is None:
+                start += piece
+                if not MAGIC.match(start) and len(start) >= 10:
+                    return None
+                if start.count(END.encode()) > 1:  # both heads are there
+                    record = parse_record(file, 0, len(start), lambda begin, limit: bytes(start[begin:limit]))
+                    if record is None:
+                        return None
+    except zlib.error:
+        return None
+    record = record or parse_record(file, 0, len(start), lambda begin, limit: bytes(start[begin:limit]))
+    return {**record, "at": at, "next": end} if record and record["next"] == size else None
+
+
 def _batch(rows: list[dict], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(rows, schema)
 
@@ -145,9 +189,10 @@ def _candidates(range_bytes: int):
             with files.open_input_file(path) as source:
                 end = min(begin + range_bytes, source.size())
                 data = source.read_at(min(end + HEAD_BYTES, source.size()) - begin, begin)
-                places = (found.start() for found in re.finditer(re.escape(MAGIC), data))
+                compressed = file.endswith(".gz")
+                places = [begin + found.start() for found in (GZIP_MAGIC if compressed else MAGIC).finditer(data) if begin + found.start() < end]
                 read_head = _head_reader(source, begin, data)
-                found = [parse_record(file, begin + at, source.size(), read_head) for at in places if begin + at < end]
+                found = [parse_compressed(file, at, source) if compressed else parse_record(file, at, source.size(), read_head) for at in places]
             yield _batch([record for record in found if record], RECORD_ARROW)
 
     return each
@@ -176,7 +221,10 @@ def _reachable(candidates: DataFrame) -> DataFrame:
 def read_index(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """One row per record of the archives in ``folder``, with its place and what its head says.
 
-    Fails if the records of a file don't follow one another to its end.
+    ``page_id`` and ``refers_to`` are null for records that ``write_archives`` didn't write;
+    ``record_id`` and ``url`` tell those. In ``.gz`` files every record must be a gzip member of
+    its own, and ``payload_at`` and ``payload_end`` count the member's inflated bytes. Fails if
+    the records of a file don't follow one another to its end.
     """
     files = spark.read.format("binaryFile").load(folder).select("path", "length").where("length > 0")
     ranges = files.select("path", F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(range_bytes).cast("long"))).alias("begin"))
@@ -190,6 +238,19 @@ def read_index(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES)
     return records
 
 
+def _payload(source: pa.NativeFile, row: dict) -> Iterator[bytes]:
+    at, end = row["payload_at"], row["payload_end"]
+    if row["file"].endswith(".gz"):
+        begin = 0
+        for piece, _ in inflate(source, row["at"]):
+            yield piece[max(0, at - begin) : max(0, end - begin)]
+            begin += len(piece)
+        return
+    while at < end and (piece := source.read_at(min(end - at, READ_BYTES), at)):
+        yield piece
+        at += len(piece)
+
+
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([*RECORD_ARROW, pa.field("read_digest", pa.string())])
     opened: tuple[str, pa.NativeFile | None] = ("", None)
@@ -202,13 +263,11 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if opened[0] != row["file"]:
                 files, path = open_store(row["file"])
                 opened = row["file"], files.open_input_file(path)
-            digest, at, left = hashlib.sha256(), row["payload_at"], row["next"] - len(END) - row["payload_at"]
-            while left > 0:
-                piece = opened[1].read_at(min(left, READ_BYTES), at)
+            digest, size = hashlib.sha256(), 0
+            for piece in _payload(opened[1], row):
                 digest.update(piece)
-                at, left = at + len(piece), left - len(piece) if piece else 0
-            row["read_digest"] = digest.hexdigest()
-            row["payload_bytes"] = at - row["payload_at"]
+                size += len(piece)
+            row["read_digest"], row["payload_bytes"] = digest.hexdigest(), size
         yield _batch(rows, schema)
 
 

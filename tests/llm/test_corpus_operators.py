@@ -1,5 +1,6 @@
 """The corpus operators against brute force and round trips, on small rows made up for the tests."""
 
+import gzip
 import hashlib
 import math
 import random
@@ -267,6 +268,31 @@ def test_archives_reject_records_inside_payloads(spark):
     }
 
 
+def crawl_record(version: str, kind: str, url: str, block: bytes, content_type: str) -> bytes:
+    head = f"WARC/{version}\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:uuid:{url}>\r\nWARC-Target-URI: {url}\r\nContent-Type: {content_type}\r\n"
+    return f"{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+
+
+@pytest.mark.parametrize("version", ["1.0", "1.1"])
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_archives_of_other_writers(spark, tmp_path, version, pack):
+    """Made-up crawl files: a header record, then pages, one of which holds an archive itself."""
+    inner = gzip.compress(b"WARC/1.0\r\nno record") + crawl_record("1.0", "response", "inner", b"x" * 9, "text/plain")
+    noise = random.Random(13).randbytes(3_000_000)
+    payloads = {"a": b"", "b": b"<p>text</p>" * 50, "c": inner, "d": noise, "e": b"\r\n\r\n" * 9}
+    records = [crawl_record(version, "warcinfo", "info", b"software: none\r\n", "application/warc-fields")]
+    records += [crawl_record(version, "response", url, b"HTTP/1.1 200 OK\r\nServer: s\r\n\r\n" + payload, "application/http; msgtype=response") for url, payload in payloads.items()]
+    name = "crawl.warc" + ".gz" * (pack is gzip.compress)
+    (tmp_path / name).write_bytes(b"".join(map(pack, records)))
+    rows = warc.with_payload_digests(warc.read_index(spark, str(tmp_path), range_bytes=200_000)).collect()
+    found = {row["url"]: (row["read_digest"], row["payload_bytes"]) for row in rows}
+    payloads["info"] = b"software: none\r\n"
+    assert len(rows) == 6 and found == {url: (hashlib.sha256(payload).hexdigest(), len(payload)) for url, payload in payloads.items()}
+    (tmp_path / name).write_bytes(b"".join(map(pack, records))[:-5])
+    with pytest.raises(ValueError, match="records end"):
+        warc.read_index(spark, str(tmp_path))
+
+
 def test_archives_keep_records_after_long_addresses(spark, scratch):
     rows = [(1, "a", "one"), (2, "data:," + "x" * 200_000, "two"), (3, "b", "three")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
