@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingscope.functions.columns import space_tokens
-from ratingscope.operators.joins import skew_join
+from ratingscope.operators.joins import numbered, skew_join
 from ratingscope.operators.pairs import best_of_each, pairs_within_groups
 from ratingscope.session import settled
 from ratingscope.sources.tables import read_table
@@ -95,12 +95,19 @@ def co_reviewed_products(reviews: DataFrame, top: int = TOP) -> DataFrame:
     Repeated reviews count once and every reviewer counts, however active. Ties go to the
     smaller id.
     """
-    pairs = pairs_within_groups(settled(reviewed_products(reviews), "reviewed_products"), "reviewerID", "asin")
-    ends = F.least("left.asin", "right.asin").alias("asin"), F.greatest("left.asin", "right.asin").alias("other_asin")
-    shared = settled(pairs.select(*ends).groupBy("asin", "other_asin").agg(F.count("*").alias("n_shared")), "shared_reviewers")
-    both_ways = shared.union(shared.select("other_asin", "asin", "n_shared"))
-    best = best_of_each(both_ways, "asin", [F.desc("n_shared"), F.asc("other_asin")], top)
-    return best.select("asin", "rank", "other_asin", "n_shared")
+    reviewed = settled(reviewed_products(reviews), "reviewed_products")
+    # Numbers in the order of the ids stand for them, as there are many more pairs than products.
+    products = settled(numbered(reviewed.select("asin").distinct().orderBy("asin"), "product"), "product_numbers")
+    reviewed = settled(skew_join(reviewed, products, "asin").select("reviewerID", "product"), "numbered_products")
+    pairs = pairs_within_groups(reviewed, "reviewerID", "product")
+    low, high = F.least("left.product", "right.product").cast("bigint"), F.greatest("left.product", "right.product")
+    shared = pairs.select((F.shiftleft(low, 32) + high).alias("pair")).groupBy("pair").agg(F.count("*").alias("n_shared"))
+    low, high = F.shiftright("pair", 32).cast("int"), F.col("pair").bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
+    ends = F.explode(F.array(F.struct(low.alias("product"), high.alias("other")), F.struct(high.alias("product"), low.alias("other"))))
+    both_ways = shared.select(ends.alias("ends"), "n_shared").select("ends.*", "n_shared")
+    best = best_of_each(both_ways, "product", [F.desc("n_shared"), F.asc("other")], top)
+    others = products.select(F.col("product").alias("other"), F.col("asin").alias("other_asin"))
+    return best.join(products, "product").join(others, "other").select("asin", "rank", "other_asin", "n_shared")
 
 
 def product_association_rules(reviews: DataFrame, min_support: float = 0.02) -> DataFrame:

@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from ratingscope.operators.joins import numbered
 from ratingscope.operators.pairs import pairs_within_groups
 from ratingscope.plans import affinity
 
@@ -54,3 +55,10 @@ def test_rules_match_brute_force(spark, share):
     assert len(found) == len(expected) and bool(expected) == (share < 0.3)
     for row in found:
         assert tuple(row)[2:] == pytest.approx(expected[tuple(row["antecedent"]), row["consequent"]])
+
+
+def test_sorted_ids_get_numbers_in_their_order(spark):
+    """Ties between products go to the smaller number, which must be the smaller id."""
+    ids = spark.createDataFrame([(f"B{n * 7919 % 1000}",) for n in range(1000)], "asin string").repartition(5)
+    found = {row["asin"]: row["n"] for row in numbered(ids.orderBy("asin"), "n").collect()}
+    assert found == {asin: n for n, asin in enumerate(sorted(found))} and len(found) == 1000
