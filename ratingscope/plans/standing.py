@@ -10,12 +10,12 @@ Both are linear equations over all products, solved by :mod:`ratingscope.operato
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingscope.functions.columns import nan_to_null
 from ratingscope.operators.fixed_point import fixed_point
-from ratingscope.operators.joins import skew_join
+from ratingscope.operators.joins import numbered, skew_join
 from ratingscope.operators.relations import related_entries
 from ratingscope.session import settled
 from ratingscope.sources.tables import read_table
@@ -24,6 +24,8 @@ FOLLOWED = 0.85
 SHRINKAGE = 5.0
 #: Ratings settle more slowly than link scores where products and reviewers have many ratings.
 SLOWEST_RATINGS = 0.97
+#: Ratings in one list, about; products and reviewers with more have several lists.
+LISTED = 10_000
 
 
 def product_links(products: DataFrame) -> DataFrame:
@@ -58,21 +60,35 @@ def adjusted_product_ratings(reviews: DataFrame, shrinkage: float = SHRINKAGE, t
     defined alike by the products. ``adjusted_rating`` is the overall mean plus the product's
     effect. Repeated reviews count each time.
     """
-    rated = reviews.select("asin", "reviewerID", nan_to_null(F.col("overall")).alias("rating")).dropna()
-    pairs = settled(rated.groupBy("asin", "reviewerID").agg(F.count("*").alias("n"), F.sum("rating").alias("total")), "rating_pairs")
-    mean = pairs.agg(F.sum("total") / F.sum("n")).first()[0]
+    rated = settled(reviews.select("asin", "reviewerID", nan_to_null(F.col("overall")).alias("rating")).dropna(), "ratings")
+    mean = rated.agg(F.avg("rating")).first()[0]
+    counts = F.count("*").alias("n_ratings"), F.sum("rating").alias("total")
+    products = settled(numbered(rated.groupBy("asin").agg(*counts), "product"), "rated_products")
     if mean is None:
-        return pairs.select("asin", F.col("n").alias("n_ratings"), F.col("total").alias("mean_rating"), F.col("total").alias("adjusted_rating"))
-
-    def effects(of: str, others: str, known: DataFrame) -> DataFrame:
-        left = F.col("total") - F.col("n") * (F.lit(mean) + F.col("x"))
-        return pairs.join(known, others).groupBy(of).agg((F.sum(left) / (F.sum("n") + F.lit(shrinkage))).alias("x"))
-
-    again = lambda values: effects("asin", "reviewerID", effects("reviewerID", "asin", values))
-    products = settled(pairs.groupBy("asin").agg(F.sum("n").alias("n_ratings"), F.sum("total").alias("total")), "rated_products")
-    start = products.select("asin", ((F.col("total") - F.col("n_ratings") * F.lit(mean)) / (F.col("n_ratings") + F.lit(shrinkage))).alias("x"))
-    found = fixed_point(start, again, "asin", offset=mean, tolerance=tolerance, slowest=SLOWEST_RATINGS)
-    return products.join(found, "asin").select(
+        return products.select("asin", "n_ratings", F.col("total").alias("mean_rating"), F.col("total").alias("adjusted_rating"))
+    reviewers = settled(numbered(rated.groupBy("reviewerID").agg(*counts), "reviewer"), "rating_reviewers")
+    known = skew_join(rated.select("asin", "reviewerID"), products.select("asin", "product", F.col("n_ratings").alias("n_product")), "asin")
+    links = skew_join(known.drop("asin"), reviewers, "reviewerID").drop("reviewerID")
+    links = settled(links, "rating_links")
+
+    # Each pass reads whole numbers in lists, one per rating, as they take the least room to shuffle.
+    part = lambda other, n: F.pmod(F.xxhash64(other), F.ceil(F.col(n) / LISTED)).alias("part")
+    others = lambda name: F.collect_list(name).alias("others")
+    of_product = settled(links.groupBy("product", part("reviewer", "n_product")).agg(others("reviewer")), "product_reviewers")
+    of_reviewer = settled(links.groupBy("reviewer", "n_ratings", "total", part("product", "n_ratings")).agg(others("product")), "reviewer_products")
+    effect = (F.col("total") - F.col("n_ratings") * F.lit(mean) - F.col("given")) / (F.col("n_ratings") + F.lit(shrinkage))
+
+    def passed_on(lists: DataFrame, x: Column, to: str) -> DataFrame:
+        return lists.select(x.alias("x"), F.explode("others").alias(to)).groupBy(to).agg(F.sum("x").alias("given"))
+
+    def again(values: DataFrame) -> DataFrame:
+        to_reviewers = passed_on(of_product.join(values, "product"), F.col("x"), "reviewer")
+        to_products = passed_on(of_reviewer.join(to_reviewers, "reviewer"), effect, "product")
+        return products.join(to_products, "product").select("product", effect.alias("x"))
+
+    start = products.withColumn("given", F.lit(0.0)).select("product", effect.alias("x"))
+    found = fixed_point(start, again, "product", offset=mean, tolerance=tolerance, slowest=SLOWEST_RATINGS)
+    return products.join(found, "product").select(
         "asin", "n_ratings", (F.col("total") / F.col("n_ratings")).alias("mean_rating"), (F.lit(mean) + F.col("x")).alias("adjusted_rating")
     )
 
