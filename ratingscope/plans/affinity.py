@@ -1,7 +1,7 @@
 """Products that go together: by the words of their titles, and by who reviews them.
 
-* similar titles: an exact set-similarity join. Two titles that share half of their words
-  share a word among the rarer half of each, so only those words bring titles together;
+* similar titles: an exact search for the nearest word sets. Short titles meet at every set of
+  words that they hold, where the first few holders are enough; long ones at their rarer words;
 * co-reviewed products: products that most of a product's reviewers also reviewed;
 * association rules: sets of products with common reviewers, and what goes with a set.
 
@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 
 from ratingscope.functions.columns import space_tokens
 from ratingscope.operators.joins import numbered, skew_join
-from ratingscope.operators.pairs import best_of_each, pairs_within_groups
+from ratingscope.operators.pairs import best_of_each, pairs_across_groups, pairs_within_groups
 from ratingscope.session import settled
 from ratingscope.sources.tables import read_table
 
 TOP = 10
+#: Titles of up to so many words are looked up by all sets of their words, at most 2 to this power.
+SHORT_TITLE = 7
 
 
 def title_words(title: Column) -> Column:
@@ -32,32 +34,93 @@ def title_words(title: Column) -> Column:
 
 
 def _rarest_first(titles: DataFrame) -> DataFrame:
-    """``(title_id, words)`` with the words of each title from the rarest to the most common."""
-    words = titles.select("title_id", F.explode(F.split("words", " ")).alias("word"))
-    counts = words.groupBy("word").agg(F.count("*").alias("n"))
-    found = skew_join(words, counts, "word").groupBy("title_id").agg(F.array_sort(F.collect_list(F.struct("n", "word"))).alias("found"))
-    return found.select("title_id", F.col("found.word").alias("words"))
+    """``(title_id, size, words)`` with numbers for words, the rarest word first."""
+    words = settled(titles.select("title_id", F.explode(F.split("words", " ")).alias("word")), "title_words")
+    counts = words.groupBy("word").agg(F.count("*").alias("n")).orderBy("n", "word")
+    found = skew_join(words, numbered(counts, "number").select("word", "number"), "word")
+    return found.groupBy("title_id").agg(F.count("*").cast("int").alias("size"), F.array_sort(F.collect_list("number")).alias("words"))
 
 
-def similar_word_sets(titles: DataFrame, least: float) -> DataFrame:
-    """``(a, b, similarity)`` for all pairs of ``titles (title_id, words)`` with at least that similarity.
+def _least_shared(size: Column, least: float) -> Column:
+    """How many words a title of ``size`` words must share to be as similar as ``least``."""
+    return F.greatest(F.ceil(size * F.lit(least) - 1e-9), F.lit(1)).cast("int")
 
-    ``words`` are distinct and joined by single spaces. The similarity of two titles is the
-    number of their common words over the number of all their words.
+
+def _subsets(words: Column) -> Column:
+    """All sets of some of the ``words``, in their order."""
+    none = F.array(F.array().cast("array<int>"))
+    return F.aggregate(words, none, lambda found, word: F.concat(found, F.transform(found, lambda part: F.concat(part, F.array(word)))))
+
+
+def _near_short_titles(short: DataFrame, least: float, top: int) -> DataFrame:
+    """``(a, b, similarity)`` with the ``top`` nearest titles of each; farther ones may be missing or rank too low.
+
+    Of the titles that hold what ``a`` and ``b`` share, the smaller ones are at least as similar
+    to ``a`` as ``b`` is. So the first few holders of each set of words are enough, however many there are.
+    """
+    parts = short.select("title_id", "size", F.explode(_subsets(F.col("words"))).alias("part"))
+    parts = settled(parts.where(F.size("part") >= _least_shared(F.col("size"), least)), "title_parts")
+    first = best_of_each(parts, "part", [F.asc("size"), F.asc("title_id")], top + 1)  # one may be the title itself
+    holders = first.groupBy("part").agg(F.collect_list(F.struct(F.col("title_id").alias("b"), F.col("size").alias("b_size"))).alias("holders"))
+    met = skew_join(parts, holders, "part").select(F.col("title_id").alias("a"), "size", F.size("part").alias("shared"), F.inline("holders"))
+    near = met.where("a != b").select("a", "b", (F.col("shared") / (F.col("size") + F.col("b_size") - F.col("shared"))).alias("similarity"))
+    return near.where(F.col("similarity") >= least).groupBy("a", "b").agg(F.max("similarity").alias("similarity"))
+
+
+def _digits(size: Column) -> Column:
+    """The number of binary digits of a size; sizes with as many are about the same."""
+    return F.length(F.bin(size))
+
+
+def _rarest_shared(titles: DataFrame, least: float) -> DataFrame:
+    """``(key, title_id, size, words, most)``: a row for all that may be the rarest words shared with a title of ``digits``.
+
+    That is one word, or two for titles of under 16 words, which hold few pairs of words.
+    ``most`` words can be shared then, as none rarer than these is.
+    """
+    together = F.when((F.col("digits") <= 4) & F.lit(least * (SHORT_TITLE + 1) > 1), 2).otherwise(1)
+    rare = F.slice("words", F.lit(1), F.col("size") - _least_shared(F.col("size"), least) + together)
+    rare = titles.withColumn("together", together).withColumn("rare", rare)
+    two = F.flatten(F.transform("rare", lambda word, at: F.transform(F.slice("rare", at + 2, F.col("size")), lambda other: F.array(word, other))))
+    found = F.when(F.col("together") == 2, two).otherwise(F.transform("rare", lambda word: F.array(word)))
+    rare = rare.withColumn("rarest", F.explode(found))
+    most = F.col("size") - F.array_position("words", F.element_at("rarest", -1)).cast("int") + F.col("together")
+    return rare.select(F.struct("rarest", "digits").alias("key"), "title_id", "size", "words", most.alias("most"))
+
+
+def _near_long_titles(titles: DataFrame, least: float) -> DataFrame:
+    """``(a, b, similarity)`` for all titles as similar as ``least`` of which one at least is long.
+
+    The rarest words that they share are among the rarer words of each, and they are about as long.
     """
-    ordered = _rarest_first(titles)
-    size = F.size("words")
-    rare = F.slice("words", F.lit(1), size - F.ceil(size * F.lit(least)).cast("int") + 1)
-    postings = settled(ordered.select("title_id", "words", F.explode(rare).alias("word")), "title_postings")
-    pairs = pairs_within_groups(postings, "word", "title_id")
-    a, b = F.size("left.words"), F.size("right.words")
-    near = pairs.where(F.least(a, b) >= F.greatest(a, b) * F.lit(least))
-    common = near.select("left.title_id", "right.title_id", "left.word", (a + b).alias("both"), F.array_intersect("left.words", "right.words").alias("common"))
-    common = common.toDF("a", "b", "word", "both", "common")
-    # A pair may meet at several rare words; the rarest one speaks for it.
-    once = common.where(F.get("common", F.lit(0)) == F.col("word"))
+    size = F.col("size")
+    alike = F.sequence(_digits(_least_shared(size, least)), _digits(F.floor(size / F.lit(least) + 1e-9)))
+    long = titles.where(size > SHORT_TITLE).withColumn("digits", F.explode(alike))
+    others = titles.where(size >= _least_shared(F.lit(SHORT_TITLE + 1), least)).withColumn("digits", _digits(size))
+    left, right = (settled(_rarest_shared(side, least), "title_postings") for side in (long, others))
+    pairs = pairs_across_groups(left, right, "key")
+    a, b = F.col("left.size"), F.col("right.size")
+    enough = F.least("left.most", "right.most") >= (a + b) * F.lit(least / (1 + least)) - 1e-9
+    near = pairs.where((F.col("left.title_id") != F.col("right.title_id")) & enough)
+    met = F.struct(F.col("left.title_id").alias("a"), F.col("right.title_id").alias("b"), b.alias("b_size"), (a + b).alias("both"), "left.key.rarest", F.array_intersect("left.words", "right.words").alias("common"))
+    near = near.select(F.inline(F.array(met)))  # so that the filters below don't compare the words again
+    once = near.where(F.slice("common", F.lit(1), F.size("rarest")) == F.col("rarest"))  # a pair may meet several times
     shared = F.size("common")
-    return once.select("a", "b", (shared / (F.col("both") - shared)).alias("similarity")).where(F.col("similarity") >= least)
+    found = once.select("a", "b", "b_size", (shared / (F.col("both") - shared)).alias("similarity")).where(F.col("similarity") >= least)
+    found = settled(found, "near_long_titles")
+    return found.drop("b_size").union(found.where(F.col("b_size") <= SHORT_TITLE).select("b", "a", "similarity"))
+
+
+def near_word_sets(titles: DataFrame, least: float, top: int) -> DataFrame:
+    """``(a, b, similarity)`` with the ``top`` nearest others of each of ``titles (title_id, words)``.
+
+    ``words`` are distinct and joined by single spaces. The similarity of two titles is the
+    number of their common words over the number of all their words, and ``least`` at least.
+    Of equally near titles those with smaller ids count. Others beyond the ``top`` may come
+    too, never with too high a similarity.
+    """
+    ordered = settled(_rarest_first(titles), "title_word_numbers")
+    return _near_short_titles(ordered.where(F.col("size") <= SHORT_TITLE), least, top).union(_near_long_titles(ordered, least))
 
 
 def similar_titles(product_text: DataFrame, least: float = 0.5, top: int = TOP) -> DataFrame:
@@ -67,12 +130,13 @@ def similar_titles(product_text: DataFrame, least: float = 0.5, top: int = TOP)
     as ``least`` have no rows.
     """
     named = product_text.select("asin", title_words(F.col("title")).alias("words")).where("words != ''")
-    titles = settled(named.groupBy("words").agg(F.min("asin").alias("title_id")), "distinct_titles")
+    # Numbers in the order of each title's smallest id stand for the titles.
+    distinct = named.groupBy("words").agg(F.min("asin").alias("asin")).orderBy("asin", "words")
+    titles = settled(numbered(distinct, "title_id").select("title_id", "words"), "distinct_titles")
     products = settled(skew_join(named, titles, "words").select("title_id", "asin"), "titled_products")
-    pairs = settled(similar_word_sets(titles, least), "similar_titles")
-    both_ways = pairs.union(pairs.select("b", "a", "similarity"))
+    near = near_word_sets(titles, least, top + 1)
     # Of each title, its ``top`` nearest titles and as many products are enough, and one more for the product itself.
-    nearest = best_of_each(both_ways, "a", [F.desc("similarity"), F.asc("b")], top + 1).select("a", F.col("b").alias("title_id"), "similarity")
+    nearest = best_of_each(near, "a", [F.desc("similarity"), F.asc("b")], top + 1).select("a", F.col("b").alias("title_id"), "similarity")
     itself = titles.select(F.col("title_id").alias("a"), "title_id", F.lit(1.0).alias("similarity"))
     members = best_of_each(products, "title_id", [F.asc("asin")], top + 1).drop("rank")
     candidates = nearest.union(itself).join(members, "title_id")

@@ -34,6 +34,29 @@ def test_titles_of_common_words_find_each_other(spark):
     assert {tuple(row) for row in found.collect()} == expected
 
 
+@pytest.mark.parametrize("least", [0.1, 0.5, 0.7])
+def test_long_and_short_titles_find_each_other(spark, least):
+    rng = random.Random(5)
+    sets = {n: set(rng.sample(range(80), rng.choice([2, 5, 7, 8, 9, 12, 15, 17, 40, 60]))) for n in range(60)}
+    for n in range(60, 180):  # made-up variants of earlier titles, with words taken away and added
+        start = sorted(sets[rng.randrange(60)])
+        sets[n] = set(rng.sample(start, max(1, len(start) * rng.randint(5, 10) // 10))) | set(rng.sample(range(80), rng.randint(0, 3)))
+    sets = {n: words for n, words in sets.items() if words not in [sets[m] for m in range(n) if m in sets]}
+    titles = spark.createDataFrame([(n, " ".join(f"w{word}" for word in words)) for n, words in sets.items()], "title_id int, words string")
+    found = {}
+    for a, b, similarity in affinity.near_word_sets(titles, least, 3).collect():
+        found.setdefault(a, set()).add((-similarity, b))
+    for a, own in sets.items():
+        near = sorted((-len(own & other) / len(own | other), b) for b, other in sets.items() if b != a)
+        assert sorted(found.get(a, ()))[:3] == [pair for pair in near if -pair[0] >= least][:3]
+
+
+def test_titles_of_common_words_bring_few_pairs(spark):
+    """All 500 titles are alike by half, which makes 249,500 pairs; the nearest few of each are enough."""
+    titles = spark.createDataFrame([(n, f"piano rice w{n}") for n in range(500)], "title_id int, words string")
+    assert 500 * 3 <= affinity.near_word_sets(titles, 0.5, 3).count() <= 500 * 4
+
+
 @pytest.mark.parametrize("share", [0.02, 0.1, 0.3])
 def test_rules_match_brute_force(spark, share):
     rng = random.Random(3)
