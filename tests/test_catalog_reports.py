@@ -4,10 +4,13 @@ import os
 from collections import defaultdict
 from datetime import date, datetime, timezone
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from conftest import tables_dir
 from pyspark.sql import functions as F
 
+from ratingscope.operators import topic_model
 from ratingscope.plans import category_tree, periods, reconciliation, topics
 from ratingscope.plans.catalog import type_catalog_feed
 from ratingscope.session import scratch_root
@@ -111,3 +114,27 @@ def test_topics_tell_subjects_apart(spark):
         assert len({shares[f"r{n}"].index(max(shares[f"r{n}"])) for n in range(subject, 160, 4)}) == 1
     assert shares["r160"] == shares["r161"] == [0.25] * 4 != shares["r162"]
     assert words.where("rank = 1").count() == 4
+
+
+def test_topic_counts_equal_plain_steps_in_any_batch():
+    """Made-up texts: extrapolated steps end where plain ones do, and a text's neighbours change nothing."""
+    random = np.random.default_rng(7)
+    factors = topic_model.TopicModel(random.gamma(0.3, 50, (3, 40)) + 0.1, np.full(3, 1 / 3)).word_factors()
+    texts = [random.integers(0, 40, n).tolist() for n in random.integers(0, 30, 500)]
+    prior = np.array([0.2, 0.3, 0.5])
+
+    def counts(chosen):
+        result = {}
+        for rows, words, often in topic_model._padded(pa.array([texts[n] for n in chosen], pa.list_(pa.int32())), 40):
+            result |= {chosen[row]: found for row, found in zip(rows, topic_model._topic_counts(factors, prior, words, often))}
+        return result
+
+    together, few = counts(range(500)), counts(range(3, 500, 7))
+    assert set(together) == {n for n, text in enumerate(texts) if text}
+    assert all((found == together[n]).all() for n, found in few.items())
+    for n in list(few)[::7]:
+        plain = prior + len(texts[n]) / 3
+        for _ in range(1000):
+            share = topic_model._exp_digamma(plain)
+            plain = prior + sum(share * factors[:, word] / (share @ factors[:, word]) for word in texts[n])
+        assert abs(together[n].sum() - prior.sum() - len(texts[n])) < 1e-3 and np.abs(together[n] - plain).max() < 0.05
