@@ -7,7 +7,7 @@ of the fits and released afterwards.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import PCA, Imputer, OneHotEncoder, StringIndexer, Word2Vec
+from pyspark.ml.feature import PCA, Imputer, OneHotEncoder, StringIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, Window
@@ -131,29 +131,6 @@ def encode_categories(df: DataFrame, indexer, encoder, pca=None) -> DataFrame:
     return out
 
 
-def fit_word_vectors(
-    tokens: DataFrame,
-    column: str = "tokens",
-    size: int = 16,
-    min_count: int = 100,
-    window: int = 5,
-    seed: int = MODEL_SEED,
-    partitions: int = 4,
-    max_iter: int = 1,
-):
-    """Skip-gram word vectors over token arrays (Spark's distributed Word2Vec)."""
-    return Word2Vec(
-        vectorSize=size,
-        minCount=min_count,
-        windowSize=window,
-        seed=seed,
-        numPartitions=partitions,
-        maxIter=max_iter,
-        inputCol=column,
-        outputCol="vectorUDT",
-    ).fit(tokens)
-
-
 def token_counts(tokens: DataFrame, column: str = "tokens") -> DataFrame:
     """``(word, occurrences)`` over all token arrays, repeats counted."""
     return tokens.select(F.explode(column).alias("word")).groupBy("word").agg(F.count("*").alias("occurrences"))

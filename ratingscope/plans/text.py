@@ -1,27 +1,25 @@
 """Word-vector jobs over processed product titles and free-text documents.
 
 Tokens are the lower-cased text split at every single space. The vocabulary and its
-occurrence counts are exact (a partial-aggregated count per token); the vectors come
-from Spark's distributed Word2Vec and are learned, so only their shape is fixed.
+occurrence counts are exact (a partial-aggregated count per token); the skip-gram vectors
+are learned, so only their shape is fixed.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.ml.feature import Word2VecModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingscope.functions.columns import space_tokens
-from ratingscope.operators.models import fit_word_vectors, token_counts
+from ratingscope.operators.models import token_counts
 from ratingscope.operators.vectors import cosine_top_k
+from ratingscope.operators.word_vectors import WordVectors, fit_word_vectors, with_mean_vector
 from ratingscope.session import new_run_dir, scratch_root
 from ratingscope.sources.sinks import write_json_document, write_table
 from ratingscope.sources.tables import read_table, table_path
 from ratingscope.streaming.tables import is_complete
 
-TOKENS_PER_TASK = 1_000_000
 SYNONYM_QUERIES = ("piano", "rice", "laptop")
 VOCABULARY_SCHEMA = "word string, occurrences bigint, vector array<double>"
 
@@ -37,7 +35,7 @@ def tokenize_documents(documents: DataFrame) -> DataFrame:
 
 
 def word_vectors(tokens: DataFrame, min_count: int = 100, partitions: int | None = None, **params):
-    """Fit word vectors unless the vocabulary is empty, in a task per million tokens by default.
+    """Fit word vectors unless the vocabulary is empty.
 
     Returns ``(model_or_None, vocabulary)`` where ``vocabulary`` is ``(word, occurrences)``
     of the tokens occurring at least ``min_count`` times.
@@ -45,19 +43,14 @@ def word_vectors(tokens: DataFrame, min_count: int = 100, partitions: int | None
     vocab = token_counts(tokens).where(F.col("occurrences") >= min_count).checkpoint()
     if vocab.limit(1).count() == 0:
         return None, vocab
-    if partitions is None:
-        total = tokens.agg(F.sum(F.size("tokens"))).first()[0]
-        partitions = -(-total // TOKENS_PER_TASK)
-    model = fit_word_vectors(tokens, min_count=min_count, partitions=partitions, **params)
-    return model, vocab
+    return fit_word_vectors(tokens, vocab, partitions=partitions, **params), vocab
 
 
 def vocabulary_table(spark: SparkSession, model, vocab: DataFrame) -> DataFrame:
     """``(word, occurrences, vector)`` of the vocabulary; no rows if it is empty."""
     if model is None:
         return spark.createDataFrame([], VOCABULARY_SCHEMA)
-    vectors = model.getVectors().select("word", vector_to_array("vector").alias("vector"))
-    return vocab.join(vectors, "word").select("word", F.col("occurrences").cast("bigint"), "vector")
+    return vocab.join(spark.createDataFrame(model.table()), "word").select("word", F.col("occurrences").cast("bigint"), "vector")
 
 
 def embed_tokens(spark: SparkSession, model, tokens: DataFrame, key: str, size: int = 16) -> DataFrame:
@@ -65,7 +58,7 @@ def embed_tokens(spark: SparkSession, model, tokens: DataFrame, key: str, size:
     if model is None:
         zeros = F.array_repeat(F.lit(0.0), size)
         return tokens.select(key, zeros.alias("vector"))
-    return model.transform(tokens).select(key, vector_to_array("vectorUDT").alias("vector"))
+    return with_mean_vector(tokens.select(key, "tokens"), model)
 
 
 def synonyms(vocabulary: DataFrame, queries=SYNONYM_QUERIES, k: int = 10) -> DataFrame:
@@ -95,7 +88,7 @@ def train_title_vectors(spark: SparkSession, data_dir: str, run: str, min_count:
     try:
         model, vocab = word_vectors(tokens, min_count=min_count, partitions=partitions)
         if model is not None:
-            model.write().save(f"{run}/model")
+            write_table(spark.createDataFrame(model.table()), f"{run}/model")
         write_table(vocabulary_table(spark, model, vocab), f"{run}/vocabulary")
     finally:
         tokens.unpersist()
@@ -105,7 +98,7 @@ def train_title_vectors(spark: SparkSession, data_dir: str, run: str, min_count:
 def saved_title_model(spark: SparkSession, run: str):
     """The model :func:`train_title_vectors` saved in ``run``; None for an empty vocabulary."""
     vocabulary = spark.read.parquet(f"{run}/vocabulary")
-    return None if vocabulary.limit(1).count() == 0 else Word2VecModel.load(f"{run}/model")
+    return None if vocabulary.limit(1).count() == 0 else WordVectors.from_table(spark.read.parquet(f"{run}/model").toArrow())
 
 
 def shared_title_vectors(spark: SparkSession, data_dir: str, min_count: int = 100, partitions: int | None = None) -> str:
